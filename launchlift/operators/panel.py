@@ -51,14 +51,24 @@ def parse_panel(panel: DataFrame) -> DataFrame:
 
 
 def distinct_rows(parsed: DataFrame) -> DataFrame:
-    """Rows equal in all delivered columns collapsed to one, with their copy count."""
-    return parsed.groupBy(*RAW_COLUMNS, "date").agg(F.count(F.lit(1)).alias("n_copies"))
+    """Rows equal in all delivered columns collapsed to one, with their copy count.
+
+    The result is hash-partitioned by ``series_id``; every later check groups by keys
+    that include ``series_id``, so this is the only exchange of the validation.
+    """
+    if "n_copies" in parsed.columns:
+        return parsed
+    return (
+        parsed.repartition("series_id")
+        .groupBy(*RAW_COLUMNS, "date")
+        .agg(F.count(F.lit(1)).alias("n_copies"))
+    )
 
 
 def _measures_long(df: DataFrame, variables) -> DataFrame:
     stack = ", ".join(f"'{v}', `{v}`" for v in variables)
     return df.select(
-        "series_id", F.expr(f"stack({len(variables)}, {stack}) as (variable, value)")
+        "series_id", "n_copies", F.expr(f"stack({len(variables)}, {stack}) as (variable, value)")
     )
 
 
@@ -80,24 +90,30 @@ def variance_screen(parsed: DataFrame) -> DataFrame:
 
 
 def missing_months(parsed: DataFrame) -> DataFrame:
-    """Month starts absent between a series' first and last observed month start."""
-    starts = parsed.where(F.col("date").isNotNull() & is_month_start(F.col("date")))
-    observed = starts.select("series_id", F.col("date").alias("month")).distinct()
-    spans = starts.groupBy("series_id").agg(
-        F.min("date").alias("first"), F.max("date").alias("last")
+    """Month starts absent between a series' first and last observed month start.
+
+    Per series, the observed month starts (at most one per month) are removed from the
+    month range; one aggregation keyed by ``series_id``, no join.
+    """
+    d = distinct_rows(parsed)
+    starts = d.where(F.col("date").isNotNull() & is_month_start(F.col("date")))
+    per = starts.groupBy("series_id").agg(
+        F.min("date").alias("first"), F.max("date").alias("last"),
+        F.collect_set("date").alias("seen"),
     )
-    grid = spans.select(
-        "series_id", F.explode(month_span(F.col("first"), F.col("last"))).alias("month")
+    return per.select(
+        "series_id",
+        F.explode(F.array_except(month_span(F.col("first"), F.col("last")), F.col("seen"))).alias("month"),
     )
-    return grid.join(observed, ["series_id", "month"], "left_anti")
 
 
 def off_grid_dates(parsed: DataFrame) -> DataFrame:
     """Parsed dates that are not the first of a month, with the rows carrying them."""
     return (
-        parsed.where(F.col("date").isNotNull() & ~is_month_start(F.col("date")))
+        distinct_rows(parsed)
+        .where(F.col("date").isNotNull() & ~is_month_start(F.col("date")))
         .groupBy("series_id", "date")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum("n_copies").alias("n_rows"))
     )
 
 
@@ -121,30 +137,30 @@ def panel_issues(parsed: DataFrame) -> DataFrame:
 
     Rules: ``unparseable_date``, ``off_grid_date``, ``missing_month``,
     ``duplicate_month`` (a warning: identical re-deliveries), ``conflicting_month``,
-    ``null_value``, ``nan_value`` and ``low_variance``. ``observed`` counts the rows
-    concerned, or is the standard deviation for ``low_variance``.
+    ``null_value``, ``nan_value`` and ``low_variance``. ``observed`` counts the delivered
+    rows concerned, or is the standard deviation for ``low_variance``.
     """
+    d = distinct_rows(parsed)
     unparseable = (
-        parsed.where(F.col("date").isNull())
+        d.where(F.col("date").isNull())
         .groupBy("series_id", F.coalesce(F.col("date_text"), F.lit("NULL")).alias("subject"))
-        .agg(F.count(F.lit(1)).cast("double").alias("observed"))
+        .agg(F.sum("n_copies").cast("double").alias("observed"))
         .withColumn("rule", F.lit("unparseable_date"))
     )
-    off_grid = off_grid_dates(parsed).select(
+    off_grid = off_grid_dates(d).select(
         "series_id",
         F.date_format("date", "yyyy-MM-dd").alias("subject"),
         F.col("n_rows").cast("double").alias("observed"),
         F.lit("off_grid_date").alias("rule"),
     )
-    missing = missing_months(parsed).select(
+    missing = missing_months(d).select(
         "series_id",
         F.date_format("month", "yyyy-MM-dd").alias("subject"),
         F.lit(0.0).alias("observed"),
         F.lit("missing_month").alias("rule"),
     )
     per_month = (
-        distinct_rows(parsed)
-        .where(F.col("date").isNotNull())
+        d.where(F.col("date").isNotNull())
         .groupBy("series_id", "date")
         .agg(
             F.count(F.lit(1)).alias("n_distinct"),
@@ -161,10 +177,10 @@ def panel_issues(parsed: DataFrame) -> DataFrame:
         "series_id", month_subject, F.col("n_rows").cast("double").alias("observed"),
         F.lit("conflicting_month").alias("rule"),
     )
-    long = _measures_long(parsed, S.MEASURES)
+    long = _measures_long(d, S.MEASURES)
     counts = long.groupBy("series_id", "variable").agg(
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.count_if(F.isnan("value")).alias("n_nan"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n_copies")).otherwise(0)).alias("n_null"),
+        F.sum(F.when(F.isnan("value"), F.col("n_copies")).otherwise(0)).alias("n_nan"),
     )
     nulls = counts.where(F.col("n_null") > 0).select(
         "series_id", F.col("variable").alias("subject"),
@@ -174,7 +190,7 @@ def panel_issues(parsed: DataFrame) -> DataFrame:
         "series_id", F.col("variable").alias("subject"),
         F.col("n_nan").cast("double").alias("observed"), F.lit("nan_value").alias("rule"),
     )
-    low = variance_screen(parsed).where("rejected").select(
+    low = variance_screen(d).where("rejected").select(
         "series_id", F.col("variable").alias("subject"),
         F.col("std_dev").alias("observed"), F.lit("low_variance").alias("rule"),
     )

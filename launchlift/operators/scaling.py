@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from launchlift import settings as S
 from launchlift.operators.windows import WINDOW_KEY
 
-_FALLBACK = (F.col("proxy_A") + F.col("proxy_B")) / 2
+
+
+def _fallback():
+    """The fallback regressor: the mean of the two proxies."""
+    return (F.col("proxy_A") + F.col("proxy_B")) / 2
 
 
 def window_facts(windows: DataFrame, rows: DataFrame) -> DataFrame:
@@ -37,8 +41,8 @@ def window_facts(windows: DataFrame, rows: DataFrame) -> DataFrame:
         F.stddev_samp(tr(F.col("proxy_B"))).alias("sd_B"),
         F.avg(tr(F.col("control_market"))).alias("mu_C"),
         F.stddev_samp(tr(F.col("control_market"))).alias("sd_C"),
-        F.avg(tr(_FALLBACK)).alias("mu_F"),
-        F.stddev_samp(tr(_FALLBACK)).alias("sd_F"),
+        F.avg(tr(_fallback())).alias("mu_F"),
+        F.stddev_samp(tr(_fallback())).alias("sd_F"),
         F.count_if(F.col("role") == "forecast").alias("n_forecast_rows"),
     )
     f = windows.join(stats, WINDOW_KEY, "left")
@@ -93,7 +97,7 @@ def scaled_rows(facts: DataFrame, rows: DataFrame) -> DataFrame:
     """
     f = facts.select(*WINDOW_KEY, "is_fallback", "mu_A", "sd_A", "mu_B", "sd_B", "mu_X", "sd_X", "status")
     j = rows.join(f, WINDOW_KEY)
-    x = F.when(F.col("is_fallback"), _FALLBACK).otherwise(F.col("control_market"))
+    x = F.when(F.col("is_fallback"), _fallback()).otherwise(F.col("control_market"))
     return j.select(
         *rows.columns,
         "is_fallback",
