@@ -16,6 +16,7 @@ from launchlift import settings as S
 from launchlift.operators import attribution as AT
 from launchlift.operators import backtest as BT
 from launchlift.operators import forecast as FC
+from launchlift.operators import impact as IM
 from launchlift.operators import lift as LF
 from launchlift.operators import members as MB
 from launchlift.operators import panel as P
@@ -25,6 +26,7 @@ from launchlift.operators import scaling as SC
 from launchlift.operators import studies as ST
 from launchlift.operators import windows as W
 from launchlift.plans import from_draws as FD
+from launchlift.plans.bayes import BayesianRun
 from launchlift.plans.context import StudyContext
 from launchlift.session import materialize, output_dir
 from launchlift.sources import sinks
@@ -522,3 +524,132 @@ def market_lift_from_members(spark, root):
     lift = panel_lift(spark, panel, S.StudySettings())
     return lift.select(F.col("study_id").alias("market_id"), "month", "delta_mean", "delta_lower",
                        "delta_upper", "prob_positive")
+
+
+# ---- Bayesian structural time-series fit ---------------------------------------------------
+
+
+def _bayes(spark, root, phases=("backtest", "impact"), store: str | None = None) -> BayesianRun:
+    return BayesianRun(_ctx(spark, root), phases, store=store)
+
+
+def fit_windows(spark, root):
+    """Fit every window of every study; one row per window with its outcome and posterior means."""
+    return _bayes(spark, root).window_summary()
+
+
+def fitted_values(spark, root):
+    """Posterior mean in-sample fit over the kept training months of every fitted window."""
+    return _bayes(spark, root).fitted
+
+
+def forecast_draws(spark, root):
+    """Joint predictive draws in hectolitres per fitted window, forecast month and target."""
+    d = _bayes(spark, root).draws_hl
+    return d.select(*d.columns, F.size("draws_hl").alias("n_draws"))
+
+
+def backtest_study(spark, root):
+    """Fit every backtest fold, score it and summarise accuracy per study, step and target."""
+    return _bayes(spark, root, ("backtest",)).backtest().horizon
+
+
+def measure_lift(spark, root):
+    """Monthly lift and product attribution of every study from rolling-window refits."""
+    return _bayes(spark, root, ("impact",)).impact().table.select(*IM.IMPACT_COLUMNS)
+
+
+STUDY_SUMMARY_COLUMNS = [
+    "study_id", "series_id", "panel_ok", "windows_fitted", "windows_failed", "windows_skipped",
+    "backtest_rows", "impact_months", "mean_delta", "total_delta", "gates_failed",
+]
+
+
+def write_study_outputs(spark, ctx: StudyContext, run, out: str) -> None:
+    """Write everything a study run delivers under ``out``.
+
+    Validated panel and issues; the backtest rows (parquet and CSV per study), horizon
+    summary and gates; the impact table (parquet) and its flat CSV; and one table per
+    report chart. Every folder is overwritten, so a rerun replaces its output.
+    """
+    sinks.write_table(ctx.issues, f"{out}/issues")
+    sinks.write_table(ctx.valid, f"{out}/valid_panel")
+    bt = run.backtest()
+    table = materialize(bt.table)
+    horizon = materialize(bt.horizon)
+    sinks.write_table(table, f"{out}/backtest", partition_by=["study_id"])
+    sinks.write_csv(table, f"{out}/backtest_csv", partition_by=["study_id"])
+    sinks.write_table(horizon, f"{out}/horizon_summary")
+    sinks.write_table(bt.gates, f"{out}/backtest_gates")
+    imp = run.impact()
+    impact = materialize(imp.table)
+    sinks.write_table(impact, f"{out}/impact_table", partition_by=["study_id"])
+    sinks.write_csv(IM.impact_wide(impact), f"{out}/impact_csv", partition_by=["study_id"])
+    reports = {
+        "report_lift": RP.report_lift(impact),
+        "report_attribution": RP.report_attribution(imp.allocation, impact),
+        "report_fit_quality": RP.report_fit_quality(impact, imp.grades),
+        "report_backtest_fit": RP.report_backtest_fit(table),
+        "report_mape": RP.report_mape(horizon),
+        "report_coverage": RP.report_coverage(horizon, ctx.studies),
+        "report_fold_r2": RP.report_fold_r2(table),
+    }
+    for name, df in reports.items():
+        sinks.write_table(df, f"{out}/reports/{name}")
+    sinks.write_table(run.window_summary(), f"{out}/windows")
+
+
+def study_summary(spark, ctx: StudyContext, out: str) -> DataFrame:
+    """One row per study from the written outputs of a study run."""
+    def rd(name):
+        return spark.read.parquet(f"{out}/{name}")
+
+    w = rd("windows").groupBy("study_id").agg(
+        F.count_if(F.col("outcome") == "fitted").alias("windows_fitted"),
+        F.count_if(F.col("outcome") == "failed").alias("windows_failed"),
+        F.count_if(~F.col("outcome").isin("fitted", "failed")).alias("windows_skipped"),
+    )
+    b = rd("backtest").groupBy("study_id").agg(F.count(F.lit(1)).alias("backtest_rows"))
+    i = rd("impact_table").groupBy("study_id").agg(
+        F.count(F.lit(1)).alias("impact_months"), F.avg("delta_mean").alias("mean_delta"),
+        F.sum("delta_mean").alias("total_delta"),
+    )
+    g = rd("backtest_gates").groupBy("study_id").agg(F.count_if(~F.col("passed")).alias("gates_failed"))
+    ok = rd("valid_panel").select("series_id").distinct().withColumn("panel_ok", F.lit(True))
+    s = ctx.studies.select("study_id", "series_id").join(ok, "series_id", "left")
+    j = s.join(w, "study_id", "left").join(b, "study_id", "left").join(i, "study_id", "left").join(g, "study_id", "left")
+    zero = ["windows_fitted", "windows_failed", "windows_skipped", "backtest_rows", "impact_months"]
+    return j.select(
+        "study_id", "series_id", F.coalesce("panel_ok", F.lit(False)).alias("panel_ok"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in zero],
+        "mean_delta", "total_delta", F.col("gates_failed").cast("long").alias("gates_failed"),
+    )
+
+
+def run_study(spark, root, out: str | None = None):
+    """Whole study run for every study: validate, backtest, lift, attribution, exports, reports.
+
+    All windows of both phases are fitted in one pass through the fit store under
+    ``out``; the outputs are written there and a per-study summary is returned.
+    """
+    out = out or output_dir(spark, "study_run")
+    ctx = _ctx(spark, root)
+    run = BayesianRun(ctx, store=f"{out}/fits")
+    write_study_outputs(spark, ctx, run, out)
+    return study_summary(spark, ctx, out)
+
+
+def resume_study_run(spark, root, out: str | None = None):
+    """Restart a study run that stopped after its backtest fits.
+
+    The first run fitted only the backtest windows into the fit store; the restart
+    reuses them, fits only the impact windows, and finishes the run. Returns the
+    impact table, which equals that of an uninterrupted run.
+    """
+    out = out or output_dir(spark, "resumed_run")
+    store = f"{out}/fits"
+    ctx = _ctx(spark, root)
+    BayesianRun(ctx, ("backtest",), store=store).output
+    run = BayesianRun(ctx, ("backtest", "impact"), store=store)
+    write_study_outputs(spark, ctx, run, out)
+    return spark.read.parquet(f"{out}/impact_table").select(*IM.IMPACT_COLUMNS)
