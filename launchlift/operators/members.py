@@ -18,6 +18,16 @@ LINE_COLUMNS = ["line_id", "market_id", "month", "item_code", "outlet_code", "ch
 PANEL_COLUMNS = ["market_id", "date", "proxy_A", "proxy_B", "control_market", "total_portfolio"]
 
 
+# Volumes are summed as decimals with this scale: decimal addition is exact, so a
+# sum does not depend on the order rows arrive in (partitioning, batches, streams).
+SUM_TYPE = "decimal(38,12)"
+
+
+def exact_sum(c):
+    """Order-independent sum of a double column, returned as a double."""
+    return F.sum(c.cast(SUM_TYPE)).cast("double")
+
+
 def _valid_volume(c):
     return c.isNotNull() & ~F.isnan(c)
 
@@ -106,7 +116,7 @@ def member_volumes(current: DataFrame, products: DataFrame) -> DataFrame:
     lines = current.where(
         F.col("item_code").isNotNull() & _valid_volume(F.col("volume_hl")) & is_month_start(F.col("month"))
     ).select("market_id", "month", normalise_code(F.col("item_code")).alias("item_code"), "volume_hl")
-    mv = lines.groupBy("market_id", "month", "item_code").agg(F.sum("volume_hl").alias("volume"))
+    mv = lines.groupBy("market_id", "month", "item_code").agg(exact_sum(F.col("volume_hl")).alias("volume"))
     return mv.join(prods, "item_code")
 
 
@@ -116,7 +126,7 @@ def _panel_frame(mv: DataFrame, markets: DataFrame, totals: DataFrame) -> tuple[
     grid = studied.join(spans, "market_id").select(
         "market_id", "control_market_id", F.explode(month_span(F.col("first"), F.col("last"))).alias("date")
     )
-    market_month = mv.groupBy("market_id", "month").agg(F.sum("volume").alias("own"))
+    market_month = mv.groupBy("market_id", "month").agg(exact_sum(F.col("volume")).alias("own"))
     control = market_month.select(
         F.col("market_id").alias("control_market_id"), F.col("month").alias("date"), F.col("own").alias("control_vol")
     )
@@ -145,7 +155,14 @@ def build_member_panel(current: DataFrame, products: DataFrame, markets: DataFra
     market's total member volume (0 when it sold nothing, NULL without a control); the
     total is the latest reported portfolio total.
     """
-    mv = member_volumes(current, products)
+    return panel_from_volumes(member_volumes(current, products), markets, totals)
+
+
+def panel_from_volumes(mv: DataFrame, markets: DataFrame, totals: DataFrame) -> DataFrame:
+    """The member panel from volumes per market, month and product (see :func:`member_volumes`).
+
+    ``mv`` must hold every month of each market in ``markets`` and of its control market.
+    """
     frame, members = _panel_frame(mv, markets, totals)
     per = members.groupBy("market_id", "month", "proxy_group").agg(
         F.collect_list("volume").alias("vals"), F.max("n_items").alias("n_items")
