@@ -214,3 +214,30 @@ def approx_member_panel(
         F.percentile_approx("volume", 0.5, accuracy).alias("med")
     ).withColumnRenamed("month", "date")
     return _attach_medians(frame, med, members)
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) stating what the member
+# jobs return; the test suite compares the Spark results with it.
+CURRENT_MEMBER_LINES_SQL = """
+SELECT line_id, market_id, month, item_code, outlet_code, channel, volume_hl, loaded_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY line_id
+        ORDER BY loaded_at DESC,
+                 (volume_hl IS NOT NULL AND NOT isnan(volume_hl)) DESC,
+                 CASE WHEN NOT isnan(volume_hl) THEN volume_hl END DESC NULLS LAST
+    ) AS rn
+    FROM member_sales
+) WHERE rn = 1
+"""
+
+LATEST_PORTFOLIO_TOTALS_SQL = """
+SELECT market_id, month, total_hl, revision, reported_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY market_id, month
+        ORDER BY revision DESC, reported_at DESC, (total_hl IS NOT NULL) DESC, total_hl DESC NULLS LAST
+    ) AS rn
+    FROM (SELECT DISTINCT market_id, month, total_hl, revision, reported_at FROM portfolio_totals)
+) WHERE rn = 1
+"""

@@ -237,3 +237,45 @@ def panel_profile(valid: DataFrame) -> DataFrame:
 
 def chronological_index(valid: DataFrame) -> DataFrame:
     return valid.select("series_id", "date", "row_index")
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) stating what the panel
+# checks return; the test suite compares the Spark results with it.
+PARSED_PANEL_SQL = r"""
+parsed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2}( 00:00:00)?')
+             THEN CAST(try_strptime(substr(date_text, 1, 10), '%Y-%m-%d') AS DATE) END AS d
+    FROM (SELECT *, regexp_replace(date, '^\s+|\s+$', '', 'g') AS date_text FROM monthly_panel)
+)"""
+
+MISSING_MONTHS_SQL = f"""
+WITH {PARSED_PANEL_SQL},
+starts AS (SELECT DISTINCT series_id, d FROM parsed WHERE d IS NOT NULL AND day(d) = 1),
+spans AS (SELECT series_id, min(d) AS lo, max(d) AS hi FROM starts GROUP BY series_id),
+months AS (
+    SELECT series_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM spans
+)
+SELECT m.series_id, m.month FROM months m
+WHERE NOT EXISTS (SELECT 1 FROM starts s WHERE s.series_id = m.series_id AND s.d = m.month)
+"""
+
+OFF_GRID_DATES_SQL = f"""
+WITH {PARSED_PANEL_SQL}
+SELECT series_id, d AS date, count(*) AS n_rows
+FROM parsed WHERE d IS NOT NULL AND day(d) <> 1
+GROUP BY series_id, d
+"""
+
+VARIANCE_SCREEN_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM monthly_panel),
+long AS (
+    SELECT series_id, 'proxy_A' AS variable, proxy_A AS value FROM rows
+    UNION ALL SELECT series_id, 'proxy_B', proxy_B FROM rows
+    UNION ALL SELECT series_id, 'control_market', control_market FROM rows
+),
+good AS (SELECT series_id, variable, CASE WHEN NOT isnan(value) THEN value END AS value FROM long)
+SELECT series_id, variable, count(value) AS n_values, stddev_samp(value) AS std_dev,
+       coalesce(stddev_samp(value) < 1e-6, true) AS rejected
+FROM good GROUP BY series_id, variable
+"""

@@ -89,3 +89,26 @@ def denormalize_fitted(fitted: DataFrame, runs: DataFrame, stats: DataFrame) ->
         "grp",
         (F.col("fitted_norm") * F.col("sigma") + F.col("mu")).alias("fitted"),
     )
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of the run that counts
+# for every sampled window; the test suite compares the Spark result with it.
+LATEST_SAMPLER_RUNS_SQL = """
+WITH latest AS (
+    SELECT d.*, len(draws) AS n_draws
+    FROM sampler_draws d
+    WHERE run_at = (SELECT max(run_at) FROM sampler_draws x
+                    WHERE x.study_id = d.study_id AND x.phase = d.phase AND x.window_end = d.window_end)
+),
+runs AS (
+    SELECT study_id, phase, window_end, run_at,
+           min(n_draws) = max(n_draws) AND count(n_draws) = count(*) AS shared
+    FROM latest GROUP BY study_id, phase, window_end, run_at
+)
+SELECT l.draw_set_id, l.study_id, l.phase, l.window_end, l.horizon_step, l.forecast_month, l.grp, l.run_at,
+       CAST(l.n_draws AS INTEGER) AS n_draws,
+       coalesce(l.status = 'ok' AND l.draws IS NOT NULL
+                AND NOT coalesce(list_bool_or(list_transform(l.draws, lambda v: v IS NULL OR isnan(v))), false)
+                AND r.shared, false) AS usable
+FROM latest l JOIN runs r USING (study_id, phase, window_end, run_at)
+"""
