@@ -279,3 +279,82 @@ SELECT series_id, variable, count(value) AS n_values, stddev_samp(value) AS std_
        coalesce(stddev_samp(value) < 1e-6, true) AS rejected
 FROM good GROUP BY series_id, variable
 """
+
+PANEL_CHECKS_SQL = f"""
+{PARSED_PANEL_SQL},
+distinct_rows AS (
+    SELECT series_id, series_label, date AS raw_date, d, proxy_A, proxy_B, control_market, total_portfolio,
+           count(*) AS n_copies
+    FROM parsed GROUP BY ALL
+),
+starts AS (SELECT DISTINCT series_id, d FROM distinct_rows WHERE d IS NOT NULL AND day(d) = 1),
+spans AS (SELECT series_id, min(d) AS lo, max(d) AS hi FROM starts GROUP BY series_id),
+months AS (
+    SELECT series_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM spans
+),
+per_month AS (
+    SELECT series_id, d, count(*) AS n_distinct, sum(n_copies) AS n_rows, max(n_copies) AS max_copies
+    FROM distinct_rows WHERE d IS NOT NULL GROUP BY series_id, d
+),
+long AS (
+    SELECT series_id, n_copies, 'proxy_A' AS variable, proxy_A AS value FROM distinct_rows
+    UNION ALL SELECT series_id, n_copies, 'proxy_B', proxy_B FROM distinct_rows
+    UNION ALL SELECT series_id, n_copies, 'control_market', control_market FROM distinct_rows
+    UNION ALL SELECT series_id, n_copies, 'total_portfolio', total_portfolio FROM distinct_rows
+),
+screen AS (
+    SELECT series_id, variable, stddev_samp(CASE WHEN NOT isnan(value) THEN value END) AS sd
+    FROM long WHERE variable <> 'total_portfolio' GROUP BY series_id, variable
+),
+findings AS (
+    SELECT series_id, 'unparseable_date' AS rule, coalesce(raw_date, 'NULL') AS subject,
+           CAST(sum(n_copies) AS DOUBLE) AS observed
+    FROM distinct_rows WHERE d IS NULL GROUP BY 1, 2, 3
+    UNION ALL
+    SELECT series_id, 'off_grid_date', strftime(d, '%Y-%m-%d'), CAST(sum(n_copies) AS DOUBLE)
+    FROM distinct_rows WHERE d IS NOT NULL AND day(d) <> 1 GROUP BY 1, 2, 3
+    UNION ALL
+    SELECT m.series_id, 'missing_month', strftime(m.month, '%Y-%m-%d'), 0.0 FROM months m
+    WHERE NOT EXISTS (SELECT 1 FROM starts s WHERE s.series_id = m.series_id AND s.d = m.month)
+    UNION ALL
+    SELECT series_id, 'duplicate_month', strftime(d, '%Y-%m-%d'), CAST(n_rows AS DOUBLE)
+    FROM per_month WHERE max_copies >= 2
+    UNION ALL
+    SELECT series_id, 'conflicting_month', strftime(d, '%Y-%m-%d'), CAST(n_rows AS DOUBLE)
+    FROM per_month WHERE n_distinct >= 2
+    UNION ALL
+    SELECT series_id, 'null_value', variable, CAST(sum(n_copies) AS DOUBLE)
+    FROM long WHERE value IS NULL GROUP BY 1, 2, 3
+    UNION ALL
+    SELECT series_id, 'nan_value', variable, CAST(sum(n_copies) AS DOUBLE)
+    FROM long WHERE isnan(value) GROUP BY 1, 2, 3
+    UNION ALL
+    SELECT series_id, 'low_variance', variable, sd FROM screen WHERE sd IS NULL OR sd < 1e-6
+),
+issues AS (
+    SELECT series_id, rule, subject,
+           CASE WHEN rule = 'duplicate_month' THEN 'warning' ELSE 'error' END AS severity, observed
+    FROM findings
+)"""
+
+PANEL_ISSUES_SQL = f"""
+WITH {PANEL_CHECKS_SQL}
+SELECT series_id, rule, subject, severity, observed FROM issues
+"""
+
+PREPARE_PANEL_SQL = f"""
+WITH {PANEL_CHECKS_SQL},
+kept AS (
+    SELECT * FROM distinct_rows
+    WHERE series_id NOT IN (SELECT series_id FROM issues WHERE severity = 'error')
+)
+SELECT series_id, d AS date, CAST(row_number() OVER (PARTITION BY series_id ORDER BY d) - 1 AS INTEGER) AS row_index,
+       proxy_A, proxy_B, control_market, total_portfolio
+FROM kept
+"""
+
+PANEL_PROFILE_SQL = f"""
+WITH valid AS ({PREPARE_PANEL_SQL})
+SELECT series_id, count(*) AS n_rows, min(date) AS first_month, max(date) AS last_month
+FROM valid GROUP BY series_id
+"""
