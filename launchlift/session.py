@@ -10,29 +10,22 @@ OUTPUT_DIR_CONF = "launchlift.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session.
 
-    Raises when neither the SparkContext nor the configuration names one; jobs that
-    cut lineage or write intermediate tables need a folder every executor can reach.
+    The SparkContext's checkpoint folder or ``spark.checkpoint.dir`` when set; else a
+    folder under the session's warehouse directory (``spark.sql.warehouse.dir``), which
+    is where the cluster keeps shared tables. Jobs that cut lineage or write
+    intermediate tables need a folder every executor can reach.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if found:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir() or conf
-    raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` only where none is set."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return spark.sparkContext.getCheckpointDir() or fallback
+    if not conf:
+        conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_launchlift_checkpoints"
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir() or conf
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
@@ -52,13 +45,7 @@ def materialize(df, spark: SparkSession | None = None):
 
     Uses a reliable checkpoint in the session's shared checkpoint folder, so a lost
     executor costs a re-read rather than a recomputation of the whole upstream plan.
-    Without a configured folder it falls back to a disk-backed cache.
     """
-    from pyspark import StorageLevel
-
     spark = spark or df.sparkSession
-    try:
-        checkpoint_dir(spark)
-    except RuntimeError:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(spark)
     return df.checkpoint(eager=True)
