@@ -218,3 +218,102 @@ def fold_training_rows(windows: DataFrame, valid: DataFrame) -> DataFrame:
         "study_id", "fold_id", "date", F.coalesce("in_fit", F.lit(False)).alias("in_fit"),
         "proxy_A", "proxy_B", "control_market",
     )
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) stating the windows by
+# counting panel months rather than by month arithmetic; the test suite compares the
+# Spark results with it.
+def _with_valid(body: str) -> str:
+    from launchlift.operators.panel import PANEL_CHECKS_SQL
+
+    return f"""
+WITH {PANEL_CHECKS_SQL},
+valid AS (
+    SELECT series_id, d AS date FROM distinct_rows
+    WHERE series_id NOT IN (SELECT series_id FROM issues WHERE severity = 'error')
+),
+valid_series AS (SELECT DISTINCT series_id FROM valid),
+{body}"""
+
+
+PRE_LAUNCH_SQL = _with_valid("""
+pre AS (
+    SELECT s.study_id, count(v.date) AS n, min(v.date) AS first_month, max(v.date) AS last_month,
+           any_value(s.backtest_min_train + s.backtest_horizon) AS needed
+    FROM studies s JOIN valid_series USING (series_id)
+    LEFT JOIN valid v ON v.series_id = s.series_id AND v.date < s.launch_date
+    GROUP BY s.study_id
+)
+SELECT study_id, CAST(n AS INTEGER) AS n_pre_launch, first_month, last_month, n >= needed AS enough FROM pre
+""")
+
+_PRE_ROWS = """
+pre AS (
+    SELECT s.study_id, s.backtest_min_train AS min_train, s.backtest_horizon AS horizon, s.backtest_step AS step,
+           v.date, row_number() OVER (PARTITION BY s.study_id ORDER BY v.date) AS rn,
+           count(*) OVER (PARTITION BY s.study_id) AS n_pre
+    FROM studies s JOIN valid v ON v.series_id = s.series_id AND v.date < s.launch_date
+),
+sizes AS (SELECT DISTINCT study_id, min_train, horizon, step, n_pre FROM pre),
+folds AS (
+    SELECT study_id, horizon, unnest(generate_series(min_train, n_pre - horizon, step)) AS n
+    FROM sizes WHERE n_pre - horizon >= min_train AND step > 0
+),
+fold_rows AS (
+    SELECT f.study_id, CAST(row_number() OVER (PARTITION BY f.study_id ORDER BY f.n) AS INTEGER) AS fold_id,
+           (SELECT p.date FROM pre p WHERE p.study_id = f.study_id AND p.rn = 1) AS train_start,
+           (SELECT p.date FROM pre p WHERE p.study_id = f.study_id AND p.rn = f.n) AS train_end,
+           CAST(f.n AS INTEGER) AS n_raw,
+           (SELECT list(p.date ORDER BY p.date) FROM pre p
+            WHERE p.study_id = f.study_id AND p.rn > f.n AND p.rn <= f.n + f.horizon) AS forecast_dates
+    FROM folds f
+)"""
+
+BACKTEST_FOLDS_SQL = _with_valid(_PRE_ROWS + """
+SELECT study_id, fold_id, train_start, train_end, n_raw, forecast_dates FROM fold_rows
+""")
+
+_ROLLING_ROWS = """
+analysis_months AS (
+    SELECT s.study_id, s.series_id, s.training_years, s.n_seasons,
+           CAST(unnest(generate_series(s.first_analysis_month, s.latest_analysis_month, INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM studies s JOIN valid_series USING (series_id)
+    WHERE s.latest_analysis_month >= s.first_analysis_month
+),
+bounds AS (
+    SELECT *, CAST(month - INTERVAL 1 MONTH AS DATE) AS train_end,
+           CAST(month - INTERVAL 1 MONTH - to_years(training_years) AS DATE) AS train_start
+    FROM analysis_months
+),
+rolling_rows AS (
+    SELECT b.*,
+           CAST((SELECT count(*) FROM valid v WHERE v.series_id = b.series_id
+                 AND v.date BETWEEN b.train_start AND b.train_end) AS INTEGER) AS n_raw,
+           EXISTS (SELECT 1 FROM valid v WHERE v.series_id = b.series_id AND v.date = b.month) AS has_actual
+    FROM bounds b
+)"""
+
+ROLLING_WINDOWS_SQL = _with_valid(_ROLLING_ROWS + """
+SELECT study_id, month, train_start, train_end, n_raw, has_actual FROM rolling_rows
+""")
+
+SEASONAL_TRIM_SQL = _with_valid(_PRE_ROWS + "," + _ROLLING_ROWS + """,
+windows AS (
+    SELECT f.study_id, s.series_id, 'backtest' AS phase, f.train_start, f.train_end, f.n_raw, s.n_seasons
+    FROM fold_rows f JOIN studies s USING (study_id)
+    UNION ALL
+    SELECT study_id, series_id, 'impact', train_start, train_end, n_raw, n_seasons FROM rolling_rows
+),
+trimmed AS (
+    SELECT *, CAST(floor((n_raw + 1) / n_seasons) * n_seasons - 1 AS INTEGER) AS n_train FROM windows
+),
+ranked AS (
+    SELECT t.study_id, t.phase, t.train_end, v.date,
+           row_number() OVER (PARTITION BY t.study_id, t.phase, t.train_end ORDER BY v.date DESC) AS k
+    FROM trimmed t JOIN valid v ON v.series_id = t.series_id AND v.date BETWEEN t.train_start AND t.train_end
+)
+SELECT t.study_id, t.phase, t.train_end AS window_end, t.n_raw, t.n_train,
+       CASE WHEN t.n_train > 0 THEN r.date END AS fit_start
+FROM trimmed t LEFT JOIN ranked r
+  ON r.study_id = t.study_id AND r.phase = t.phase AND r.train_end = t.train_end AND r.k = t.n_train
+""")
