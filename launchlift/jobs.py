@@ -360,10 +360,10 @@ def impact_wide(spark, root):
 
 def lift_from_draws(spark, root, out: str | None = None):
     """Monthly lift rows from delivered draws; writes the impact table and flat CSV."""
-    imp = _impact(spark, root)
-    wide = materialize(imp.wide)
+    table = materialize(_impact(spark, root).table)
+    wide = IM.impact_wide(table)
     out = out or output_dir(spark, "lift_from_draws")
-    sinks.write_table(imp.table, f"{out}/impact_table", partition_by=["study_id"])
+    sinks.write_table(table, f"{out}/impact_table", partition_by=["study_id"])
     sinks.write_csv(wide, f"{out}/impact_csv", partition_by=["study_id"])
     return wide
 

@@ -173,3 +173,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_plain(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read any other parquet table of folder ``root`` as it is."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a monthly panel delivered as CSV with a header, with the declared panel schema.
+
+    ``date`` stays text, so the panel goes through the same date parsing and checks as
+    a parquet delivery; a file without a required column fails before any work is done.
+    """
+    header = spark.read.option("header", "true").csv(path).columns
+    missing = [c for c in PANEL_REQUIRED if c not in header]
+    if missing:
+        raise SchemaError(f"{path}: missing required columns {missing}")
+    raw = spark.read.option("header", "true").option("nanValue", "NaN").schema(
+        T.StructType([T.StructField(c, T.StringType()) for c in header])
+    ).csv(path)
+    from pyspark.sql import functions as F
+
+    cols = []
+    for f in PANEL_SCHEMA.fields:
+        if f.name in header:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
