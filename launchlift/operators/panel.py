@@ -358,3 +358,21 @@ WITH valid AS ({PREPARE_PANEL_SQL})
 SELECT series_id, count(*) AS n_rows, min(date) AS first_month, max(date) AS last_month
 FROM valid GROUP BY series_id
 """
+
+CHRONOLOGICAL_INDEX_SQL = f"""
+WITH valid AS ({PREPARE_PANEL_SQL})
+SELECT series_id, date, row_index FROM valid
+"""
+
+FIRST_CALENDAR_ISSUES_SQL = f"""
+WITH {PANEL_CHECKS_SQL},
+dated AS (
+    SELECT series_id, rule, CAST(strptime(subject, '%Y-%m-%d') AS DATE) AS date FROM issues
+    WHERE rule IN ('missing_month', 'off_grid_date')
+),
+ranked AS (
+    SELECT series_id, rule, CAST(row_number() OVER (PARTITION BY series_id, rule ORDER BY date) AS INTEGER) AS rank, date
+    FROM dated
+)
+SELECT series_id, rule, rank, date FROM ranked WHERE rank <= 5
+"""

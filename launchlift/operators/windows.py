@@ -229,7 +229,7 @@ def _with_valid(body: str) -> str:
     return f"""
 WITH {PANEL_CHECKS_SQL},
 valid AS (
-    SELECT series_id, d AS date FROM distinct_rows
+    SELECT series_id, d AS date, proxy_A, proxy_B, control_market, total_portfolio FROM distinct_rows
     WHERE series_id NOT IN (SELECT series_id FROM issues WHERE severity = 'error')
 ),
 valid_series AS (SELECT DISTINCT series_id FROM valid),
@@ -297,16 +297,19 @@ ROLLING_WINDOWS_SQL = _with_valid(_ROLLING_ROWS + """
 SELECT study_id, month, train_start, train_end, n_raw, has_actual FROM rolling_rows
 """)
 
-SEASONAL_TRIM_SQL = _with_valid(_PRE_ROWS + "," + _ROLLING_ROWS + """,
+_TRIMMED_ROWS = _PRE_ROWS + "," + _ROLLING_ROWS + """,
 windows AS (
-    SELECT f.study_id, s.series_id, 'backtest' AS phase, f.train_start, f.train_end, f.n_raw, s.n_seasons
+    SELECT f.study_id, s.series_id, 'backtest' AS phase, f.train_start, f.train_end, f.n_raw, s.n_seasons,
+           f.forecast_dates
     FROM fold_rows f JOIN studies s USING (study_id)
     UNION ALL
-    SELECT study_id, series_id, 'impact', train_start, train_end, n_raw, n_seasons FROM rolling_rows
+    SELECT study_id, series_id, 'impact', train_start, train_end, n_raw, n_seasons, [month] FROM rolling_rows
 ),
 trimmed AS (
     SELECT *, CAST(floor((n_raw + 1) / n_seasons) * n_seasons - 1 AS INTEGER) AS n_train FROM windows
-),
+)"""
+
+SEASONAL_TRIM_SQL = _with_valid(_TRIMMED_ROWS + """,
 ranked AS (
     SELECT t.study_id, t.phase, t.train_end, v.date,
            row_number() OVER (PARTITION BY t.study_id, t.phase, t.train_end ORDER BY v.date DESC) AS k
@@ -317,3 +320,44 @@ SELECT t.study_id, t.phase, t.train_end AS window_end, t.n_raw, t.n_train,
 FROM trimmed t LEFT JOIN ranked r
   ON r.study_id = t.study_id AND r.phase = t.phase AND r.train_end = t.train_end AND r.k = t.n_train
 """)
+
+_WINDOW_STATS = _TRIMMED_ROWS + """,
+stats AS (
+    SELECT t.study_id, t.phase, t.train_end AS window_end, any_value(t.n_raw) AS n_raw,
+           any_value(t.n_train) AS n_train, any_value(t.forecast_dates) AS forecast_dates,
+           any_value(t.series_id) AS series_id,
+           avg(v.proxy_A) AS mu_a, stddev_samp(v.proxy_A) AS sd_a,
+           avg(v.proxy_B) AS mu_b, stddev_samp(v.proxy_B) AS sd_b,
+           avg(v.control_market) AS mu_c, stddev_samp(v.control_market) AS sd_c,
+           avg((v.proxy_A + v.proxy_B) / 2) AS mu_f, stddev_samp((v.proxy_A + v.proxy_B) / 2) AS sd_f
+    FROM trimmed t LEFT JOIN valid v
+      ON v.series_id = t.series_id AND v.date BETWEEN t.train_start AND t.train_end
+    GROUP BY t.study_id, t.phase, t.train_end
+),
+facts AS (SELECT *, coalesce(sd_c < 1e-6, true) AS fallback FROM stats)"""
+
+TRAINING_STATS_SQL = _with_valid(_WINDOW_STATS + """
+SELECT study_id, phase, window_end, 'proxy_A' AS variable, mu_a AS mu, sd_a AS sigma, false AS is_fallback FROM facts
+UNION ALL
+SELECT study_id, phase, window_end, 'proxy_B', mu_b, sd_b, false FROM facts
+UNION ALL
+SELECT study_id, phase, window_end, 'control_market',
+       CASE WHEN fallback THEN mu_f ELSE mu_c END, CASE WHEN fallback THEN sd_f ELSE sd_c END, fallback
+FROM facts
+""")
+
+WINDOW_STATUS_SQL = _with_valid(_WINDOW_STATS + """
+SELECT study_id, phase, window_end, n_raw, n_train,
+    CASE
+        WHEN phase = 'impact' AND n_raw < 18 THEN 'too_few_rows'
+        WHEN coalesce(sd_a < 1e-6, true) OR coalesce(sd_b < 1e-6, true) THEN 'constant_target'
+        WHEN fallback AND coalesce(sd_f < 1e-6, true) THEN 'constant_fallback'
+        WHEN n_train < 18 THEN 'too_few_trimmed'
+        WHEN EXISTS (
+            SELECT 1 FROM (SELECT unnest(f.forecast_dates) AS d) x
+            WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.series_id = f.series_id AND v.date = x.d)
+        ) THEN 'missing_forecast_rows'
+        ELSE 'ok'
+    END AS status
+FROM facts f
+""")

@@ -22,25 +22,39 @@ def connect(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
+def _coarse(v):
+    """Sort key: floats to 4 significant digits, so both engines' rows line up."""
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if math.isinf(v):
-            return v
-        return round(v, digits) + 0.0
+        return float(f"{v:.4g}")
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_coarse(x) for x in v)
     return v
 
 
-def rows(records, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in records), key=repr)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def spark_rows(df, digits=6):
-    return rows([tuple(r) for r in df.collect()], digits)
+def rows(records):
+    return sorted((tuple(r) for r in records), key=lambda r: repr(tuple(_coarse(v) for v in r)))
 
 
-def duck_rows(con, sql, digits=6):
-    return rows(con.execute(sql).fetchall(), digits)
+def spark_rows(df):
+    return rows(tuple(r) for r in df.collect())
+
+
+def duck_rows(con, sql):
+    return rows(con.execute(sql).fetchall())
+
+
+def same_rows(got, want) -> bool:
+    """Equal row multisets, floats within a relative 1e-9."""
+    return len(got) == len(want) and all(_close(tuple(a), tuple(b)) for a, b in zip(got, want))
