@@ -190,3 +190,25 @@ def backtest_gates(summary: DataFrame, r2_summary: DataFrame) -> DataFrame:
 def report_fold_r2(table: DataFrame) -> DataFrame:
     f = fold_r2(table)
     return f.select("study_id", "fold_id", "grp", "train_end", "r2", r2_grade(F.col("r2")).alias("grade"))
+
+
+def _backtest_actuals_sql() -> str:
+    from launchlift.operators.windows import PRE_LAUNCH_ROWS_SQL, with_valid_panel
+
+    return with_valid_panel(PRE_LAUNCH_ROWS_SQL + """,
+steps AS (
+    SELECT f.study_id, f.fold_id, s.series_id, s.proxy_cols, f.forecast_dates,
+           unnest(generate_series(1, len(f.forecast_dates))) AS k
+    FROM fold_rows f JOIN studies s USING (study_id)
+),
+targets AS (SELECT *, unnest(list_distinct(proxy_cols)) AS grp FROM steps)
+SELECT t.study_id, t.fold_id, CAST(t.k AS INTEGER) AS horizon_step, t.forecast_dates[t.k] AS forecast_month, t.grp,
+       CASE t.grp WHEN 'proxy_A' THEN v.proxy_A ELSE v.proxy_B END AS actual
+FROM targets t JOIN valid v ON v.series_id = t.series_id AND v.date = t.forecast_dates[t.k]
+WHERE t.grp IN ('proxy_A', 'proxy_B')
+""")
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of the observed target
+# values of every fold's forecast months; the test suite compares the Spark result with it.
+BACKTEST_ACTUALS_SQL = _backtest_actuals_sql()

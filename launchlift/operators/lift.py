@@ -58,3 +58,17 @@ def lift_summary(cf: DataFrame, actuals: DataFrame, studies: DataFrame) -> DataF
         "vcf_mean",
         F.col("actual").alias("actual_mean"),
     )
+
+
+def _portfolio_actuals_sql() -> str:
+    from launchlift.operators.windows import ROLLING_ROWS_SQL, with_valid_panel
+
+    return with_valid_panel(ROLLING_ROWS_SQL + """
+SELECT r.study_id, r.month, v.total_portfolio AS actual
+FROM rolling_rows r JOIN valid v ON v.series_id = r.series_id AND v.date = r.month
+""")
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of the observed total of
+# every analysis month; the test suite compares the Spark result with it.
+PORTFOLIO_ACTUALS_SQL = _portfolio_actuals_sql()

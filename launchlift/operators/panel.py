@@ -376,3 +376,15 @@ ranked AS (
 )
 SELECT series_id, rule, rank, date FROM ranked WHERE rank <= 5
 """
+
+
+def with_valid_panel(body: str) -> str:
+    """A query over the validated panel: ``valid`` and ``valid_series`` precede ``body``."""
+    return f"""
+WITH {PANEL_CHECKS_SQL},
+valid AS (
+    SELECT series_id, d AS date, proxy_A, proxy_B, control_market, total_portfolio FROM distinct_rows
+    WHERE series_id NOT IN (SELECT series_id FROM issues WHERE severity = 'error')
+),
+valid_series AS (SELECT DISTINCT series_id FROM valid),
+{body}"""

@@ -111,3 +111,37 @@ def baseline_precondition(studies: DataFrame, valid: DataFrame) -> DataFrame:
         F.avg(F.when(both != 0, F.col("total_portfolio") / both)).alias("mean_ratio"),
         F.max(F.abs(gap)).alias("max_abs_gap"),
     )
+
+
+def _study_sql(body: str) -> str:
+    from launchlift.operators.panel import with_valid_panel
+
+    return with_valid_panel(body)
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of the study views of the
+# valid panel; the test suite compares the Spark results with it.
+PROXIES_LONG_SQL = _study_sql("""
+ok_studies AS (
+    SELECT study_id, series_id, proxy_cols FROM studies
+    WHERE NOT list_bool_or(list_transform(proxy_cols, lambda p: p IS NULL OR p NOT IN ('proxy_A', 'proxy_B')))
+),
+targets AS (
+    SELECT study_id, series_id, unnest(proxy_cols) AS grp, unnest(generate_series(1, len(proxy_cols))) AS grp_pos
+    FROM ok_studies
+)
+SELECT t.study_id, v.date, t.grp, CAST(t.grp_pos AS INTEGER) AS grp_pos,
+       CASE t.grp WHEN 'proxy_A' THEN v.proxy_A ELSE v.proxy_B END AS y
+FROM targets t JOIN valid v USING (series_id)
+""")
+
+BASELINE_PRECONDITION_SQL = _study_sql("""
+rows AS (
+    SELECT s.study_id, v.total_portfolio AS total, v.proxy_A + v.proxy_B AS both_proxies
+    FROM studies s JOIN valid v ON v.series_id = s.series_id AND v.date < s.launch_date
+)
+SELECT study_id, CAST(count(*) AS INTEGER) AS n_months, avg(total - both_proxies) AS mean_gap,
+       avg(CASE WHEN both_proxies <> 0 THEN total / both_proxies END) AS mean_ratio,
+       max(abs(total - both_proxies)) AS max_abs_gap
+FROM rows GROUP BY study_id
+""")

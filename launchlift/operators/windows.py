@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchlift.functions.columns import month_span, months_between_int
+from launchlift.operators.panel import with_valid_panel
 from launchlift.operators.studies import pre_launch_counts, series_spans
 
 WINDOW_KEY = ["study_id", "phase", "window_end"]
@@ -223,20 +224,7 @@ def fold_training_rows(windows: DataFrame, valid: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, over the delivered tables as views) stating the windows by
 # counting panel months rather than by month arithmetic; the test suite compares the
 # Spark results with it.
-def _with_valid(body: str) -> str:
-    from launchlift.operators.panel import PANEL_CHECKS_SQL
-
-    return f"""
-WITH {PANEL_CHECKS_SQL},
-valid AS (
-    SELECT series_id, d AS date, proxy_A, proxy_B, control_market, total_portfolio FROM distinct_rows
-    WHERE series_id NOT IN (SELECT series_id FROM issues WHERE severity = 'error')
-),
-valid_series AS (SELECT DISTINCT series_id FROM valid),
-{body}"""
-
-
-PRE_LAUNCH_SQL = _with_valid("""
+PRE_LAUNCH_SQL = with_valid_panel("""
 pre AS (
     SELECT s.study_id, count(v.date) AS n, min(v.date) AS first_month, max(v.date) AS last_month,
            any_value(s.backtest_min_train + s.backtest_horizon) AS needed
@@ -247,7 +235,7 @@ pre AS (
 SELECT study_id, CAST(n AS INTEGER) AS n_pre_launch, first_month, last_month, n >= needed AS enough FROM pre
 """)
 
-_PRE_ROWS = """
+PRE_LAUNCH_ROWS_SQL = """
 pre AS (
     SELECT s.study_id, s.backtest_min_train AS min_train, s.backtest_horizon AS horizon, s.backtest_step AS step,
            v.date, row_number() OVER (PARTITION BY s.study_id ORDER BY v.date) AS rn,
@@ -269,11 +257,11 @@ fold_rows AS (
     FROM folds f
 )"""
 
-BACKTEST_FOLDS_SQL = _with_valid(_PRE_ROWS + """
+BACKTEST_FOLDS_SQL = with_valid_panel(PRE_LAUNCH_ROWS_SQL + """
 SELECT study_id, fold_id, train_start, train_end, n_raw, forecast_dates FROM fold_rows
 """)
 
-_ROLLING_ROWS = """
+ROLLING_ROWS_SQL = """
 analysis_months AS (
     SELECT s.study_id, s.series_id, s.training_years, s.n_seasons,
            CAST(unnest(generate_series(s.first_analysis_month, s.latest_analysis_month, INTERVAL 1 MONTH)) AS DATE) AS month
@@ -293,11 +281,11 @@ rolling_rows AS (
     FROM bounds b
 )"""
 
-ROLLING_WINDOWS_SQL = _with_valid(_ROLLING_ROWS + """
+ROLLING_WINDOWS_SQL = with_valid_panel(ROLLING_ROWS_SQL + """
 SELECT study_id, month, train_start, train_end, n_raw, has_actual FROM rolling_rows
 """)
 
-_TRIMMED_ROWS = _PRE_ROWS + "," + _ROLLING_ROWS + """,
+TRIMMED_WINDOWS_SQL = PRE_LAUNCH_ROWS_SQL + "," + ROLLING_ROWS_SQL + """,
 windows AS (
     SELECT f.study_id, s.series_id, 'backtest' AS phase, f.train_start, f.train_end, f.n_raw, s.n_seasons,
            f.forecast_dates
@@ -309,7 +297,7 @@ trimmed AS (
     SELECT *, CAST(floor((n_raw + 1) / n_seasons) * n_seasons - 1 AS INTEGER) AS n_train FROM windows
 )"""
 
-SEASONAL_TRIM_SQL = _with_valid(_TRIMMED_ROWS + """,
+SEASONAL_TRIM_SQL = with_valid_panel(TRIMMED_WINDOWS_SQL + """,
 ranked AS (
     SELECT t.study_id, t.phase, t.train_end, v.date,
            row_number() OVER (PARTITION BY t.study_id, t.phase, t.train_end ORDER BY v.date DESC) AS k
@@ -321,7 +309,7 @@ FROM trimmed t LEFT JOIN ranked r
   ON r.study_id = t.study_id AND r.phase = t.phase AND r.train_end = t.train_end AND r.k = t.n_train
 """)
 
-_WINDOW_STATS = _TRIMMED_ROWS + """,
+WINDOW_STATS_SQL = TRIMMED_WINDOWS_SQL + """,
 stats AS (
     SELECT t.study_id, t.phase, t.train_end AS window_end, any_value(t.n_raw) AS n_raw,
            any_value(t.n_train) AS n_train, any_value(t.forecast_dates) AS forecast_dates,
@@ -336,7 +324,7 @@ stats AS (
 ),
 facts AS (SELECT *, coalesce(sd_c < 1e-6, true) AS fallback FROM stats)"""
 
-TRAINING_STATS_SQL = _with_valid(_WINDOW_STATS + """
+TRAINING_STATS_SQL = with_valid_panel(WINDOW_STATS_SQL + """
 SELECT study_id, phase, window_end, 'proxy_A' AS variable, mu_a AS mu, sd_a AS sigma, false AS is_fallback FROM facts
 UNION ALL
 SELECT study_id, phase, window_end, 'proxy_B', mu_b, sd_b, false FROM facts
@@ -346,7 +334,7 @@ SELECT study_id, phase, window_end, 'control_market',
 FROM facts
 """)
 
-WINDOW_STATUS_SQL = _with_valid(_WINDOW_STATS + """
+WINDOW_STATUS_SQL = with_valid_panel(WINDOW_STATS_SQL + """
 SELECT study_id, phase, window_end, n_raw, n_train,
     CASE
         WHEN phase = 'impact' AND n_raw < 18 THEN 'too_few_rows'
@@ -361,3 +349,18 @@ SELECT study_id, phase, window_end, n_raw, n_train,
     END AS status
 FROM facts f
 """)
+
+INCOMPLETE_FOLDS_SQL = with_valid_panel(PRE_LAUNCH_ROWS_SQL + """,
+candidates AS (
+    SELECT study_id, horizon, n_pre, unnest(generate_series(min_train, n_pre - 1, step)) AS n
+    FROM sizes WHERE n_pre - 1 >= min_train AND step > 0
+),
+ahead AS (
+    SELECT c.study_id, c.n, c.n_pre,
+           CAST((SELECT p.date FROM pre p WHERE p.study_id = c.study_id AND p.rn = c.n)
+                + to_months(unnest(generate_series(1, c.horizon))) AS DATE) AS month
+    FROM candidates c
+)
+SELECT a.study_id, CAST(a.n AS INTEGER) AS n_raw, a.month AS missing_month FROM ahead a
+WHERE NOT EXISTS (SELECT 1 FROM pre p WHERE p.study_id = a.study_id AND p.date = a.month)
+""")
