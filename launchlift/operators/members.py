@@ -241,3 +241,47 @@ FROM (
     FROM (SELECT DISTINCT market_id, month, total_hl, revision, reported_at FROM portfolio_totals)
 ) WHERE rn = 1
 """
+
+MEMBER_PANEL_SQL = f"""
+WITH current AS ({CURRENT_MEMBER_LINES_SQL}),
+latest AS ({LATEST_PORTFOLIO_TOTALS_SQL}),
+prods AS (
+    SELECT upper(regexp_replace(item_code, '^\\s+|\\s+$', '', 'g')) AS code, any_value(proxy_group) AS proxy_group
+    FROM products GROUP BY 1
+),
+lines AS (
+    SELECT c.market_id, c.month, p.code, p.proxy_group, c.volume_hl
+    FROM current c JOIN prods p ON p.code = upper(regexp_replace(c.item_code, '^\\s+|\\s+$', '', 'g'))
+    WHERE c.volume_hl IS NOT NULL AND NOT isnan(c.volume_hl) AND day(c.month) = 1
+),
+mv AS (
+    SELECT market_id, month, code, any_value(proxy_group) AS proxy_group,
+           CAST(sum(CAST(volume_hl AS DECIMAL(38, 12))) AS DOUBLE) AS volume
+    FROM lines GROUP BY market_id, month, code
+),
+studied AS (SELECT market_id, control_market_id FROM markets WHERE kind IN ('exposed', 'national')),
+spans AS (SELECT market_id, min(month) AS lo, max(month) AS hi FROM mv GROUP BY market_id),
+grid AS (
+    SELECT s.market_id, s.control_market_id,
+           CAST(unnest(generate_series(sp.lo, sp.hi, INTERVAL 1 MONTH)) AS DATE) AS date
+    FROM studied s JOIN spans sp USING (market_id)
+),
+market_month AS (
+    SELECT market_id, month, CAST(sum(CAST(volume AS DECIMAL(38, 12))) AS DOUBLE) AS own FROM mv GROUP BY 1, 2
+),
+items AS (SELECT DISTINCT market_id, proxy_group, code FROM mv WHERE proxy_group IN ('A', 'B')),
+cells AS (
+    SELECT g.market_id, g.date, i.proxy_group, coalesce(m.volume, 0.0) AS v
+    FROM grid g JOIN items i USING (market_id)
+    LEFT JOIN mv m ON m.market_id = g.market_id AND m.month = g.date AND m.code = i.code
+),
+med AS (SELECT market_id, date, proxy_group, median(v) AS med FROM cells GROUP BY ALL)
+SELECT g.market_id, g.date, a.med AS proxy_A, b.med AS proxy_B,
+       CASE WHEN g.control_market_id IS NOT NULL THEN coalesce(c.own, 0.0) END AS control_market,
+       t.total_hl AS total_portfolio
+FROM grid g
+LEFT JOIN med a ON a.market_id = g.market_id AND a.date = g.date AND a.proxy_group = 'A'
+LEFT JOIN med b ON b.market_id = g.market_id AND b.date = g.date AND b.proxy_group = 'B'
+LEFT JOIN market_month c ON c.market_id = g.control_market_id AND c.month = g.date
+LEFT JOIN latest t ON t.market_id = g.market_id AND t.month = g.date
+"""
