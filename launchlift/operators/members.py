@@ -285,3 +285,18 @@ LEFT JOIN med b ON b.market_id = g.market_id AND b.date = g.date AND b.proxy_gro
 LEFT JOIN market_month c ON c.market_id = g.control_market_id AND c.month = g.date
 LEFT JOIN latest t ON t.market_id = g.market_id AND t.month = g.date
 """
+
+CLEAN_MEMBER_LINES_SQL = f"""
+WITH current AS ({CURRENT_MEMBER_LINES_SQL}),
+codes AS (SELECT DISTINCT upper(regexp_replace(item_code, '^\\s+|\\s+$', '', 'g')) AS code FROM products),
+normalised AS (
+    SELECT c.*, upper(regexp_replace(c.item_code, '^\\s+|\\s+$', '', 'g')) AS code FROM current c
+)
+SELECT line_id, market_id, month, code AS item_code, outlet_code, channel, volume_hl, loaded_at
+FROM normalised n
+WHERE item_code IS NOT NULL
+  AND code IN (SELECT code FROM codes)
+  AND market_id IN (SELECT market_id FROM markets)
+  AND month IS NOT NULL AND day(month) = 1
+  AND volume_hl IS NOT NULL AND NOT isnan(volume_hl)
+"""

@@ -143,3 +143,45 @@ def window_inputs(scaled: DataFrame) -> DataFrame:
         F.when(~fc, F.col("z_B")).alias("y_B"),
         F.col("z_x").alias("x"),
     )
+
+
+def _scaled_sql(select: str) -> str:
+    from launchlift.operators.panel import with_valid_panel
+    from launchlift.operators.windows import WINDOW_STATS_SQL
+
+    return with_valid_panel(WINDOW_STATS_SQL + """,
+window_months AS (
+    SELECT t.study_id, t.phase, t.train_end AS window_end, v.date, 'train' AS role,
+           v.proxy_A, v.proxy_B, v.control_market
+    FROM trimmed t JOIN valid v ON v.series_id = t.series_id AND v.date BETWEEN t.train_start AND t.train_end
+    UNION ALL
+    SELECT t.study_id, t.phase, t.train_end, v.date, 'forecast', v.proxy_A, v.proxy_B, v.control_market
+    FROM trimmed t, LATERAL (SELECT unnest(t.forecast_dates) AS d) f
+    JOIN valid v ON v.series_id = t.series_id AND v.date = f.d
+),
+scaled AS (
+    SELECT m.*, f.fallback,
+           CASE WHEN f.fallback THEN (m.proxy_A + m.proxy_B) / 2 ELSE m.control_market END AS x,
+           f.mu_a, f.sd_a, f.mu_b, f.sd_b,
+           CASE WHEN f.fallback THEN f.mu_f ELSE f.mu_c END AS mu_x,
+           CASE WHEN f.fallback THEN f.sd_f ELSE f.sd_c END AS sd_x
+    FROM window_months m JOIN facts f USING (study_id, phase, window_end)
+)
+""" + select)
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of the regressor and the
+# z-scores of every window; the test suite compares the Spark results with it.
+CONTROL_FALLBACK_SQL = _scaled_sql("""
+SELECT study_id, phase, window_end, date, x, fallback AS is_fallback FROM scaled
+""")
+
+ZSCORE_SQL = _scaled_sql("""
+SELECT study_id, phase, window_end, date, variable, role, value,
+       CASE WHEN sigma IS NULL OR sigma = 0 THEN NULL ELSE (value - mu) / sigma END AS z
+FROM (
+    SELECT study_id, phase, window_end, date, role, 'proxy_A' AS variable, proxy_A AS value, mu_a AS mu, sd_a AS sigma FROM scaled
+    UNION ALL SELECT study_id, phase, window_end, date, role, 'proxy_B', proxy_B, mu_b, sd_b FROM scaled
+    UNION ALL SELECT study_id, phase, window_end, date, role, 'control_market', x, mu_x, sd_x FROM scaled
+)
+""")
