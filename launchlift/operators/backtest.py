@@ -212,3 +212,24 @@ WHERE t.grp IN ('proxy_A', 'proxy_B')
 # Reference SQL (DuckDB, over the delivered tables as views) of the observed target
 # values of every fold's forecast months; the test suite compares the Spark result with it.
 BACKTEST_ACTUALS_SQL = _backtest_actuals_sql()
+
+
+def _predictive_summary_sql() -> str:
+    from launchlift.operators.sampler_runs import draws_sql, quantile_sql
+
+    lo = quantile_sql("sorted", "(1 - ci_level) / 2")
+    hi = quantile_sql("sorted", "(1 + ci_level) / 2")
+    return draws_sql(f"""
+summarised AS (
+    SELECT d.*, list_sort(d.draws_hl) AS sorted, s.ci_level
+    FROM draws_hl d JOIN studies s USING (study_id)
+)
+SELECT study_id, phase, window_end, horizon_step, grp, list_avg(draws_hl) AS pred_mean,
+       {lo} AS pred_lower, {hi} AS pred_upper
+FROM summarised
+""")
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of the mean and interval
+# of every unscaled draw set; the test suite compares the Spark result with it.
+PREDICTIVE_SUMMARY_SQL = _predictive_summary_sql()

@@ -72,3 +72,56 @@ FROM rolling_rows r JOIN valid v ON v.series_id = r.series_id AND v.date = r.mon
 # Reference SQL (DuckDB, over the delivered tables as views) of the observed total of
 # every analysis month; the test suite compares the Spark result with it.
 PORTFOLIO_ACTUALS_SQL = _portfolio_actuals_sql()
+
+
+_COUNTERFACTUAL_CTES = """
+pairs AS (
+    SELECT study_id, window_end, forecast_month AS month,
+           any_value(draws_hl) FILTER (WHERE grp = 'proxy_A') AS a,
+           any_value(draws_hl) FILTER (WHERE grp = 'proxy_B') AS b
+    FROM draws_hl WHERE phase = 'impact' AND horizon_step = 1
+    GROUP BY study_id, window_end, forecast_month
+),
+cf AS (
+    SELECT study_id, window_end, month, list_transform(generate_series(1, len(a)), lambda i: a[i] + b[i]) AS vcf
+    FROM pairs WHERE a IS NOT NULL AND b IS NOT NULL AND len(a) = len(b) AND len(a) > 0
+)"""
+
+
+def _counterfactual_sql() -> str:
+    from launchlift.operators.sampler_runs import draws_sql
+
+    return draws_sql(_COUNTERFACTUAL_CTES + """
+SELECT study_id, month, vcf, list_avg(vcf) AS vcf_mean FROM cf
+""")
+
+
+def _lift_summary_sql() -> str:
+    from launchlift.operators.sampler_runs import draws_sql, quantile_sql
+
+    lo = quantile_sql("sorted", "(1 - ci_level) / 2")
+    hi = quantile_sql("sorted", "(1 + ci_level) / 2")
+    return draws_sql(_COUNTERFACTUAL_CTES + """,
+actuals AS (
+    SELECT r.study_id, r.month, v.total_portfolio AS actual
+    FROM rolling_rows r JOIN valid v ON v.series_id = r.series_id AND v.date = r.month
+),
+lifted AS (
+    SELECT c.study_id, c.month, c.vcf, a.actual, s.ci_level,
+           list_transform(c.vcf, lambda v: a.actual - v) AS lift
+    FROM cf c JOIN actuals a USING (study_id, month) JOIN studies s USING (study_id)
+),
+sorted_lift AS (SELECT *, list_sort(lift) AS sorted FROM lifted)
+""" + f"""
+SELECT study_id, month, list_avg(lift) AS delta_mean, {lo} AS delta_lower, {hi} AS delta_upper,
+       len(list_filter(lift, lambda x: x > 0)) / len(lift) AS prob_positive,
+       list_avg(vcf) AS vcf_mean, actual AS actual_mean
+FROM sorted_lift
+""")
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of the counterfactual
+# total and the monthly lift from delivered draws; the test suite compares the Spark
+# results with it.
+COUNTERFACTUAL_TOTAL_SQL = _counterfactual_sql()
+LIFT_SUMMARY_SQL = _lift_summary_sql()

@@ -112,3 +112,40 @@ SELECT l.draw_set_id, l.study_id, l.phase, l.window_end, l.horizon_step, l.forec
                 AND r.shared, false) AS usable
 FROM latest l JOIN runs r USING (study_id, phase, window_end, run_at)
 """
+
+
+def quantile_sql(sorted_list: str, q: str) -> str:
+    """SQL of the interpolated quantile of a sorted list: h = (n - 1) q,
+    a[floor h] + (h - floor h) (a[ceil h] - a[floor h]), with 0-based positions."""
+    h = f"((len({sorted_list}) - 1) * ({q}))"
+    lo = f"{sorted_list}[CAST(floor({h}) AS BIGINT) + 1]"
+    hi = f"{sorted_list}[CAST(ceil({h}) AS BIGINT) + 1]"
+    return f"({lo} + ({h} - floor({h})) * ({hi} - {lo}))"
+
+
+def draws_sql(body: str) -> str:
+    """A query over ``draws_hl``: usable latest draws unscaled with the window statistics."""
+    from launchlift.operators.panel import with_valid_panel
+    from launchlift.operators.windows import TRAINING_STATS_SELECT, WINDOW_STATS_SQL
+
+    return with_valid_panel(WINDOW_STATS_SQL + f""",
+stats_long AS ({TRAINING_STATS_SELECT}),
+latest_runs AS ({LATEST_SAMPLER_RUNS_SQL}),
+draws_hl AS (
+    SELECT l.study_id, l.phase, l.window_end, l.horizon_step, l.forecast_month, l.grp,
+           list_transform(d.draws, lambda v: v * s.sigma + s.mu) AS draws_hl
+    FROM latest_runs l
+    JOIN sampler_draws d USING (draw_set_id)
+    JOIN stats_long s ON s.study_id = l.study_id AND s.phase = l.phase AND s.window_end = l.window_end
+                     AND s.variable = l.grp
+    WHERE l.usable
+),
+{body}""")
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of delivered draws in
+# hectolitres; the test suite compares the Spark result with it.
+DENORMALIZE_DRAWS_SQL = draws_sql("""
+unscaled AS (SELECT * FROM draws_hl)
+SELECT study_id, phase, window_end, horizon_step, forecast_month, grp, draws_hl FROM unscaled
+""")

@@ -324,7 +324,7 @@ stats AS (
 ),
 facts AS (SELECT *, coalesce(sd_c < 1e-6, true) AS fallback FROM stats)"""
 
-TRAINING_STATS_SQL = with_valid_panel(WINDOW_STATS_SQL + """
+TRAINING_STATS_SELECT = """
 SELECT study_id, phase, window_end, 'proxy_A' AS variable, mu_a AS mu, sd_a AS sigma, false AS is_fallback FROM facts
 UNION ALL
 SELECT study_id, phase, window_end, 'proxy_B', mu_b, sd_b, false FROM facts
@@ -332,7 +332,9 @@ UNION ALL
 SELECT study_id, phase, window_end, 'control_market',
        CASE WHEN fallback THEN mu_f ELSE mu_c END, CASE WHEN fallback THEN sd_f ELSE sd_c END, fallback
 FROM facts
-""")
+"""
+
+TRAINING_STATS_SQL = with_valid_panel(WINDOW_STATS_SQL + TRAINING_STATS_SELECT)
 
 WINDOW_STATUS_SQL = with_valid_panel(WINDOW_STATS_SQL + """
 SELECT study_id, phase, window_end, n_raw, n_train,
