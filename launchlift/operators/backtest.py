@@ -192,20 +192,28 @@ def report_fold_r2(table: DataFrame) -> DataFrame:
     return f.select("study_id", "fold_id", "grp", "train_end", "r2", r2_grade(F.col("r2")).alias("grade"))
 
 
-def _backtest_actuals_sql() -> str:
-    from launchlift.operators.windows import PRE_LAUNCH_ROWS_SQL, with_valid_panel
-
-    return with_valid_panel(PRE_LAUNCH_ROWS_SQL + """,
+ACTUAL_ROWS_SQL = """
 steps AS (
-    SELECT f.study_id, f.fold_id, s.series_id, s.proxy_cols, f.forecast_dates,
+    SELECT f.study_id, f.fold_id, f.train_end, s.series_id, s.proxy_cols, f.forecast_dates,
            unnest(generate_series(1, len(f.forecast_dates))) AS k
     FROM fold_rows f JOIN studies s USING (study_id)
 ),
-targets AS (SELECT *, unnest(list_distinct(proxy_cols)) AS grp FROM steps)
-SELECT t.study_id, t.fold_id, CAST(t.k AS INTEGER) AS horizon_step, t.forecast_dates[t.k] AS forecast_month, t.grp,
-       CASE t.grp WHEN 'proxy_A' THEN v.proxy_A ELSE v.proxy_B END AS actual
-FROM targets t JOIN valid v ON v.series_id = t.series_id AND v.date = t.forecast_dates[t.k]
-WHERE t.grp IN ('proxy_A', 'proxy_B')
+targets AS (SELECT *, unnest(list_distinct(proxy_cols)) AS grp FROM steps),
+actual_rows AS (
+    SELECT t.study_id, t.fold_id, t.train_end, CAST(t.k AS INTEGER) AS horizon_step,
+           t.forecast_dates[t.k] AS forecast_month, t.grp, len(t.forecast_dates) AS n_steps,
+           CASE t.grp WHEN 'proxy_A' THEN v.proxy_A ELSE v.proxy_B END AS actual
+    FROM targets t JOIN valid v ON v.series_id = t.series_id AND v.date = t.forecast_dates[t.k]
+    WHERE t.grp IN ('proxy_A', 'proxy_B')
+)"""
+
+
+def _backtest_actuals_sql() -> str:
+    from launchlift.operators.panel import with_valid_panel
+    from launchlift.operators.windows import PRE_LAUNCH_ROWS_SQL
+
+    return with_valid_panel(PRE_LAUNCH_ROWS_SQL + "," + ACTUAL_ROWS_SQL + """
+SELECT study_id, fold_id, horizon_step, forecast_month, grp, actual FROM actual_rows
 """)
 
 
@@ -214,22 +222,68 @@ WHERE t.grp IN ('proxy_A', 'proxy_B')
 BACKTEST_ACTUALS_SQL = _backtest_actuals_sql()
 
 
-def _predictive_summary_sql() -> str:
-    from launchlift.operators.sampler_runs import draws_sql, quantile_sql
+def _pred_cte() -> str:
+    from launchlift.operators.sampler_runs import quantile_sql
 
     lo = quantile_sql("sorted", "(1 - ci_level) / 2")
     hi = quantile_sql("sorted", "(1 + ci_level) / 2")
-    return draws_sql(f"""
-summarised AS (
-    SELECT d.*, list_sort(d.draws_hl) AS sorted, s.ci_level
-    FROM draws_hl d JOIN studies s USING (study_id)
-)
-SELECT study_id, phase, window_end, horizon_step, grp, list_avg(draws_hl) AS pred_mean,
-       {lo} AS pred_lower, {hi} AS pred_upper
-FROM summarised
+    return f"""
+pred AS (
+    SELECT study_id, phase, window_end, horizon_step, grp, list_avg(draws_hl) AS pred_mean,
+           {lo} AS pred_lower, {hi} AS pred_upper
+    FROM (SELECT d.*, list_sort(d.draws_hl) AS sorted, s.ci_level FROM draws_hl d JOIN studies s USING (study_id))
+)"""
+
+
+def _predictive_summary_sql() -> str:
+    from launchlift.operators.sampler_runs import draws_sql
+
+    return draws_sql(_pred_cte() + """
+SELECT study_id, phase, window_end, horizon_step, grp, pred_mean, pred_lower, pred_upper FROM pred
 """)
 
 
+def _scored_sql(select: str) -> str:
+    from launchlift.operators.sampler_runs import draws_sql
+
+    return draws_sql(_pred_cte() + "," + ACTUAL_ROWS_SQL + """,
+scored AS (
+    SELECT a.study_id, a.fold_id, a.horizon_step, a.grp, a.actual, a.n_steps,
+           p.pred_mean, p.pred_lower, p.pred_upper, abs(a.actual - p.pred_mean) AS mae
+    FROM pred p JOIN actual_rows a
+      ON a.study_id = p.study_id AND a.train_end = p.window_end AND a.horizon_step = p.horizon_step AND a.grp = p.grp
+    WHERE p.phase = 'backtest'
+)
+""" + select)
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) of the mean and interval
-# of every unscaled draw set; the test suite compares the Spark result with it.
+# of every unscaled draw set and of the backtest scores; the test suite compares the
+# Spark results with it. Infinite MAPE and R2 are kept.
 PREDICTIVE_SUMMARY_SQL = _predictive_summary_sql()
+
+FORECAST_ERRORS_SQL = _scored_sql("""
+SELECT study_id, fold_id, horizon_step, grp, mae,
+       CASE WHEN abs(actual) <= 1e-6 THEN CAST('Infinity' AS DOUBLE) ELSE 100 * mae / abs(actual) END AS mape,
+       sqrt(mae * mae) AS rmse
+FROM scored
+""")
+
+INTERVAL_COVERAGE_SQL = _scored_sql("""
+SELECT study_id, fold_id, horizon_step, grp,
+       CAST(coalesce(actual BETWEEN pred_lower AND pred_upper, false) AS INTEGER) AS coverage
+FROM scored
+""")
+
+OUT_OF_SAMPLE_R2_SQL = _scored_sql("""
+, centred AS (
+    SELECT *, actual - avg(actual) OVER (PARTITION BY study_id, fold_id, grp) AS dev,
+           count(*) OVER (PARTITION BY study_id, fold_id, grp) AS n
+    FROM scored
+)
+SELECT study_id, fold_id, grp,
+       CASE WHEN sum(dev * dev) <= 1e-10 THEN CAST('-Infinity' AS DOUBLE)
+            ELSE 1 - sum((actual - pred_mean) * (actual - pred_mean)) / sum(dev * dev) END AS r2
+FROM centred WHERE n = n_steps
+GROUP BY study_id, fold_id, grp
+""")
