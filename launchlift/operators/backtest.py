@@ -222,16 +222,16 @@ SELECT study_id, fold_id, horizon_step, forecast_month, grp, actual FROM actual_
 BACKTEST_ACTUALS_SQL = _backtest_actuals_sql()
 
 
-def _pred_cte() -> str:
+def _pred_cte(source: str = "draws_hl", name: str = "pred") -> str:
     from launchlift.operators.sampler_runs import quantile_sql
 
     lo = quantile_sql("sorted", "(1 - ci_level) / 2")
     hi = quantile_sql("sorted", "(1 + ci_level) / 2")
     return f"""
-pred AS (
-    SELECT study_id, phase, window_end, horizon_step, grp, list_avg(draws_hl) AS pred_mean,
+{name} AS (
+    SELECT study_id, phase, window_end, horizon_step, forecast_month, grp, list_avg(draws_hl) AS pred_mean,
            {lo} AS pred_lower, {hi} AS pred_upper
-    FROM (SELECT d.*, list_sort(d.draws_hl) AS sorted, s.ci_level FROM draws_hl d JOIN studies s USING (study_id))
+    FROM (SELECT d.*, list_sort(d.draws_hl) AS sorted, s.ci_level FROM {source} d JOIN studies s USING (study_id))
 )"""
 
 
@@ -287,3 +287,79 @@ SELECT study_id, fold_id, grp,
 FROM centred WHERE n = n_steps
 GROUP BY study_id, fold_id, grp
 """)
+
+
+def _backtest_table_sql(select: str) -> str:
+    from launchlift.operators.sampler_runs import draws_sql
+    from launchlift.operators.windows import WINDOW_STATUS_SELECT
+
+    return draws_sql(f"""
+status AS ({WINDOW_STATUS_SELECT}),
+usable_runs AS (
+    SELECT study_id, phase, window_end FROM latest_runs GROUP BY study_id, phase, window_end HAVING bool_and(usable)
+),
+bt_draws AS (
+    SELECT d.* FROM draws_hl d
+    JOIN usable_runs u USING (study_id, phase, window_end)
+    JOIN status st ON st.study_id = d.study_id AND st.phase = d.phase AND st.window_end = d.window_end
+    WHERE d.phase = 'backtest' AND st.status = 'ok'
+),""" + _pred_cte("bt_draws", "bt_pred") + "," + ACTUAL_ROWS_SQL + """,
+bt_scored AS (
+    SELECT a.study_id, a.fold_id, a.train_end, a.horizon_step, a.forecast_month, a.grp, a.actual, a.n_steps,
+           p.pred_mean, p.pred_lower, p.pred_upper, abs(a.actual - p.pred_mean) AS mae
+    FROM bt_pred p JOIN actual_rows a
+      ON a.study_id = p.study_id AND a.train_end = p.window_end AND a.horizon_step = p.horizon_step AND a.grp = p.grp
+),
+fold_r2 AS (
+    SELECT study_id, fold_id, grp,
+           CASE WHEN sum(dev * dev) <= 1e-10 THEN CAST('-Infinity' AS DOUBLE)
+                ELSE 1 - sum((actual - pred_mean) * (actual - pred_mean)) / sum(dev * dev) END AS r2
+    FROM (
+        SELECT *, actual - avg(actual) OVER (PARTITION BY study_id, fold_id, grp) AS dev,
+               count(*) OVER (PARTITION BY study_id, fold_id, grp) AS n
+        FROM bt_scored
+    ) WHERE n = n_steps
+    GROUP BY study_id, fold_id, grp
+),
+bt_table AS (
+    SELECT b.study_id, b.fold_id, b.train_end, st.n_train, b.horizon_step, b.forecast_month, b.grp, b.actual,
+           b.pred_mean, b.pred_lower, b.pred_upper, b.mae,
+           CASE WHEN abs(b.actual) <= 1e-6 THEN CAST('Infinity' AS DOUBLE) ELSE 100 * b.mae / abs(b.actual) END AS mape,
+           sqrt(b.mae * b.mae) AS rmse,
+           CAST(coalesce(b.actual BETWEEN b.pred_lower AND b.pred_upper, false) AS INTEGER) AS coverage,
+           ra.r2 AS r2_A, rb.r2 AS r2_B
+    FROM bt_scored b
+    JOIN status st ON st.study_id = b.study_id AND st.phase = 'backtest' AND st.window_end = b.train_end
+    LEFT JOIN fold_r2 ra ON ra.study_id = b.study_id AND ra.fold_id = b.fold_id AND ra.grp = 'proxy_A'
+    LEFT JOIN fold_r2 rb ON rb.study_id = b.study_id AND rb.fold_id = b.fold_id AND rb.grp = 'proxy_B'
+),
+horizon AS (
+    SELECT study_id, horizon_step, grp, count(*) AS n_folds, avg(mae) AS mean_mae, avg(mape) AS mean_mape,
+           avg(rmse) AS mean_rmse, sqrt(avg(mae * mae)) AS pooled_rmse, avg(coverage) AS mean_coverage
+    FROM bt_table GROUP BY study_id, horizon_step, grp
+),
+fold_summary AS (
+    SELECT study_id, grp, count(*) AS n_folds,
+           median(CASE WHEN isnan(r2) THEN CAST('-Infinity' AS DOUBLE) ELSE r2 END) AS median_r2,
+           100 * avg(CAST(coalesce(r2 > 0.70 AND NOT isnan(r2), false) AS DOUBLE)) AS pct_above
+    FROM (SELECT DISTINCT study_id, fold_id, grp, CASE grp WHEN 'proxy_A' THEN r2_A ELSE r2_B END AS r2 FROM bt_table)
+    GROUP BY study_id, grp
+)
+""" + select)
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of the scored backtest of
+# delivered draws and its summaries; the test suite compares the Spark results with it.
+BACKTEST_TABLE_SQL = _backtest_table_sql("""
+SELECT study_id, fold_id, train_end, n_train, horizon_step, forecast_month, grp, actual, pred_mean, pred_lower,
+       pred_upper, mae, mape, rmse, coverage, r2_A, r2_B
+FROM bt_table
+""")
+
+HORIZON_SUMMARY_SQL = _backtest_table_sql("""
+SELECT study_id, horizon_step, grp, n_folds, mean_mae, mean_mape, mean_rmse, pooled_rmse, mean_coverage FROM horizon
+""")
+
+FOLD_R2_SUMMARY_SQL = _backtest_table_sql("""
+SELECT study_id, grp, n_folds, median_r2, pct_above FROM fold_summary
+""")

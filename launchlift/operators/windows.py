@@ -336,7 +336,7 @@ FROM facts
 
 TRAINING_STATS_SQL = with_valid_panel(WINDOW_STATS_SQL + TRAINING_STATS_SELECT)
 
-WINDOW_STATUS_SQL = with_valid_panel(WINDOW_STATS_SQL + """
+WINDOW_STATUS_SELECT = """
 SELECT study_id, phase, window_end, n_raw, n_train,
     CASE
         WHEN phase = 'impact' AND n_raw < 18 THEN 'too_few_rows'
@@ -350,7 +350,9 @@ SELECT study_id, phase, window_end, n_raw, n_train,
         ELSE 'ok'
     END AS status
 FROM facts f
-""")
+"""
+
+WINDOW_STATUS_SQL = with_valid_panel(WINDOW_STATS_SQL + WINDOW_STATUS_SELECT)
 
 INCOMPLETE_FOLDS_SQL = with_valid_panel(PRE_LAUNCH_ROWS_SQL + """,
 candidates AS (
