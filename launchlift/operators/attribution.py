@@ -119,3 +119,81 @@ def coherence_check(alloc: DataFrame, lift: DataFrame) -> DataFrame:
     j = s.join(lift.select("study_id", "month", "delta_mean"), ["study_id", "month"])
     err = F.abs(F.col("sum_delta") - F.col("delta_mean"))
     return j.select("study_id", "month", err.alias("coherence_err"), (err < S.COHERENCE_TOL).alias("coherent"))
+
+
+_RESIDUAL_CTES = """
+fits AS (
+    SELECT study_id, window_end, date,
+           any_value(fitted) FILTER (WHERE grp = 'proxy_A') AS fit_a,
+           any_value(fitted) FILTER (WHERE grp = 'proxy_B') AS fit_b
+    FROM fitted_hl WHERE phase = 'impact' GROUP BY study_id, window_end, date
+),
+res_all AS (
+    SELECT x.study_id, x.window_end, x.date, v.proxy_A - x.fit_a AS e_A, v.proxy_B - x.fit_b AS e_B,
+           count(*) OVER (PARTITION BY x.study_id, x.window_end) AS n
+    FROM fits x
+    JOIN trimmed t ON t.study_id = x.study_id AND t.phase = 'impact' AND t.train_end = x.window_end
+    JOIN valid v ON v.series_id = t.series_id AND v.date = x.date
+    WHERE x.fit_a IS NOT NULL AND x.fit_b IS NOT NULL
+),
+res AS (SELECT study_id, window_end, date, e_A, e_B FROM res_all WHERE n >= 2),
+centred_res AS (
+    SELECT study_id, window_end,
+           e_A - avg(e_A) OVER (PARTITION BY study_id, window_end) AS xa,
+           e_B - avg(e_B) OVER (PARTITION BY study_id, window_end) AS xb
+    FROM res
+),
+moments AS (
+    SELECT study_id, window_end, count(*) AS n, avg(xa * xa) AS caa, avg(xb * xb) AS cbb, avg(xa * xb) AS cab,
+           avg(power(xa * xa + xb * xb, 2)) AS q
+    FROM centred_res GROUP BY study_id, window_end
+),
+targets_lw AS (SELECT *, (caa + cbb) / 2 AS m FROM moments),
+distances AS (
+    SELECT *, (power(caa - m, 2) + power(cbb - m, 2) + 2 * power(cab, 2)) / 2 AS d2,
+           (q - (power(caa, 2) + power(cbb, 2) + 2 * power(cab, 2))) / (n * 2) AS b2
+    FROM targets_lw
+),
+shrunk AS (
+    SELECT study_id, window_end, n, m, caa, cbb, cab,
+           CASE WHEN least(b2, d2) <= 0 THEN 0.0 ELSE least(b2, d2) / d2 END AS lam
+    FROM distances
+),
+cov AS (
+    SELECT study_id, window_end, CAST(n AS INTEGER) AS n_months, lam AS shrinkage,
+           (1 - lam) * caa + lam * m AS w_aa, (1 - lam) * cab AS w_ab, (1 - lam) * cbb + lam * m AS w_bb
+    FROM shrunk
+),
+ridged AS (
+    SELECT study_id, window_end, smallest <= 0 AS ridge_added,
+           CASE WHEN smallest <= 0 THEN w_aa + 1e-6 ELSE w_aa END AS a,
+           CASE WHEN smallest <= 0 THEN w_bb + 1e-6 ELSE w_bb END AS b, w_ab AS c
+    FROM (SELECT *, (w_aa + w_bb) / 2 - sqrt(power((w_aa - w_bb) / 2, 2) + power(w_ab, 2)) AS smallest FROM cov)
+),
+weights AS (
+    SELECT study_id, window_end, ridge_added,
+           CASE WHEN a + b - 2 * c <> 0 THEN (b - c) / (a + b - 2 * c) ELSE (a + c) / (a + b + 2 * c) END AS weight_A
+    FROM ridged
+)"""
+
+
+def _attribution_sql(select: str) -> str:
+    from launchlift.operators.sampler_runs import fitted_sql
+
+    return fitted_sql(_RESIDUAL_CTES + select)
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of residuals, the
+# Ledoit-Wolf shrunk covariance and the minimum-variance weights from delivered fits;
+# the test suite compares the Spark results with it.
+RESIDUALS_SQL = _attribution_sql("""
+SELECT study_id, window_end, date, e_A, e_B FROM res
+""")
+
+SHRUNK_COVARIANCE_SQL = _attribution_sql("""
+SELECT study_id, window_end, n_months, shrinkage, w_aa, w_ab, w_bb FROM cov
+""")
+
+ATTRIBUTION_WEIGHTS_SQL = _attribution_sql("""
+SELECT study_id, window_end, weight_A, 1 - weight_A AS weight_B, ridge_added FROM weights
+""")

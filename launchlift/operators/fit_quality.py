@@ -34,3 +34,27 @@ def r2_grade(r2: DataFrame) -> DataFrame:
         *WINDOW_KEY, "grp", "r2", grade_expr(F.col("r2")).alias("grade"),
         (F.min(ok.cast("int")).over(w) == 1).alias("all_r2_ok"),
     )
+
+
+def _in_sample_r2_sql() -> str:
+    from launchlift.operators.sampler_runs import fitted_sql
+
+    return fitted_sql("""
+paired AS (
+    SELECT f.study_id, f.phase, f.window_end, f.grp, f.fitted,
+           CASE f.grp WHEN 'proxy_A' THEN v.proxy_A ELSE v.proxy_B END AS y
+    FROM fitted_hl f
+    JOIN trimmed t ON t.study_id = f.study_id AND t.phase = f.phase AND t.train_end = f.window_end
+    JOIN valid v ON v.series_id = t.series_id AND v.date = f.date
+),
+centred AS (SELECT *, y - avg(y) OVER (PARTITION BY study_id, phase, window_end, grp) AS dev FROM paired)
+SELECT study_id, phase, window_end, grp, CAST(count(*) AS INTEGER) AS n_months,
+       CASE WHEN sum(dev * dev) = 0 THEN NULL
+            ELSE 1 - sum((y - fitted) * (y - fitted)) / sum(dev * dev) END AS r2
+FROM centred GROUP BY study_id, phase, window_end, grp
+""")
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) of the in-sample R2 of
+# delivered fits; the test suite compares the Spark result with it.
+IN_SAMPLE_R2_SQL = _in_sample_r2_sql()

@@ -149,3 +149,30 @@ DENORMALIZE_DRAWS_SQL = draws_sql("""
 unscaled AS (SELECT * FROM draws_hl)
 SELECT study_id, phase, window_end, horizon_step, forecast_month, grp, draws_hl FROM unscaled
 """)
+
+
+FITTED_ROWS_SQL = """
+run_ok AS (
+    SELECT study_id, phase, window_end, run_at FROM latest_runs
+    GROUP BY study_id, phase, window_end, run_at HAVING bool_and(usable)
+),
+fitted_rows AS (
+    SELECT DISTINCT f.study_id, f.phase, f.window_end, f.month AS date, f.grp, f.fitted_norm
+    FROM sampler_fitted f JOIN run_ok r USING (study_id, phase, window_end, run_at)
+),
+fitted_hl AS (
+    SELECT r.study_id, r.phase, r.window_end, r.date, r.grp, r.fitted_norm * s.sigma + s.mu AS fitted
+    FROM fitted_rows r JOIN stats_long s
+      ON s.study_id = r.study_id AND s.phase = r.phase AND s.window_end = r.window_end AND s.variable = r.grp
+)"""
+
+
+def fitted_sql(body: str) -> str:
+    """A query over ``fitted_hl``: fitted values of usable latest runs in hectolitres."""
+    return draws_sql(FITTED_ROWS_SQL + "," + body)
+
+
+DENORMALIZE_FITTED_SQL = fitted_sql("""
+unscaled_fits AS (SELECT * FROM fitted_hl)
+SELECT study_id, phase, window_end, date, grp, fitted FROM unscaled_fits
+""")
