@@ -197,3 +197,38 @@ SELECT study_id, window_end, n_months, shrinkage, w_aa, w_ab, w_bb FROM cov
 ATTRIBUTION_WEIGHTS_SQL = _attribution_sql("""
 SELECT study_id, window_end, weight_A, 1 - weight_A AS weight_B, ridge_added FROM weights
 """)
+
+
+def _allocation_sql(select: str) -> str:
+    from launchlift.operators.lift import LIFT_ROWS_SQL
+    from launchlift.operators.sampler_runs import fitted_sql
+
+    return fitted_sql(_RESIDUAL_CTES + "," + LIFT_ROWS_SQL + """,
+prods AS (
+    SELECT study_id, proxy_cols, unnest(sku_names) AS sku, unnest(generate_series(1, len(sku_names))) AS sku_pos
+    FROM studies
+),
+alloc AS (
+    SELECT l.study_id, l.month, p.sku, CAST(p.sku_pos AS INTEGER) AS sku_pos, l.delta_mean,
+           CASE p.proxy_cols[p.sku_pos] WHEN 'proxy_A' THEN w.weight_A WHEN 'proxy_B' THEN 1 - w.weight_A END AS weight
+    FROM lift_rows l
+    JOIN weights w ON w.study_id = l.study_id AND w.window_end = l.window_end
+    JOIN prods p ON p.study_id = l.study_id
+),
+shares AS (
+    SELECT *, weight * delta_mean AS delta,
+           CASE WHEN abs(delta_mean) < 1e-6 THEN weight ELSE weight * delta_mean / delta_mean END AS share
+    FROM alloc
+)
+""" + select)
+
+
+ALLOCATE_LIFT_SQL = _allocation_sql("""
+SELECT study_id, month, sku, sku_pos, weight, delta, share FROM shares
+""")
+
+COHERENCE_CHECK_SQL = _allocation_sql("""
+SELECT study_id, month, abs(sum(delta) - any_value(delta_mean)) AS coherence_err,
+       abs(sum(delta) - any_value(delta_mean)) < 0.01 AS coherent
+FROM shares GROUP BY study_id, month
+""")

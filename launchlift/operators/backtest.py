@@ -363,3 +363,30 @@ SELECT study_id, horizon_step, grp, n_folds, mean_mae, mean_mape, mean_rmse, poo
 FOLD_R2_SUMMARY_SQL = _backtest_table_sql("""
 SELECT study_id, grp, n_folds, median_r2, pct_above FROM fold_summary
 """)
+
+HORIZON_SUMMARY_WIDE_SQL = _backtest_table_sql("""
+SELECT study_id, horizon_step,
+       any_value(mean_mae) FILTER (WHERE grp = 'proxy_A') AS mean_mae_A,
+       any_value(mean_mape) FILTER (WHERE grp = 'proxy_A') AS mean_mape_A,
+       any_value(mean_rmse) FILTER (WHERE grp = 'proxy_A') AS mean_rmse_A,
+       any_value(mean_coverage) FILTER (WHERE grp = 'proxy_A') AS mean_coverage_A,
+       any_value(mean_mae) FILTER (WHERE grp = 'proxy_B') AS mean_mae_B,
+       any_value(mean_mape) FILTER (WHERE grp = 'proxy_B') AS mean_mape_B,
+       any_value(mean_rmse) FILTER (WHERE grp = 'proxy_B') AS mean_rmse_B,
+       any_value(mean_coverage) FILTER (WHERE grp = 'proxy_B') AS mean_coverage_B
+FROM horizon GROUP BY study_id, horizon_step
+""")
+
+BACKTEST_GATES_SQL = _backtest_table_sql("""
+, worst AS (
+    SELECT h.study_id, h.max_mape, h.min_cov, r.min_median, r.min_pct
+    FROM (SELECT study_id, max(mean_mape) AS max_mape, min(mean_coverage) AS min_cov FROM horizon GROUP BY 1) h
+    LEFT JOIN (SELECT study_id, min(median_r2) AS min_median, min(pct_above) AS min_pct FROM fold_summary GROUP BY 1) r
+      USING (study_id)
+)
+SELECT study_id, 'mape' AS "check", 'warning' AS severity, max_mape AS observed, NOT coalesce(max_mape > 15, true) AS passed FROM worst
+UNION ALL SELECT study_id, 'coverage', 'warning', min_cov, NOT coalesce(min_cov < 0.70, true) FROM worst
+UNION ALL SELECT study_id, 'median_r2_low', 'warning', min_median, NOT coalesce(min_median < 0.70, true) FROM worst
+UNION ALL SELECT study_id, 'median_r2_negative', 'critical', min_median, NOT coalesce(min_median < 0, true) FROM worst
+UNION ALL SELECT study_id, 'stability', 'warning', min_pct, NOT coalesce(min_pct < 60, true) FROM worst
+""")

@@ -36,10 +36,7 @@ def r2_grade(r2: DataFrame) -> DataFrame:
     )
 
 
-def _in_sample_r2_sql() -> str:
-    from launchlift.operators.sampler_runs import fitted_sql
-
-    return fitted_sql("""
+R2_ROWS_SQL = """
 paired AS (
     SELECT f.study_id, f.phase, f.window_end, f.grp, f.fitted,
            CASE f.grp WHEN 'proxy_A' THEN v.proxy_A ELSE v.proxy_B END AS y
@@ -47,14 +44,35 @@ paired AS (
     JOIN trimmed t ON t.study_id = f.study_id AND t.phase = f.phase AND t.train_end = f.window_end
     JOIN valid v ON v.series_id = t.series_id AND v.date = f.date
 ),
-centred AS (SELECT *, y - avg(y) OVER (PARTITION BY study_id, phase, window_end, grp) AS dev FROM paired)
-SELECT study_id, phase, window_end, grp, CAST(count(*) AS INTEGER) AS n_months,
-       CASE WHEN sum(dev * dev) = 0 THEN NULL
-            ELSE 1 - sum((y - fitted) * (y - fitted)) / sum(dev * dev) END AS r2
-FROM centred GROUP BY study_id, phase, window_end, grp
-""")
+centred AS (SELECT *, y - avg(y) OVER (PARTITION BY study_id, phase, window_end, grp) AS dev FROM paired),
+r2_rows AS (
+    SELECT study_id, phase, window_end, grp, CAST(count(*) AS INTEGER) AS n_months,
+           CASE WHEN sum(dev * dev) = 0 THEN NULL
+                ELSE 1 - sum((y - fitted) * (y - fitted)) / sum(dev * dev) END AS r2
+    FROM centred GROUP BY study_id, phase, window_end, grp
+),
+graded AS (
+    SELECT *,
+           CASE WHEN r2 IS NULL OR isnan(r2) THEN 'undefined' WHEN r2 < 0 THEN 'critical'
+                WHEN r2 < 0.70 THEN 'warning' WHEN r2 < 0.85 THEN 'acceptable' ELSE 'good' END AS grade,
+           bool_and(coalesce(NOT isnan(r2) AND r2 >= 0.70, false)) OVER (PARTITION BY study_id, phase, window_end)
+               AS all_r2_ok
+    FROM r2_rows
+)"""
+
+
+def _r2_sql(select: str) -> str:
+    from launchlift.operators.sampler_runs import fitted_sql
+
+    return fitted_sql(R2_ROWS_SQL + select)
 
 
 # Reference SQL (DuckDB, over the delivered tables as views) of the in-sample R2 of
-# delivered fits; the test suite compares the Spark result with it.
-IN_SAMPLE_R2_SQL = _in_sample_r2_sql()
+# delivered fits and its grades; the test suite compares the Spark results with it.
+IN_SAMPLE_R2_SQL = _r2_sql("""
+SELECT study_id, phase, window_end, grp, n_months, r2 FROM r2_rows
+""")
+
+R2_GRADE_SQL = _r2_sql("""
+SELECT study_id, phase, window_end, grp, r2, grade, all_r2_ok FROM graded
+""")

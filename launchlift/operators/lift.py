@@ -96,27 +96,37 @@ SELECT study_id, month, vcf, list_avg(vcf) AS vcf_mean FROM cf
 """)
 
 
-def _lift_summary_sql() -> str:
-    from launchlift.operators.sampler_runs import draws_sql, quantile_sql
+def _lift_rows_sql() -> str:
+    from launchlift.operators.sampler_runs import quantile_sql
 
     lo = quantile_sql("sorted", "(1 - ci_level) / 2")
     hi = quantile_sql("sorted", "(1 + ci_level) / 2")
-    return draws_sql(_COUNTERFACTUAL_CTES + """,
+    return _COUNTERFACTUAL_CTES + f""",
 actuals AS (
     SELECT r.study_id, r.month, v.total_portfolio AS actual
     FROM rolling_rows r JOIN valid v ON v.series_id = r.series_id AND v.date = r.month
 ),
 lifted AS (
-    SELECT c.study_id, c.month, c.vcf, a.actual, s.ci_level,
+    SELECT c.study_id, c.window_end, c.month, c.vcf, a.actual, s.ci_level,
            list_transform(c.vcf, lambda v: a.actual - v) AS lift
     FROM cf c JOIN actuals a USING (study_id, month) JOIN studies s USING (study_id)
 ),
-sorted_lift AS (SELECT *, list_sort(lift) AS sorted FROM lifted)
-""" + f"""
-SELECT study_id, month, list_avg(lift) AS delta_mean, {lo} AS delta_lower, {hi} AS delta_upper,
-       len(list_filter(lift, lambda x: x > 0)) / len(lift) AS prob_positive,
-       list_avg(vcf) AS vcf_mean, actual AS actual_mean
-FROM sorted_lift
+lift_rows AS (
+    SELECT study_id, window_end, month, list_avg(lift) AS delta_mean, {lo} AS delta_lower, {hi} AS delta_upper,
+           len(list_filter(lift, lambda x: x > 0)) / len(lift) AS prob_positive,
+           list_avg(vcf) AS vcf_mean, actual AS actual_mean
+    FROM (SELECT *, list_sort(lift) AS sorted FROM lifted)
+)"""
+
+
+LIFT_ROWS_SQL = _lift_rows_sql()
+
+
+def _lift_summary_sql() -> str:
+    from launchlift.operators.sampler_runs import draws_sql
+
+    return draws_sql(LIFT_ROWS_SQL + """
+SELECT study_id, month, delta_mean, delta_lower, delta_upper, prob_positive, vcf_mean, actual_mean FROM lift_rows
 """)
 
 
