@@ -388,3 +388,9 @@ valid AS (
 ),
 valid_series AS (SELECT DISTINCT series_id FROM valid),
 {body}"""
+
+
+INGESTED_PANEL_SQL = f"""
+WITH valid AS ({PREPARE_PANEL_SQL})
+SELECT series_id, date, proxy_A, proxy_B, control_market, total_portfolio FROM valid
+"""
