@@ -291,10 +291,8 @@ GROUP BY study_id, fold_id, grp
 
 def _backtest_table_sql(select: str) -> str:
     from launchlift.operators.sampler_runs import draws_sql
-    from launchlift.operators.windows import WINDOW_STATUS_SELECT
 
-    return draws_sql(f"""
-status AS ({WINDOW_STATUS_SELECT}),
+    return draws_sql("""
 usable_runs AS (
     SELECT study_id, phase, window_end FROM latest_runs GROUP BY study_id, phase, window_end HAVING bool_and(usable)
 ),

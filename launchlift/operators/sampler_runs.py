@@ -123,14 +123,30 @@ def quantile_sql(sorted_list: str, q: str) -> str:
     return f"({lo} + ({h} - floor({h})) * ({hi} - {lo}))"
 
 
-def draws_sql(body: str) -> str:
-    """A query over ``draws_hl``: usable latest draws unscaled with the window statistics."""
+def draws_sql(body: str, clean: bool = False) -> str:
+    """A query over ``draws_hl``: usable latest draws unscaled with the window statistics.
+
+    With ``clean``, only windows whose status is ok and whose whole latest run is usable
+    with finite draws count, and ``fitted_hl`` (see :func:`fitted_sql`) keeps ok windows.
+    """
     from launchlift.operators.panel import with_valid_panel
-    from launchlift.operators.windows import TRAINING_STATS_SELECT, WINDOW_STATS_SQL
+    from launchlift.operators.windows import TRAINING_STATS_SELECT, WINDOW_STATS_SQL, WINDOW_STATUS_SELECT
 
+    keep = "l.usable"
+    if clean:
+        keep += """ AND (l.study_id, l.phase, l.window_end) IN (SELECT study_id, phase, window_end FROM clean_runs)"""
     return with_valid_panel(WINDOW_STATS_SQL + f""",
 stats_long AS ({TRAINING_STATS_SELECT}),
+status AS ({WINDOW_STATUS_SELECT}),
 latest_runs AS ({LATEST_SAMPLER_RUNS_SQL}),
+clean_runs AS (
+    SELECT l.study_id, l.phase, l.window_end FROM latest_runs l
+    JOIN sampler_draws d USING (draw_set_id)
+    JOIN status st ON st.study_id = l.study_id AND st.phase = l.phase AND st.window_end = l.window_end
+    WHERE st.status = 'ok'
+    GROUP BY l.study_id, l.phase, l.window_end
+    HAVING bool_and(l.usable AND coalesce(list_bool_and(list_transform(d.draws, lambda v: isfinite(v))), true))
+),
 draws_hl AS (
     SELECT l.study_id, l.phase, l.window_end, l.horizon_step, l.forecast_month, l.grp,
            list_transform(d.draws, lambda v: v * s.sigma + s.mu) AS draws_hl
@@ -138,7 +154,7 @@ draws_hl AS (
     JOIN sampler_draws d USING (draw_set_id)
     JOIN stats_long s ON s.study_id = l.study_id AND s.phase = l.phase AND s.window_end = l.window_end
                      AND s.variable = l.grp
-    WHERE l.usable
+    WHERE {keep}
 ),
 {body}""")
 
@@ -167,9 +183,17 @@ fitted_hl AS (
 )"""
 
 
-def fitted_sql(body: str) -> str:
+def fitted_sql(body: str, clean: bool = False) -> str:
     """A query over ``fitted_hl``: fitted values of usable latest runs in hectolitres."""
-    return draws_sql(FITTED_ROWS_SQL + "," + body)
+    fitted = FITTED_ROWS_SQL
+    if clean:
+        fitted = fitted.replace(
+            "FROM sampler_fitted f JOIN run_ok r USING (study_id, phase, window_end, run_at)",
+            "FROM sampler_fitted f JOIN run_ok r USING (study_id, phase, window_end, run_at)\n"
+            "    JOIN status st ON st.study_id = f.study_id AND st.phase = f.phase AND st.window_end = f.window_end\n"
+            "    WHERE st.status = 'ok' AND f.phase = 'impact'",
+        )
+    return draws_sql(fitted + "," + body, clean)
 
 
 DENORMALIZE_FITTED_SQL = fitted_sql("""
