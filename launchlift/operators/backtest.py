@@ -301,7 +301,12 @@ bt_draws AS (
     JOIN usable_runs u USING (study_id, phase, window_end)
     JOIN status st ON st.study_id = d.study_id AND st.phase = d.phase AND st.window_end = d.window_end
     WHERE d.phase = 'backtest' AND st.status = 'ok'
-),""" + _pred_cte("bt_draws", "bt_pred") + "," + ACTUAL_ROWS_SQL + """,
+),""" + backtest_chain_sql() + select)
+
+
+def backtest_chain_sql() -> str:
+    """CTEs that score the draws of ``bt_draws`` into ``bt_table``, ``horizon`` and ``fold_summary``."""
+    return _pred_cte("bt_draws", "bt_pred") + "," + ACTUAL_ROWS_SQL + """,
 bt_scored AS (
     SELECT a.study_id, a.fold_id, a.train_end, a.horizon_step, a.forecast_month, a.grp, a.actual, a.n_steps,
            p.pred_mean, p.pred_lower, p.pred_upper, abs(a.actual - p.pred_mean) AS mae
@@ -343,7 +348,7 @@ fold_summary AS (
     FROM (SELECT DISTINCT study_id, fold_id, grp, CASE grp WHEN 'proxy_A' THEN r2_A ELSE r2_B END AS r2 FROM bt_table)
     GROUP BY study_id, grp
 )
-""" + select)
+"""
 
 
 # Reference SQL (DuckDB, over the delivered tables as views) of the scored backtest of

@@ -383,7 +383,8 @@ def with_valid_panel(body: str) -> str:
     return f"""
 WITH {PANEL_CHECKS_SQL},
 valid AS (
-    SELECT series_id, d AS date, proxy_A, proxy_B, control_market, total_portfolio FROM distinct_rows
+    SELECT series_id, d AS date, CAST(row_number() OVER (PARTITION BY series_id ORDER BY d) - 1 AS INTEGER) AS row_index,
+           proxy_A, proxy_B, control_market, total_portfolio FROM distinct_rows
     WHERE series_id NOT IN (SELECT series_id FROM issues WHERE severity = 'error')
 ),
 valid_series AS (SELECT DISTINCT series_id FROM valid),
