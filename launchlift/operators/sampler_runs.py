@@ -200,3 +200,20 @@ DENORMALIZE_FITTED_SQL = fitted_sql("""
 unscaled_fits AS (SELECT * FROM fitted_hl)
 SELECT study_id, phase, window_end, date, grp, fitted FROM unscaled_fits
 """)
+
+RUN_STATUS_SQL = draws_sql("""
+run_summary AS (
+    SELECT l.study_id, l.phase, l.window_end, bool_and(l.usable) AS all_usable,
+           arg_max(d.message, d.draw_set_id) FILTER (WHERE d.message IS NOT NULL) AS message
+    FROM latest_runs l JOIN sampler_draws d USING (draw_set_id)
+    GROUP BY l.study_id, l.phase, l.window_end
+),
+outcomes AS (
+    SELECT st.study_id, st.phase, st.window_end, r.message,
+           CASE WHEN st.status <> 'ok' THEN st.status WHEN r.study_id IS NULL THEN 'not_run'
+                WHEN NOT r.all_usable THEN 'failed' ELSE 'fitted' END AS outcome
+    FROM status st LEFT JOIN run_summary r
+      ON r.study_id = st.study_id AND r.phase = st.phase AND r.window_end = st.window_end
+)
+SELECT study_id, phase, window_end, outcome, CASE WHEN outcome = 'failed' THEN message END AS message FROM outcomes
+""")

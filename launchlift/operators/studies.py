@@ -145,3 +145,21 @@ SELECT study_id, CAST(count(*) AS INTEGER) AS n_months, avg(total - both_proxies
        max(abs(total - both_proxies)) AS max_abs_gap
 FROM rows GROUP BY study_id
 """)
+
+VALIDATE_STUDIES_SQL = _study_sql("""
+pre_counts AS (
+    SELECT s.study_id, count(*) AS n
+    FROM studies s JOIN valid v ON v.series_id = s.series_id AND v.date < s.launch_date
+    GROUP BY s.study_id
+)
+SELECT s.study_id, s.series_id, CAST(coalesce(p.n, 0) AS INTEGER) AS n_pre_launch,
+       CASE WHEN vs.series_id IS NULL THEN 'no_series'
+            WHEN len(s.sku_names) <> len(s.proxy_cols) THEN 'sku_count'
+            WHEN list_bool_or(list_transform(s.proxy_cols, lambda p: p IS NULL OR p NOT IN ('proxy_A', 'proxy_B')))
+                THEN 'bad_proxy'
+            WHEN s.burnin >= s.niter THEN 'burnin'
+            WHEN s.first_analysis_month > s.latest_analysis_month THEN 'range'
+            WHEN coalesce(p.n, 0) < s.backtest_min_train + s.backtest_horizon THEN 'too_few_pre_launch'
+       END AS error
+FROM studies s LEFT JOIN valid_series vs USING (series_id) LEFT JOIN pre_counts p USING (study_id)
+""")

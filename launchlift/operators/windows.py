@@ -288,10 +288,11 @@ SELECT study_id, month, train_start, train_end, n_raw, has_actual FROM rolling_r
 TRIMMED_WINDOWS_SQL = PRE_LAUNCH_ROWS_SQL + "," + ROLLING_ROWS_SQL + """,
 windows AS (
     SELECT f.study_id, s.series_id, 'backtest' AS phase, f.train_start, f.train_end, f.n_raw, s.n_seasons,
-           f.forecast_dates
+           f.forecast_dates, f.fold_id, CAST(NULL AS DATE) AS month
     FROM fold_rows f JOIN studies s USING (study_id)
     UNION ALL
-    SELECT study_id, series_id, 'impact', train_start, train_end, n_raw, n_seasons, [month] FROM rolling_rows
+    SELECT study_id, series_id, 'impact', train_start, train_end, n_raw, n_seasons, [month], CAST(NULL AS INTEGER), month
+    FROM rolling_rows
 ),
 trimmed AS (
     SELECT *, CAST(floor((n_raw + 1) / n_seasons) * n_seasons - 1 AS INTEGER) AS n_train FROM windows
@@ -368,3 +369,19 @@ ahead AS (
 SELECT a.study_id, CAST(a.n AS INTEGER) AS n_raw, a.month AS missing_month FROM ahead a
 WHERE NOT EXISTS (SELECT 1 FROM pre p WHERE p.study_id = a.study_id AND p.date = a.month)
 """)
+
+_TRAINING_ROWS_SQL = TRIMMED_WINDOWS_SQL + """,
+training AS (
+    SELECT t.study_id, t.phase, t.fold_id, t.month, v.date,
+           row_number() OVER (PARTITION BY t.study_id, t.phase, t.train_end ORDER BY v.date DESC) <= t.n_train AS in_fit,
+           v.proxy_A, v.proxy_B, v.control_market
+    FROM trimmed t JOIN valid v ON v.series_id = t.series_id AND v.date BETWEEN t.train_start AND t.train_end
+)"""
+
+ROLLING_TRAINING_ROWS_SQL = with_valid_panel(_TRAINING_ROWS_SQL + """
+SELECT study_id, month, date, in_fit, proxy_A, proxy_B, control_market FROM training WHERE phase = 'impact'
+""")
+
+FOLD_TRAINING_ROWS_SQL = with_valid_panel(_TRAINING_ROWS_SQL + """
+SELECT study_id, fold_id, date, in_fit, proxy_A, proxy_B, control_market FROM training WHERE phase = 'backtest'
+""")
