@@ -46,34 +46,42 @@ def _sampler(spark: SparkSession, root: str) -> FD.SamplerRuns:
 
 
 def prepare_panel(spark, root):
+    """Clean, chronologically indexed rows of every series that passes all panel checks."""
     return _ctx(spark, root).valid
 
 
 def panel_issues(spark, root):
+    """Every data-quality finding of the delivered panel, per series, rule and subject."""
     return _ctx(spark, root).issues
 
 
 def missing_months(spark, root):
+    """Month starts absent between each series' first and last observed month start."""
     return P.missing_months(_ctx(spark, root).parsed)
 
 
 def off_grid_dates(spark, root):
+    """Observed dates that are not the first of a month, with the rows carrying them."""
     return P.off_grid_dates(_ctx(spark, root).parsed)
 
 
 def first_calendar_issues(spark, root):
+    """The five earliest missing months and off-grid dates of each series."""
     return P.first_calendar_issues(_ctx(spark, root).parsed)
 
 
 def variance_screen(spark, root):
+    """Sample standard deviation of each proxy and the control per series, flagging flat ones."""
     return P.variance_screen(_ctx(spark, root).parsed)
 
 
 def panel_profile(spark, root):
+    """Row count and first and last month of every validated series."""
     return P.panel_profile(_ctx(spark, root).valid)
 
 
 def chronological_index(spark, root):
+    """Months of every valid series numbered from zero in date order."""
     return P.chronological_index(_ctx(spark, root).valid)
 
 
@@ -100,71 +108,86 @@ def ingest_panel(spark, root, out: str | None = None):
 
 
 def validate_studies(spark, root):
+    """First failing configuration check of every study, NULL when it is usable."""
     ctx = _ctx(spark, root)
     return ST.validate_studies(ctx.studies, ctx.valid)
 
 
 def proxies_long(spark, root):
+    """One row per study, month and configured target of the valid panel."""
     ctx = _ctx(spark, root)
     return ST.proxies_long(ctx.studies, ctx.valid)
 
 
 def pre_launch(spark, root):
+    """Pre-launch months of every study and whether they suffice for a backtest."""
     ctx = _ctx(spark, root)
     return ST.pre_launch(ctx.studies, ctx.valid)
 
 
 def baseline_precondition(spark, root):
+    """How close the pre-launch total is to the sum of both proxies, per study."""
     ctx = _ctx(spark, root)
     return ST.baseline_precondition(ctx.studies, ctx.valid)
 
 
 def backtest_folds(spark, root):
+    """Expanding walk-forward folds before launch for every study."""
     ctx = _ctx(spark, root)
     return W.backtest_folds(ctx.studies, ctx.valid)
 
 
 def incomplete_folds(spark, root):
+    """Candidate folds whose forecast months are not all pre-launch panel months."""
     ctx = _ctx(spark, root)
     return W.incomplete_folds(ctx.studies, ctx.valid)
 
 
 def rolling_windows(spark, root):
+    """Rolling training window of every analysis month of every study."""
     ctx = _ctx(spark, root)
     return W.rolling_windows(ctx.studies, ctx.valid)
 
 
 def seasonal_trim(spark, root):
+    """Months kept for the fit in every window: whole seasons minus one."""
     return W.seasonal_trim(_ctx(spark, root).windows)
 
 
 def rolling_training_rows(spark, root):
+    """Training rows of every rolling window, flagged when kept for the fit."""
     ctx = _ctx(spark, root)
     return W.rolling_training_rows(ctx.windows, ctx.valid)
 
 
 def fold_training_rows(spark, root):
+    """Training rows of every backtest fold, flagged when kept for the fit."""
     ctx = _ctx(spark, root)
     return W.fold_training_rows(ctx.windows, ctx.valid)
 
 
 def training_stats(spark, root):
+    """Mean and sample deviation of each target and the regressor per window."""
     return _ctx(spark, root).stats
 
 
 def control_fallback(spark, root):
+    """Regressor of every window month: the control, or the proxies' mean when it is flat."""
     return SC.control_fallback(_ctx(spark, root).scaled)
 
 
 def zscore(spark, root):
+    """Targets and regressor of every window standardised with its training statistics."""
     return SC.zscore(_ctx(spark, root).scaled)
 
 
 def window_status(spark, root):
+    """Whether every window can be fitted, and otherwise the first reason."""
     return SC.window_status(_ctx(spark, root).facts)
 
 
 def window_inputs_export(spark, root):
+    """Model-ready scaled rows of every fittable window."""
     return SC.window_inputs(_ctx(spark, root).scaled)
 
 
@@ -172,14 +195,17 @@ def window_inputs_export(spark, root):
 
 
 def latest_sampler_runs(spark, root):
+    """Rows of the run that counts for every window sampled by the external sampler."""
     return SR.latest_sampler_runs(SR.latest_runs(read_table(spark, root, "sampler_draws")))
 
 
 def denormalize_draws(spark, root):
+    """Delivered predictive draws in hectolitres."""
     return _sampler(spark, root).draws_hl
 
 
 def denormalize_fitted(spark, root):
+    """Delivered in-sample fitted values in hectolitres."""
     return _sampler(spark, root).fitted_hl
 
 
@@ -201,11 +227,13 @@ def run_status(spark, root):
 
 
 def predictive_summary(spark, root):
+    """Mean and equal-tailed interval of every unscaled draw set."""
     sr = _sampler(spark, root)
     return BT.predictive_summary(sr.draws_hl, sr.ctx.studies).drop("forecast_month")
 
 
 def backtest_actuals(spark, root):
+    """Observed target values of every fold's forecast months."""
     ctx = _ctx(spark, root)
     return BT.backtest_actuals(ctx.windows, ctx.valid).drop("window_end")
 
@@ -217,56 +245,69 @@ def _scored(spark, root):
 
 
 def forecast_errors(spark, root):
+    """Absolute, percentage and root squared error of every backtest forecast."""
     return BT.forecast_errors(_scored(spark, root)[1])
 
 
 def interval_coverage(spark, root):
+    """Whether every backtest actual lies inside its interval."""
     return BT.interval_coverage(_scored(spark, root)[1])
 
 
 def out_of_sample_r2(spark, root):
+    """Out-of-sample R2 of every fold and target over its forecast steps."""
     sr, scored = _scored(spark, root)
     return BT.out_of_sample_r2(scored, sr.ctx.windows)
 
 
 def score_backtest_draws(spark, root):
+    """Scored backtest rows of every study from the delivered draws."""
     return _sampler(spark, root).backtest().table
 
 
 def backtest_table(spark, root):
+    """Backtest rows with fold metadata, scores and both fold R2 values."""
     return score_backtest_draws(spark, root)
 
 
 def horizon_summary(spark, root):
+    """Mean backtest accuracy per study, horizon step and target."""
     return _sampler(spark, root).backtest().horizon
 
 
 def horizon_summary_wide(spark, root):
+    """Horizon summary with both targets side by side."""
     return _sampler(spark, root).backtest().horizon_wide
 
 
 def fold_r2_summary(spark, root):
+    """Median fold R2 and share of folds above 0.70 per study and target."""
     return _sampler(spark, root).backtest().fold_r2
 
 
 def backtest_gates(spark, root):
+    """Advisory backtest checks per study, one row per check."""
     return _sampler(spark, root).backtest().gates
 
 
 def report_backtest_fit(spark, root):
+    """Table behind the backtest fit chart."""
     return RP.report_backtest_fit(score_backtest_draws(spark, root))
 
 
 def report_mape(spark, root):
+    """Table behind the error-by-horizon chart."""
     return RP.report_mape(horizon_summary(spark, root))
 
 
 def report_coverage(spark, root):
+    """Table behind the coverage chart."""
     sr = _sampler(spark, root)
     return RP.report_coverage(sr.backtest().horizon, sr.ctx.studies)
 
 
 def report_fold_r2(spark, root):
+    """Table behind the R2-over-folds chart."""
     return RP.report_fold_r2(score_backtest_draws(spark, root))
 
 
@@ -283,15 +324,18 @@ def export_backtest_csv(spark, root, out: str | None = None):
 
 
 def portfolio_actuals(spark, root):
+    """Observed total of every analysis month of every study."""
     ctx = _ctx(spark, root)
     return LF.portfolio_actuals(ctx.windows, ctx.valid).drop("window_end")
 
 
 def counterfactual_total(spark, root):
+    """Counterfactual total per joint draw of every impact window."""
     return LF.counterfactual_total(_sampler(spark, root).draws_hl).drop("window_end")
 
 
 def lift_summary(spark, root):
+    """Monthly lift: mean, interval and probability of being positive."""
     sr = _sampler(spark, root)
     cf = LF.counterfactual_total(sr.draws_hl)
     return LF.lift_summary(cf, LF.portfolio_actuals(sr.ctx.windows, sr.ctx.valid), sr.ctx.studies).drop(
@@ -304,6 +348,7 @@ def _impact(spark, root) -> FD.ImpactResults:
 
 
 def in_sample_r2(spark, root):
+    """In-sample R2 of every fitted window and target."""
     sr = _sampler(spark, root)
     from launchlift.operators import fit_quality as FQ
 
@@ -311,6 +356,7 @@ def in_sample_r2(spark, root):
 
 
 def r2_grade(spark, root):
+    """Grade of every in-sample R2 and whether all targets of the window pass."""
     from launchlift.operators import fit_quality as FQ
 
     sr = _sampler(spark, root)
@@ -318,15 +364,18 @@ def r2_grade(spark, root):
 
 
 def residuals(spark, root):
+    """In-sample residuals of both targets over every impact window."""
     sr = _sampler(spark, root)
     return AT.residuals(sr.fitted_hl, sr.ctx.windows, sr.ctx.valid)
 
 
 def shrunk_covariance(spark, root):
+    """Ledoit-Wolf shrunk covariance of the residuals of every impact window."""
     return AT.shrunk_covariance(residuals(spark, root))
 
 
 def attribution_weights(spark, root):
+    """Minimum-variance split weights of the two targets per impact window."""
     return AT.attribution_weights(shrunk_covariance(spark, root))
 
 
@@ -339,22 +388,26 @@ def _lift_and_weights(spark, root):
 
 
 def allocate_lift(spark, root):
+    """Each new product's share of the month's mean lift."""
     sr, lift, weights = _lift_and_weights(spark, root)
     return AT.allocate_lift(lift, weights, sr.ctx.studies).drop("window_end")
 
 
 def coherence_check(spark, root):
+    """Whether product lifts add up to the month's mean lift."""
     sr, lift, weights = _lift_and_weights(spark, root)
     return AT.coherence_check(AT.allocate_lift(lift, weights, sr.ctx.studies), lift)
 
 
 def impact_table(spark, root):
+    """One row per study and month with lift, attribution and diagnostics as arrays."""
     from launchlift.operators.impact import IMPACT_COLUMNS
 
     return _impact(spark, root).table.select(*IMPACT_COLUMNS)
 
 
 def impact_wide(spark, root):
+    """The impact table with one column per product and target."""
     return _impact(spark, root).wide
 
 
@@ -380,15 +433,18 @@ def export_impact_csv(spark, root, out: str | None = None):
 
 
 def report_lift(spark, root):
+    """Table behind the lift chart."""
     return RP.report_lift(_impact(spark, root).table)
 
 
 def report_attribution(spark, root):
+    """Table behind the stacked attribution chart."""
     imp = _impact(spark, root)
     return RP.report_attribution(imp.allocation, imp.table)
 
 
 def report_fit_quality(spark, root):
+    """Table behind the fit diagnostics chart."""
     imp = _impact(spark, root)
     return RP.report_fit_quality(imp.table, imp.grades)
 
@@ -419,10 +475,12 @@ def monthly_lift_refresh(spark, root, month: dt.date | None = None, table: str |
 
 
 def deterministic_forecast(spark, root):
+    """Point forecasts and residual-based joint draws of the least-squares stand-in forecaster."""
     return FC.deterministic_forecast(_ctx(spark, root).scaled)
 
 
 def deterministic_lift(spark, root):
+    """Monthly lift of every study with the stand-in forecaster."""
     ctx = _ctx(spark, root)
     lift = FD.lift_only(ctx, FC.as_draws_hl(FC.deterministic_forecast(ctx.scaled)))
     return lift.select("study_id", "month", "n_draws", "delta_mean", "delta_lower", "delta_upper",
@@ -430,6 +488,7 @@ def deterministic_lift(spark, root):
 
 
 def deterministic_backtest(spark, root):
+    """Walk-forward backtest of every study with the stand-in forecaster."""
     ctx = _ctx(spark, root)
     bt = FD.backtest_results(ctx, FC.as_draws_hl(FC.deterministic_forecast(ctx.scaled)))
     return bt.table.select("study_id", "fold_id", "horizon_step", "grp", "actual", "pred_mean", "pred_lower",
@@ -440,6 +499,7 @@ def deterministic_backtest(spark, root):
 
 
 def dedupe_member_sales(spark, root):
+    """One current version of every delivered sales line."""
     return MB.dedupe_member_sales(read_table(spark, root, "member_sales"))
 
 
@@ -474,10 +534,12 @@ def _member_inputs(spark, root):
 
 
 def build_member_panel(spark, root):
+    """Monthly study panel of every exposed or national market from member sales."""
     return MB.build_member_panel(*_member_inputs(spark, root))
 
 
 def approx_proxy_medians(spark, root):
+    """Member panel medians by approximate percentiles, for very large member tables."""
     return MB.approx_member_panel(*_member_inputs(spark, root)).select(
         "market_id", "date", "proxy_A", "proxy_B", "control_market"
     )
@@ -518,6 +580,7 @@ def panel_lift(spark: SparkSession, panel: DataFrame, settings: S.StudySettings)
 
 
 def market_lift_from_members(spark, root):
+    """Lift of every exposed market from its member-built panel with default settings."""
     panel = build_member_panel(spark, root)
     markets = read_table(spark, root, "markets").where(F.col("kind") == "exposed").select("market_id")
     panel = panel.join(markets, "market_id", "left_semi").withColumnRenamed("market_id", "series_id")
