@@ -99,7 +99,7 @@ def ingest_panel(spark, root, out: str | None = None):
     sinks.write_table(valid, f"{out}/valid_panel")
     rejected = ctx.parsed.join(P.rejected_series(issues), "series_id", "left_semi")
     sinks.write_table(rejected, f"{out}/rejected_rows")
-    return spark.read.parquet(f"{out}/valid_panel").select(
+    return spark.read.schema(valid.schema).parquet(f"{out}/valid_panel").select(
         "series_id", "date", "proxy_A", "proxy_B", "control_market", "total_portfolio"
     )
 
@@ -468,7 +468,7 @@ def monthly_lift_refresh(spark, root, month: dt.date | None = None, table: str |
     label = month.isoformat() if month else "none"
     rows = materialize(wide.where(F.col("month") == F.lit(month)))
     sinks.replace_partition(rows, table, "month", label)
-    return spark.read.parquet(table).where(F.col("month") == F.lit(month)).select(*cols)
+    return spark.read.schema(wide.schema).parquet(table).where(F.col("month") == F.lit(month)).select(*cols)
 
 
 # ---- deterministic forecaster -------------------------------------------------------------
@@ -510,9 +510,10 @@ def ingest_member_sales(spark, root, out: str | None = None):
         MB.classify_lines(current, read_table(spark, root, "products"), read_table(spark, root, "markets"))
     )
     out = out or output_dir(spark, "member_lines")
-    sinks.write_table(MB.clean_lines(classified), f"{out}/clean_lines")
+    clean = MB.clean_lines(classified)
+    sinks.write_table(clean, f"{out}/clean_lines")
     sinks.write_table(MB.quarantined_lines(classified), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean_lines").select(*MB.LINE_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(f"{out}/clean_lines").select(*MB.LINE_COLUMNS)
 
 
 def latest_portfolio_totals(spark, root, table: str | None = None):
@@ -521,7 +522,9 @@ def latest_portfolio_totals(spark, root, table: str | None = None):
     table = table or output_dir(spark, "current_totals")
     sinks.upsert_latest(spark, MB.latest_portfolio_totals(totals), table,
                         key=["market_id", "month"], order=["revision", "reported_at"], partition_col="month")
-    return spark.read.parquet(table).select("market_id", "month", "total_hl", "revision", "reported_at")
+    from launchlift.sources.tables import PORTFOLIO_TOTALS_SCHEMA
+
+    return spark.read.schema(PORTFOLIO_TOTALS_SCHEMA).parquet(table).select(*PORTFOLIO_TOTALS_SCHEMA.names)
 
 
 def _member_inputs(spark, root):
@@ -628,25 +631,31 @@ STUDY_SUMMARY_COLUMNS = [
 ]
 
 
-def write_study_outputs(spark, ctx: StudyContext, run, out: str) -> None:
+def write_study_outputs(spark, ctx: StudyContext, run, out: str) -> dict:
     """Write everything a study run delivers under ``out``.
 
     Validated panel and issues; the backtest rows (parquet and CSV per study), horizon
     summary and gates; the impact table (parquet) and its flat CSV; and one table per
     report chart. Every folder is overwritten, so a rerun replaces its output.
     """
-    sinks.write_table(ctx.issues, f"{out}/issues")
-    sinks.write_table(ctx.valid, f"{out}/valid_panel")
+    schemas = {}
+
+    def keep(name, df):
+        schemas[name] = df.schema
+        return df
+
+    sinks.write_table(keep("issues", ctx.issues), f"{out}/issues")
+    sinks.write_table(keep("valid_panel", ctx.valid), f"{out}/valid_panel")
     bt = run.backtest()
     table = materialize(bt.table)
     horizon = materialize(bt.horizon)
-    sinks.write_table(table, f"{out}/backtest", partition_by=["study_id"])
+    sinks.write_table(keep("backtest", table), f"{out}/backtest", partition_by=["study_id"])
     sinks.write_csv(table, f"{out}/backtest_csv", partition_by=["study_id"])
     sinks.write_table(horizon, f"{out}/horizon_summary")
-    sinks.write_table(bt.gates, f"{out}/backtest_gates")
+    sinks.write_table(keep("backtest_gates", bt.gates), f"{out}/backtest_gates")
     imp = run.impact()
     impact = materialize(imp.table)
-    sinks.write_table(impact, f"{out}/impact_table", partition_by=["study_id"])
+    sinks.write_table(keep("impact_table", impact), f"{out}/impact_table", partition_by=["study_id"])
     sinks.write_csv(IM.impact_wide(impact), f"{out}/impact_csv", partition_by=["study_id"])
     reports = {
         "report_lift": RP.report_lift(impact),
@@ -659,13 +668,14 @@ def write_study_outputs(spark, ctx: StudyContext, run, out: str) -> None:
     }
     for name, df in reports.items():
         sinks.write_table(df, f"{out}/reports/{name}")
-    sinks.write_table(run.window_summary(), f"{out}/windows")
+    sinks.write_table(keep("windows", run.window_summary()), f"{out}/windows")
+    return schemas
 
 
-def study_summary(spark, ctx: StudyContext, out: str) -> DataFrame:
-    """One row per study from the written outputs of a study run."""
+def study_summary(spark, ctx: StudyContext, out: str, schemas: dict) -> DataFrame:
+    """One row per study from the written outputs of a study run (read with their schemas)."""
     def rd(name):
-        return spark.read.parquet(f"{out}/{name}")
+        return spark.read.schema(schemas[name]).parquet(f"{out}/{name}")
 
     w = rd("windows").groupBy("study_id").agg(
         F.count_if(F.col("outcome") == "fitted").alias("windows_fitted"),
@@ -698,8 +708,8 @@ def run_study(spark, root, out: str | None = None):
     out = out or output_dir(spark, "study_run")
     ctx = _ctx(spark, root)
     run = BayesianRun(ctx, store=f"{out}/fits")
-    write_study_outputs(spark, ctx, run, out)
-    return study_summary(spark, ctx, out)
+    schemas = write_study_outputs(spark, ctx, run, out)
+    return study_summary(spark, ctx, out, schemas)
 
 
 def resume_study_run(spark, root, out: str | None = None):
@@ -714,5 +724,5 @@ def resume_study_run(spark, root, out: str | None = None):
     ctx = _ctx(spark, root)
     BayesianRun(ctx, ("backtest",), store=store).output
     run = BayesianRun(ctx, ("backtest", "impact"), store=store)
-    write_study_outputs(spark, ctx, run, out)
-    return spark.read.parquet(f"{out}/impact_table").select(*IM.IMPACT_COLUMNS)
+    schemas = write_study_outputs(spark, ctx, run, out)
+    return spark.read.schema(schemas["impact_table"]).parquet(f"{out}/impact_table").select(*IM.IMPACT_COLUMNS)
