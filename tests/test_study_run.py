@@ -34,3 +34,27 @@ def test_run_study_writes_outputs_and_summary(spark, small, scratch):
     csv_studies = {d for d in os.listdir(os.path.join(out, "backtest_csv")) if d.startswith("study_id=")}
     bt_studies = {f"study_id={r['study_id']}" for r in summary if r["backtest_rows"] > 0}
     assert csv_studies == bt_studies
+
+
+def test_study_run_without_fittable_windows(spark, scratch):
+    """A made-up panel whose only series has a NULL measure: nothing to fit, outputs still written."""
+    import datetime as dt
+
+    from launchlift.plans.bayes import BayesianRun
+    from launchlift.plans.context import StudyContext
+
+    rows = [
+        (7, "s", dt.date(2019 + m // 12, m % 12 + 1, 1).isoformat(), 10.0 + m, 5.0 + m % 3, None if m == 5 else 20.0 + m, 40.0)
+        for m in range(60)
+    ]
+    panel = spark.createDataFrame(
+        rows, "series_id long, series_label string, date string, proxy_A double, proxy_B double, "
+        "control_market double, total_portfolio double",
+    )
+    ctx = StudyContext(panel, None)
+    ctx.studies = jobs.default_studies(spark, panel.select("series_id").distinct())
+    out = os.path.join(scratch, "empty")
+    run = BayesianRun(ctx, store=os.path.join(out, "fits"))
+    schemas = jobs.write_study_outputs(spark, ctx, run, out)
+    summary = jobs.study_summary(spark, ctx, out, schemas).collect()
+    assert [(r["study_id"], r["panel_ok"], r["windows_fitted"], r["impact_months"]) for r in summary] == [(7, False, 0, 0)]
