@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+import atexit
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "launchlift.output.dir"
+PACKAGE = os.path.dirname(os.path.abspath(__file__))
+
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once per application.
+
+    Functions that run inside tasks are imported there by name, so the workers need the
+    package even where it is installed on the submitting machine alone.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped_to:
+        return
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="launchlift-"))
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    parent, name = os.path.split(PACKAGE)
+    sc.addPyFile(shutil.make_archive(os.path.join(folder, name), "zip", root_dir=parent, base_dir=name))
+    _shipped_to.add(sc.applicationId)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
