@@ -36,7 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
-    return packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -9,11 +9,12 @@ epoch the best solution of an island joins the next island's population.
 
 from __future__ import annotations
 
-import os
+import base64
 import random
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,9 @@ from launchlift.llm.corpus import map_texts
 from launchlift.session import materialize
 
 SHARD_ROWS = 8192
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+#: How a byte-level BPE splits text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOSE_SPACE = re.compile(r" (?!\S)")
 WORD_SPACE = re.compile(r" (?=\S)")
 
@@ -44,17 +47,21 @@ PLACED_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PIEC
 class WordEncoder:
     """Token ids of texts as little-endian bytes, looked up by word.
 
-    No token of a byte-level BPE spans a space that a visible character follows, so a text's ids
-    are those of its parts between such spaces. Parts are encoded by the library once and kept.
+    ``path`` has the ranks of a byte-level BPE, a line per token. No token spans a space that a
+    visible character follows, so a text's ids are those of its parts between such spaces. Each
+    different part is encoded once and kept. Names of special tokens in a text are ordinary text.
     """
 
     kept: dict[str, WordEncoder] = {}
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.library = Tokenizer.from_file(path)
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.library = Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.spaced = np.zeros(max(ranks.values()) + 1, bool)
+        self.spaced[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         self.words: dict[str, bytes] = {}
 
     @classmethod
@@ -64,17 +71,27 @@ class WordEncoder:
             cls.kept[path] = cls(path)
         return cls.kept[path]
 
-    def encode_all(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch(parts, add_special_tokens=False)]
+    def learn(self, words: list[str]) -> None:
+        """Encode words in one go: without spaces inside, each begins at a token that begins with a space."""
+        ids = self.library.encode_to_numpy(" " + " ".join(words), disallowed_special=())
+        starts = np.flatnonzero(self.spaced[ids]) * 4
+        raw = ids.astype("<u4").tobytes()
+        self.words.update(zip(words, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)])), strict=True))
 
-    def encode(self, text: str) -> bytes:
-        head, *words = WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+    def encode_part(self, part: str) -> bytes:
+        return self.library.encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes()
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        split = [WORD_SPACE.split(t) if LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        new = list(set(words) - self.words.keys())
-        if new:
-            self.words.update(zip(new, self.encode_all([" " + w for w in new]), strict=True))
-        return self.encode_all([head])[0] + b"".join(map(self.words.__getitem__, words))
+        new = {word for _, *words in split for word in words}.difference(self.words)
+        if plain := [word for word in new if word and " " not in word]:
+            self.learn(plain)
+        for word in new.difference(plain):
+            self.words[word] = self.encode_part(" " + word)
+        for head, *words in split:
+            yield self.encode_part(head) + b"".join(map(self.words.__getitem__, words))
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -83,8 +100,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataF
 
     def compute(ids, texts):
         encoder, made = WordEncoder.of(tokenizer), defaultdict(list)
-        for doc_id, text in zip(ids, texts, strict=True):
-            tokens = encoder.encode(text) + end
+        for doc_id, tokens in zip(ids, encoder.encode_all(texts), strict=True):
+            tokens += end
             total = len(tokens) // 4
             cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
             for k, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
@@ -207,7 +224,7 @@ def pack(
 ) -> DataFrame:
     """Place every document in a sequence of at most ``capacity`` tokens; one row per piece.
 
-    ``tokenizer`` is the path of a tokenizer file that all machines have. A document's tokens end
+    ``tokenizer`` is the path of a file of token ranks that all machines have. A document's tokens end
     with ``end_id``; only those of more than ``capacity`` tokens are cut. Columns: ``doc_id, piece,
     start`` (the document's tokens before the piece), ``length, ids_crc32, sequence_id, offset``.
     Null and empty texts are a piece of one token. Repeated rows are packed each. An empty table

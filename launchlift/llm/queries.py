@@ -44,7 +44,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
-    return packing.pack(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
