@@ -18,7 +18,11 @@ from pyspark.sql import types as T
 from launchlift.llm.corpus import map_texts
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+#: Size of the hash table of mergeable pairs, and the multiplier that spreads them.
+SLOT_SHIFT = 44
+SLOTS = 1 << (64 - SLOT_SHIFT)
+MIX = 0x9E3779B97F4A7C15
 SPACED_WORD = re.compile(" +[^ ]*")
 
 ENCODED_SCHEMA = T.StructType(
@@ -62,8 +66,13 @@ class PieceCoder:
                 left, right = self.symbol(name[:cut]), self.symbol(name[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = (rank, i)
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.ranks, self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64).reshape(-1, 2).T
+        self.pairs = np.full(SLOTS, -1, np.int64)
+        self.ranks, self.merged = np.full(SLOTS, self.size), np.zeros(SLOTS, np.int64)
+        for pair, (rank, i) in pairs.items():
+            at = pair * MIX % 2**64 >> SLOT_SHIFT
+            while self.pairs[at] >= 0:
+                at = (at + 1) % SLOTS
+            self.pairs[at], self.ranks[at], self.merged[at] = pair, rank, i
         characters = sorted((ord(name), i) for name, i in self.known.items() if len(name) == 1)
         self.codes, self.code_ids = np.array(characters, np.int64).reshape(-1, 2).T
         self.words: dict[str, tuple[str, bytes]] = {}
@@ -78,6 +87,16 @@ class PieceCoder:
     def symbol(self, string: str) -> int | None:
         return self.known.get(string, self.size + ord(string) if len(string) == 1 else None)
 
+    def slots(self, pair: np.ndarray) -> np.ndarray:
+        """Where each pair is in the hash table, or a free slot if it's no piece."""
+        at = (pair.view(np.uint64) * np.uint64(MIX) >> np.uint64(SLOT_SHIFT)).view(np.int64)
+        other = np.flatnonzero((self.pairs[at] != pair) & (self.pairs[at] >= 0))
+        while len(other):
+            at[other] = (at[other] + 1) % SLOTS
+            there = self.pairs[at[other]]
+            other = other[(there != pair[other]) & (there >= 0)]
+        return at
+
     def merge_rounds(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Final symbols of all words, and the number of each symbol's word, in order."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
@@ -86,10 +105,8 @@ class PieceCoder:
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         done = []
         while len(symbols):
-            pair = np.append(symbols[:-1] << 32 | symbols[1:], -1)
-            at = np.searchsorted(self.pairs, pair).clip(max=len(self.pairs) - 1)
-            fits = (self.pairs[at] == pair) & (word == np.append(word[1:], -1))
-            rank = np.where(fits, self.ranks[at], self.size)
+            at = self.slots(np.append(symbols[:-1] << 32 | symbols[1:], 0))
+            rank = np.where(word == np.append(word[1:], -1), self.ranks[at], self.size)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(word)))
             over = best == self.size
