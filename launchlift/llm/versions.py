@@ -102,7 +102,8 @@ def difference(pairs: DataFrame, keys: list[str]) -> DataFrame:
         result = peeled.groupBy(*keys).agg(
             F.flatten(F.collect_list("peeled.taken")).alias("taken"), F.max(F.size("peeled.cells")).alias("cells_left")
         )
-        state = materialize(stuck.join(result, keys, "left"))
+        again = [F.when(F.col("cells_left") > 0, F.col(side)).alias(side) for side in ("left", "right")]
+        state = materialize(stuck.join(result, keys, "left").select(*keys, "taken", "cells_left", *again))
         left, right = F.filter("taken", lambda t: t["sign"] == 1), F.filter("taken", lambda t: t["sign"] == -1)
         done = state.where("coalesce(cells_left, 0) = 0").select(*keys, *sides(left["digest"], right["digest"]))
         solved = done if solved is None else solved.unionByName(done)
