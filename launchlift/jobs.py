@@ -19,6 +19,7 @@ from launchlift.operators import forecast as FC
 from launchlift.operators import impact as IM
 from launchlift.operators import lift as LF
 from launchlift.operators import members as MB
+from launchlift.operators import mixing as MX
 from launchlift.operators import panel as P
 from launchlift.operators import reports as RP
 from launchlift.operators import sampler_runs as SR
@@ -209,9 +210,7 @@ def denormalize_fitted(spark, root):
     return _sampler(spark, root).fitted_hl
 
 
-def run_status(spark, root):
-    """Outcome of every window: status before the fit, or fitted, failed, not run."""
-    sr = _sampler(spark, root)
+def _outcomes(sr: FD.SamplerRuns) -> DataFrame:
     f = sr.ctx.facts.select(*W.WINDOW_KEY, "status")
     j = f.join(sr.runs, W.WINDOW_KEY, "left")
     outcome = (
@@ -226,6 +225,22 @@ def run_status(spark, root):
     )
 
 
+def run_status(spark, root):
+    """Outcome of every window: status before the fit, or fitted, failed, not run."""
+    return _outcomes(_sampler(spark, root))
+
+
+def window_diagnostics(spark, root):
+    """Effective sample size and split R-hat of the lift draws of every usable impact window."""
+    ctx = _ctx(spark, root)
+    sr = FD.SamplerRuns(ctx, read_table(spark, root, "sampler_chains"))
+    usable = sr.runs.where("run_usable").join(ctx.ok_windows("impact"), W.WINDOW_KEY, "left_semi")
+    draws = sr.draws_hl.join(usable, W.WINDOW_KEY, "left_semi")
+    return MX.window_diagnostics(
+        LF.lift_draws(LF.counterfactual_total(draws), LF.portfolio_actuals(ctx.windows, ctx.valid))
+    )
+
+
 def predictive_summary(spark, root):
     """Mean and equal-tailed interval of every unscaled draw set."""
     sr = _sampler(spark, root)
@@ -260,14 +275,22 @@ def out_of_sample_r2(spark, root):
     return BT.out_of_sample_r2(scored, sr.ctx.windows)
 
 
-def score_backtest_draws(spark, root):
-    """Scored backtest rows of every study from the delivered draws."""
-    return _sampler(spark, root).backtest().table
+def score_backtest_draws(spark, root, out: str | None = None):
+    """Scored backtest rows of every study from the delivered draws.
+
+    Also writes them as CSV per study, and the outcome of every fold, skipped and failed ones included.
+    """
+    sr = _sampler(spark, root)
+    table = materialize(sr.backtest().table)
+    out = out or output_dir(spark, "score_backtest_draws")
+    sinks.write_csv(table, f"{out}/backtest_csv", partition_by=["study_id"])
+    sinks.write_table(_outcomes(sr).where(F.col("phase") == "backtest"), f"{out}/run_status")
+    return table
 
 
 def backtest_table(spark, root):
     """Backtest rows with fold metadata, scores and both fold R2 values."""
-    return score_backtest_draws(spark, root)
+    return _sampler(spark, root).backtest().table
 
 
 def horizon_summary(spark, root):
@@ -292,7 +315,7 @@ def backtest_gates(spark, root):
 
 def report_backtest_fit(spark, root):
     """Table behind the backtest fit chart."""
-    return RP.report_backtest_fit(score_backtest_draws(spark, root))
+    return RP.report_backtest_fit(backtest_table(spark, root))
 
 
 def report_mape(spark, root):
@@ -308,12 +331,12 @@ def report_coverage(spark, root):
 
 def report_fold_r2(spark, root):
     """Table behind the R2-over-folds chart."""
-    return RP.report_fold_r2(score_backtest_draws(spark, root))
+    return RP.report_fold_r2(backtest_table(spark, root))
 
 
 def export_backtest_csv(spark, root, out: str | None = None):
     """Backtest rows written as CSV, one folder per study, and read back."""
-    table = score_backtest_draws(spark, root)
+    table = backtest_table(spark, root)
     out = out or output_dir(spark, "backtest_csv")
     sinks.write_csv(table, out, partition_by=["study_id"])
     back = sinks.read_csv(spark, out, table.schema)
@@ -412,12 +435,19 @@ def impact_wide(spark, root):
 
 
 def lift_from_draws(spark, root, out: str | None = None):
-    """Monthly lift rows from delivered draws; writes the impact table and flat CSV."""
-    table = materialize(_impact(spark, root).table)
+    """Monthly lift rows from delivered draws.
+
+    Writes the impact table, its flat CSV, and ``set_aside``: studies without any month of lift.
+    """
+    sr = _sampler(spark, root)
+    table = materialize(sr.impact().table)
     wide = IM.impact_wide(table)
     out = out or output_dir(spark, "lift_from_draws")
     sinks.write_table(table, f"{out}/impact_table", partition_by=["study_id"])
     sinks.write_csv(wide, f"{out}/impact_csv", partition_by=["study_id"])
+    sinks.write_table(
+        sr.ctx.studies.select("study_id", "series_id").join(table, "study_id", "left_anti"), f"{out}/set_aside"
+    )
     return wide
 
 
@@ -449,26 +479,40 @@ def report_fit_quality(spark, root):
     return RP.report_fit_quality(imp.table, imp.grades)
 
 
+def _impact_of_month(spark, root, month: dt.date) -> FD.ImpactResults:
+    """Impact of one analysis month alone: only its windows are built and only its draws are read."""
+    this = F.lit(month)
+    studies = read_table(spark, root, "studies").where(
+        this.between(F.col("first_analysis_month"), F.col("latest_analysis_month"))
+    )
+    studies = studies.withColumn("first_analysis_month", this).withColumn("latest_analysis_month", this)
+    ctx = StudyContext(read_table(spark, root, "monthly_panel"), studies)
+    of_month = (F.col("phase") == "impact") & (F.col("window_end") == F.add_months(this, -1))
+    draws, fitted = (read_table(spark, root, t).where(of_month) for t in ("sampler_draws", "sampler_fitted"))
+    return FD.SamplerRuns(ctx, draws, fitted).impact()
+
+
 def monthly_lift_refresh(spark, root, month: dt.date | None = None, table: str | None = None):
     """Recompute one analysis month of every study and replace it in the impact table.
 
     The impact table is partitioned by month; the refresh replaces exactly month M's
-    partition, so a rerun or a rerun after a stop leaves the same table. Without an
+    partition, so a rerun or a rerun after a stop leaves the same table. A table that isn't
+    there yet, or whose first write was stopped, is written with all months. Without an
     explicit month, M is the latest analysis month with delivered impact draws.
     """
     cols = ["study_id", "month", "delta_mean", "delta_lower", "delta_upper", "prob_positive",
             "vcf_mean", "actual_mean", "coherence_err", "all_r2_ok"]
-    wide = _impact(spark, root).wide.select(*cols)
     if month is None:
         draws = read_table(spark, root, "sampler_draws").where(F.col("phase") == "impact")
         month = draws.agg(F.max("forecast_month")).first()[0]
     table = table or output_dir(spark, "impact_by_month")
-    if not sinks.table_exists(spark, table):
-        sinks.write_table(wide, table, partition_by=["month"])
-    label = month.isoformat() if month else "none"
-    rows = materialize(wide.where(F.col("month") == F.lit(month)))
-    sinks.replace_partition(rows, table, "month", label)
-    return spark.read.schema(wide.schema).parquet(table).where(F.col("month") == F.lit(month)).select(*cols)
+    if month is None or not sinks.is_finished(spark, table):
+        rows = _impact(spark, root).wide.select(*cols)
+        sinks.write_table(rows, table, partition_by=["month"])
+    else:
+        rows = _impact_of_month(spark, root, month).wide.select(*cols)
+        sinks.replace_partition(rows, table, "month", month.isoformat())
+    return spark.read.schema(rows.schema).parquet(table).where(F.col("month") == F.lit(month)).select(*cols)
 
 
 # ---- deterministic forecaster -------------------------------------------------------------
@@ -571,13 +615,13 @@ def default_studies(spark: SparkSession, series: DataFrame, settings: S.StudySet
     )
 
 
-def panel_lift(spark: SparkSession, panel: DataFrame, settings: S.StudySettings) -> DataFrame:
+def panel_lift(spark: SparkSession, panel: DataFrame, settings: S.StudySettings, validate: bool = True) -> DataFrame:
     """Deterministic monthly lift of every series of a panel under one set of settings.
 
-    ``panel`` has ``series_id, date`` and the four measures; it is validated first and
-    series that fail are left out.
+    ``panel`` has ``series_id, date`` and the four measures. Unless ``validate`` is off,
+    series that fail the panel checks are left out.
     """
-    ctx = StudyContext(panel, None)
+    ctx = StudyContext(panel, None, None if validate else materialize(P.with_row_index(panel)))
     ctx.studies = default_studies(spark, ctx.valid.select("series_id").distinct(), settings)
     return FD.lift_only(ctx, FC.as_draws_hl(FC.deterministic_forecast(ctx.scaled)))
 
@@ -699,6 +743,14 @@ def study_summary(spark, ctx: StudyContext, out: str, schemas: dict) -> DataFram
     )
 
 
+def study_outcomes(spark, root):
+    """One row per study of a whole run: its panel, windows, months of lift and failed backtest checks."""
+    counts = ["windows_fitted", "windows_failed", "windows_skipped", "impact_months", "gates_failed"]
+    names = {"impact_months": "months_of_lift"}
+    run = run_study(spark, root)
+    return run.select("study_id", "panel_ok", *[F.col(c).cast("int").alias(names.get(c, c)) for c in counts])
+
+
 def run_study(spark, root, out: str | None = None):
     """Whole study run for every study: validate, backtest, lift, attribution, exports, reports.
 

@@ -34,16 +34,19 @@ def counterfactual_total(draws_hl: DataFrame) -> DataFrame:
     ).withColumn("vcf_mean", array_mean(F.col("vcf")))
 
 
+def lift_draws(cf: DataFrame, actuals: DataFrame) -> DataFrame:
+    """``cf`` with ``actual`` and ``lift``, the actual minus the counterfactual of each draw, order kept."""
+    j = cf.join(actuals.select("study_id", "month", "actual"), ["study_id", "month"])
+    return j.withColumn("lift", F.transform("vcf", lambda v: F.col("actual") - v))
+
+
 def lift_summary(cf: DataFrame, actuals: DataFrame, studies: DataFrame) -> DataFrame:
     """Lift per draw is the actual minus the counterfactual; mean, interval and P(lift > 0).
 
     The interval is equal-tailed at the study's ``ci_level``.
     """
-    j = cf.join(actuals.select("study_id", "month", "actual"), ["study_id", "month"]).join(
-        studies.select("study_id", "ci_level"), "study_id"
-    )
-    lift = F.transform("vcf", lambda v: F.col("actual") - v)
-    j = j.withColumn("lift", F.array_sort(lift))
+    j = lift_draws(cf, actuals).join(studies.select("study_id", "ci_level"), "study_id")
+    j = j.withColumn("lift", F.array_sort("lift"))
     lo = (1 - F.col("ci_level")) / 2
     hi = (1 + F.col("ci_level")) / 2
     return j.select(

@@ -217,8 +217,13 @@ def prepare_panel(parsed: DataFrame, issues: DataFrame | None = None) -> DataFra
     if issues is None:
         issues = panel_issues(parsed)
     kept = distinct_rows(parsed).join(rejected_series(issues), "series_id", "left_anti")
+    return with_row_index(kept)
+
+
+def with_row_index(rows: DataFrame) -> DataFrame:
+    """Rows of clean series with their months numbered from 0."""
     w = Window.partitionBy("series_id").orderBy("date")
-    return kept.select(
+    return rows.select(
         "series_id",
         "date",
         (F.row_number().over(w) - 1).cast("int").alias("row_index"),

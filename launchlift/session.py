@@ -46,11 +46,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_launchlift_checkpoints"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not on_shared_storage(sc.master, warehouse):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {warehouse} is local")
+        conf = warehouse.rstrip("/") + "/_launchlift_checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
 
+def on_shared_storage(master: str, folder: str) -> bool:
+    """Whether all executors can reach ``folder``: a local file path will do on one machine only."""
+    return master.startswith("local") or not folder.startswith(("file:", "/"))
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """Folder for the tables a job writes.
 

@@ -43,6 +43,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the whole table has succeeded; a stopped one leaves a folder without the mark."""
+    return table_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def upsert_latest(
     spark: SparkSession,
     new_rows: DataFrame,

@@ -127,6 +127,7 @@ SCHEMAS = {
     "markets": MARKETS_SCHEMA,
     "studies": STUDIES_SCHEMA,
     "sampler_draws": SAMPLER_DRAWS_SCHEMA,
+    "sampler_chains": SAMPLER_DRAWS_SCHEMA,
     "sampler_fitted": SAMPLER_FITTED_SCHEMA,
 }
 

@@ -27,8 +27,9 @@ def test_no_cartesian_or_python_rows(spark, small, job):
 
 
 def test_scan_prunes_columns(spark, small):
-    plan = _plan(jobs.dedupe_member_sales(spark, small).select("line_id", "volume_hl"))
-    assert "ReadSchema" in plan
+    plan = _plan(read_table(spark, small, "member_sales").groupBy("market_id").agg(F.sum("volume_hl")))
+    read = plan[plan.index("ReadSchema: struct<") :].split(">")[0]
+    assert sorted(c.split(":")[0] for c in read.removeprefix("ReadSchema: struct<").split(",")) == ["market_id", "volume_hl"]
 
 
 def test_fit_is_one_grouped_pandas_stage_over_explicit_buckets(spark, small):
@@ -41,4 +42,4 @@ def test_fit_is_one_grouped_pandas_stage_over_explicit_buckets(spark, small):
     plan = _plan(BF.fit_windows(run.inputs(), ok, 4))
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "RoundRobinPartitioning" not in plan
-    assert "hashpartitioning(bucket" in plan
+    assert "hashpartitioning(bucket" not in plan

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from launchlift import jobs
 from launchlift.operators import members as MB
 from launchlift.sources import sinks
 from launchlift.streaming.incremental import read_current_totals, upsert_partitions
@@ -69,3 +71,18 @@ def test_replace_partition_is_idempotent(spark, scratch):
     for _ in range(2):
         sinks.replace_partition(df.where("k = 1"), path, "month", "2024-01-01")
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 1.0, dt.date(2024, 1, 1))]
+
+
+def test_refresh_after_a_stopped_first_write(spark, large, scratch):
+    """A folder without the mark of a finished write counts as no table; a later refresh changes one month only."""
+    path = f"{scratch}/impact"
+    month = dt.date(2024, 6, 1)
+    jobs.monthly_lift_refresh(spark, large, month, path)
+    whole = sorted(map(repr, spark.read.parquet(path).select("study_id", "month").collect()))
+    stopped = f"{scratch}/stopped"
+    spark.read.parquet(path).where(F.col("month") == month).drop("month").write.parquet(f"{stopped}/month={month}")
+    for _ in range(2):
+        got = jobs.monthly_lift_refresh(spark, large, month, stopped)
+        assert sorted(map(repr, spark.read.parquet(stopped).select("study_id", "month").collect())) == whole
+    want = spark.read.parquet(path).where(F.col("month") == month).select("study_id", F.round("delta_mean", 6))
+    assert sorted(got.select("study_id", F.round("delta_mean", 6)).collect()) == sorted(want.collect()) != []
