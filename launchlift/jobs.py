@@ -26,16 +26,17 @@ from launchlift.operators import sampler_runs as SR
 from launchlift.operators import scaling as SC
 from launchlift.operators import studies as ST
 from launchlift.operators import windows as W
+from launchlift.plans import forecasters as FM
 from launchlift.plans import from_draws as FD
 from launchlift.plans.bayes import BayesianRun
 from launchlift.plans.context import StudyContext
 from launchlift.session import materialize, output_dir
 from launchlift.sources import sinks
-from launchlift.sources.tables import read_table
+from launchlift.sources.tables import read_panel_csv, read_table
 
 
-def _ctx(spark: SparkSession, root: str) -> StudyContext:
-    return StudyContext(read_table(spark, root, "monthly_panel"), read_table(spark, root, "studies"))
+def _ctx(spark: SparkSession, root: str, phases=("backtest", "impact")) -> StudyContext:
+    return StudyContext(read_table(spark, root, "monthly_panel"), read_table(spark, root, "studies"), phases=phases)
 
 
 def _sampler(spark: SparkSession, root: str) -> FD.SamplerRuns:
@@ -92,9 +93,24 @@ def ingest_panel(spark, root, out: str | None = None):
     A missing required column fails before anything is written. Output folders are
     overwritten, so a rerun replaces rather than appends.
     """
-    ctx = _ctx(spark, root)
-    out = out or output_dir(spark, "ingest_panel")
+    return _ingest(spark, read_table(spark, root, "monthly_panel"), out or output_dir(spark, "ingest_panel"))
+
+
+def panel_from_csv(spark, path: str, out: str | None = None, strict: bool = False):
+    """Load a panel from the CSV files under ``path``, validate it and write it with its issues.
+
+    With ``strict``, a rejected series stops the job before anything is written.
+    """
+    return _ingest(spark, read_panel_csv(spark, path), out or output_dir(spark, "panel_from_csv"), strict)
+
+
+def _ingest(spark, panel: DataFrame, out: str, strict: bool = False) -> DataFrame:
+    ctx = StudyContext(panel, None)
     issues = materialize(ctx.issues)
+    if strict:
+        rejected = P.rejected_series(issues).orderBy("series_id").limit(20).collect()
+        if rejected:
+            raise ValueError(f"rejected series (the first 20): {[r['series_id'] for r in rejected]}")
     valid = P.prepare_panel(ctx.parsed, issues)
     sinks.write_table(issues, f"{out}/issues")
     sinks.write_table(valid, f"{out}/valid_panel")
@@ -525,20 +541,39 @@ def deterministic_forecast(spark, root):
 
 def deterministic_lift(spark, root):
     """Monthly lift of every study with the stand-in forecaster."""
-    ctx = _ctx(spark, root)
-    lift = FD.lift_only(ctx, FC.as_draws_hl(FC.deterministic_forecast(ctx.scaled)))
+    ctx = _ctx(spark, root, ("impact",))
+    lift = FD.lift_only(ctx, FM.deterministic(ctx))
     return lift.select("study_id", "month", "n_draws", "delta_mean", "delta_lower", "delta_upper",
                        "prob_positive", "vcf_mean", "actual_mean")
 
 
 def deterministic_backtest(spark, root):
     """Walk-forward backtest of every study with the stand-in forecaster."""
-    ctx = _ctx(spark, root)
-    bt = FD.backtest_results(ctx, FC.as_draws_hl(FC.deterministic_forecast(ctx.scaled)))
+    ctx = _ctx(spark, root, ("backtest",))
+    bt = FD.backtest_results(ctx, FM.deterministic(ctx))
     return bt.table.select("study_id", "fold_id", "horizon_step", "grp", "actual", "pred_mean", "pred_lower",
                            "pred_upper", "mae", "mape", "rmse", "coverage", "r2_A", "r2_B")
 
 
+def placebo_lift(spark, root, model: FM.Forecaster = FM.deterministic):
+    """Lift of the months before launch, where the true lift is zero, beside the lift after it."""
+    ctx = _ctx(spark, root, ("impact",))
+    before = StudyContext(None, ST.placebo_studies(ctx.studies, ctx.valid), ctx.valid, ("impact",))
+    return LF.placebo_summary(FD.lift_only(before, model(before)), FD.lift_only(ctx, model(ctx)))
+
+
+def compare_forecasters(ctx: StudyContext, models: dict[str, FM.Forecaster]) -> DataFrame:
+    """Backtest every model on every study of ``ctx`` and name the most accurate."""
+    tables = {name: FD.backtest_results(ctx, model(ctx)).table for name, model in models.items()}
+    return BT.most_accurate(ctx.ok_windows("backtest"), tables)
+
+
+def choose_forecaster(spark, root, own: dict[str, FM.Forecaster] | None = None):
+    """The most accurate model of every study, out of the built-in ones and the caller's ``own``."""
+    built_in = {"bayesian": FM.bayesian, "deterministic": FM.deterministic}
+    return compare_forecasters(_ctx(spark, root, ("backtest",)), built_in | (own or {"naive": FM.seasonal_naive}))
+
+
 # ---- member sales --------------------------------------------------------------------------
 
 
@@ -571,18 +606,17 @@ def latest_portfolio_totals(spark, root, table: str | None = None):
     return spark.read.schema(PORTFOLIO_TOTALS_SCHEMA).parquet(table).select(*PORTFOLIO_TOTALS_SCHEMA.names)
 
 
-def _member_inputs(spark, root):
-    return (
-        MB.dedupe_member_sales(read_table(spark, root, "member_sales")),
-        read_table(spark, root, "products"),
-        read_table(spark, root, "markets"),
-        read_table(spark, root, "portfolio_totals"),
-    )
+def _member_inputs(spark, root, before: dt.datetime | None = None):
+    sales, totals = read_table(spark, root, "member_sales"), read_table(spark, root, "portfolio_totals")
+    if before:
+        then = F.lit(str(before)).cast("timestamp")
+        sales, totals = sales.where(F.col("loaded_at") < then), totals.where(F.col("reported_at") < then)
+    return MB.dedupe_member_sales(sales), read_table(spark, root, "products"), read_table(spark, root, "markets"), totals
 
 
-def build_member_panel(spark, root):
-    """Monthly study panel of every exposed or national market from member sales."""
-    return MB.build_member_panel(*_member_inputs(spark, root))
+def build_member_panel(spark, root, before: dt.datetime | None = None):
+    """Monthly study panel of every exposed or national market, if asked from what was known ``before``."""
+    return MB.build_member_panel(*_member_inputs(spark, root, before))
 
 
 def approx_proxy_medians(spark, root):
@@ -626,9 +660,9 @@ def panel_lift(spark: SparkSession, panel: DataFrame, settings: S.StudySettings,
     return FD.lift_only(ctx, FC.as_draws_hl(FC.deterministic_forecast(ctx.scaled)))
 
 
-def market_lift_from_members(spark, root):
+def market_lift_from_members(spark, root, before: dt.datetime | None = None):
     """Lift of every exposed market from its member-built panel with default settings."""
-    panel = build_member_panel(spark, root)
+    panel = build_member_panel(spark, root, before)
     markets = read_table(spark, root, "markets").where(F.col("kind") == "exposed").select("market_id")
     panel = panel.join(markets, "market_id", "left_semi").withColumnRenamed("market_id", "series_id")
     lift = panel_lift(spark, panel, S.StudySettings())
@@ -636,11 +670,20 @@ def market_lift_from_members(spark, root):
                        "delta_upper", "prob_positive")
 
 
+def restated_lift(spark, root, before: dt.datetime = dt.datetime(2025, 7, 1)):
+    """Every market's monthly lift as known ``before`` a report and as known now, and the change."""
+    def lift(name, until=None):
+        return market_lift_from_members(spark, root, until).select("market_id", "month", F.col("delta_mean").alias(name))
+
+    both = lift("delta_then", before).join(lift("delta_now"), ["market_id", "month"], "full")
+    return both.withColumn("change_hl", F.round(F.col("delta_now") - F.col("delta_then"), 3))
+
+
 # ---- Bayesian structural time-series fit ---------------------------------------------------
 
 
 def _bayes(spark, root, phases=("backtest", "impact"), store: str | None = None) -> BayesianRun:
-    return BayesianRun(_ctx(spark, root), phases, store=store)
+    return BayesianRun(_ctx(spark, root, phases), phases, store=store)
 
 
 def fit_windows(spark, root):
@@ -664,6 +707,23 @@ def backtest_study(spark, root):
     return _bayes(spark, root, ("backtest",)).backtest().horizon
 
 
+def bayesian_backtest_rows(spark, root, out: str | None = None):
+    """Scored forecasts of every fold, from the Bayesian fit.
+
+    Writes them as CSV per study, with the summary per horizon step, the checks on it, and the
+    folds that were skipped or failed.
+    """
+    run = _bayes(spark, root, ("backtest",))
+    table = materialize(run.backtest().table)
+    horizon = BT.horizon_summary(table)
+    out = out or output_dir(spark, "bayesian_backtest")
+    sinks.write_csv(table, f"{out}/backtest_csv", partition_by=["study_id"])
+    sinks.write_table(horizon, f"{out}/horizon_summary")
+    sinks.write_table(BT.backtest_gates(horizon, BT.fold_r2_summary(table)), f"{out}/backtest_gates")
+    sinks.write_table(run.window_summary().where("outcome != 'fitted'"), f"{out}/not_fitted")
+    return table
+
+
 def measure_lift(spark, root):
     """Monthly lift and product attribution of every study from rolling-window refits."""
     return _bayes(spark, root, ("impact",)).impact().table.select(*IM.IMPACT_COLUMNS)

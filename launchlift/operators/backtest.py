@@ -112,6 +112,25 @@ def backtest_table(scored: DataFrame, r2: DataFrame, windows: DataFrame) -> Data
     return scored.join(meta, ["study_id", "fold_id"]).join(r, ["study_id", "fold_id"], "left").select(*BACKTEST_COLUMNS)
 
 
+def most_accurate(folds: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Mean error and coverage of every model per study, and the model with the least error.
+
+    ``folds`` has a row per fold, ``tables`` the backtest rows of each model by name. Ties go
+    to the model named first; a model without rows has NULLs and can't be the best.
+    """
+    scores = folds.groupBy("study_id").agg(F.count(F.lit(1)).cast("int").alias("n_folds"))
+    ranked = []
+    for place, (name, table) in enumerate(tables.items()):
+        mape = F.col(f"mape_{name}")
+        means = table.groupBy("study_id").agg(
+            F.avg("mape").alias(f"mape_{name}"), F.avg("coverage").alias(f"coverage_{name}")
+        )
+        scores = scores.join(means, "study_id", "left")
+        rank = F.struct(mape.alias("mape"), F.lit(place).alias("place"), F.lit(name).alias("name"))
+        ranked.append(F.when(mape.isNotNull(), rank))
+    return scores.withColumn("best", F.array_min(F.array(*ranked))["name"])
+
+
 def horizon_summary(table: DataFrame) -> DataFrame:
     return table.groupBy("study_id", "horizon_step", "grp").agg(
         F.count(F.lit(1)).alias("n_folds"),

@@ -63,6 +63,23 @@ def lift_summary(cf: DataFrame, actuals: DataFrame, studies: DataFrame) -> DataF
     )
 
 
+def placebo_summary(placebo: DataFrame, lift: DataFrame) -> DataFrame:
+    """Lift of months before launch, where the true one is zero, beside the mean lift after it.
+
+    ``false_alarm_rate`` is the share of placebo months whose interval excludes zero, and
+    ``share_at_least_lift`` that of those with at least the mean lift measured after launch.
+    """
+    measured = lift.groupBy("study_id").agg(F.avg("delta_mean").alias("measured"))
+    alarm = (F.col("delta_lower") > 0) | (F.col("delta_upper") < 0)
+    return placebo.join(measured, "study_id", "left").groupBy("study_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_placebo"),
+        F.avg("delta_mean").alias("placebo_mean"),
+        F.avg(alarm.cast("double")).alias("false_alarm_rate"),
+        F.max("measured").alias("lift_mean"),
+        F.avg((F.col("delta_mean") >= F.col("measured")).cast("double")).alias("share_at_least_lift"),
+    )
+
+
 def _portfolio_actuals_sql() -> str:
     from launchlift.operators.windows import ROLLING_ROWS_SQL, with_valid_panel
 

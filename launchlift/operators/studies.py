@@ -65,6 +65,14 @@ def pre_launch(studies: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def placebo_studies(studies: DataFrame, valid: DataFrame) -> DataFrame:
+    """``studies`` with the months of their valid panel before launch as analysis months."""
+    last = F.least(F.trunc(F.date_sub("launch_date", 1), "month"), F.col("series_last"))
+    own = studies.join(series_spans(valid), "series_id").where(last >= F.col("series_first"))
+    months = {"first_analysis_month": F.col("series_first"), "latest_analysis_month": last}
+    return own.select(*[months.get(c, F.col(c)).alias(c) for c in studies.columns])
+
+
 def validate_studies(studies: DataFrame, valid: DataFrame) -> DataFrame:
     """First failing configuration check of each study, NULL when it is usable."""
     counts = pre_launch_counts(studies, valid).select("study_id", "n_pre_launch", F.lit(True).alias("has_series"))

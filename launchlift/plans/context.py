@@ -23,12 +23,19 @@ class StudyContext:
 
     ``panel`` is a delivered panel (text or date ``date`` column); ``studies`` has the
     study settings. ``valid`` may be given directly when the panel was already
-    validated elsewhere.
+    validated elsewhere. Only windows of ``phases`` are built.
     """
 
-    def __init__(self, panel: DataFrame | None, studies: DataFrame, valid: DataFrame | None = None):
+    def __init__(
+        self,
+        panel: DataFrame | None,
+        studies: DataFrame,
+        valid: DataFrame | None = None,
+        phases: tuple[str, ...] = ("backtest", "impact"),
+    ):
         self.panel = panel
         self.studies = studies
+        self.phases = phases
         self._valid = valid
 
     @cached_property
@@ -47,7 +54,7 @@ class StudyContext:
 
     @cached_property
     def windows(self) -> DataFrame:
-        return materialize(W.study_windows(self.studies, self.valid))
+        return materialize(W.study_windows(self.studies, self.valid).where(F.col("phase").isin(*self.phases)))
 
     @cached_property
     def rows(self) -> DataFrame:

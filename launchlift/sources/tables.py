@@ -7,7 +7,12 @@ on inference.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PANEL_SCHEMA = T.StructType(
@@ -153,8 +158,6 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, required
     missing = [c for c in required if c not in present]
     if missing:
         raise SchemaError(f"{path}: missing required columns {missing}")
-    from pyspark.sql import functions as F
-
     cols = []
     for f in schema.fields:
         if f.name in present:
@@ -176,25 +179,46 @@ def read_plain(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+#: Quotes inside quoted text are doubled; text may hold line breaks and outer spaces.
+PANEL_CSV_OPTIONS = {
+    "quote": '"', "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Names of the CSV files under ``path`` by their header, read from each file's first line."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in first.orderBy("file").collect():
+        header = tuple(next(csv.reader([row["header"]])))
+        found.setdefault(header, []).append(unquote(row["file"]))
+    return found
+
+
 def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a monthly panel delivered as CSV with a header, with the declared panel schema.
+    """Read a monthly panel delivered as CSV files with headers, with the declared panel schema.
 
-    ``date`` stays text, so the panel goes through the same date parsing and checks as
-    a parquet delivery; a file without a required column fails before any work is done.
+    Columns are matched by name, file by file, as their order may differ; others are ignored.
+    ``date`` stays text, so the panel goes through the same date parsing and checks as a parquet
+    delivery. A number that can't be read is NULL, and a file without a required column fails
+    before any work is done.
     """
-    header = spark.read.option("header", "true").csv(path).columns
-    missing = [c for c in PANEL_REQUIRED if c not in header]
-    if missing:
-        raise SchemaError(f"{path}: missing required columns {missing}")
-    raw = spark.read.option("header", "true").option("nanValue", "NaN").schema(
-        T.StructType([T.StructField(c, T.StringType()) for c in header])
-    ).csv(path)
-    from pyspark.sql import functions as F
-
-    cols = []
-    for f in PANEL_SCHEMA.fields:
-        if f.name in header:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    parts = []
+    for header, files in files_by_header(spark, path).items():
+        missing = [c for c in PANEL_REQUIRED if c not in header]
+        if missing:
+            raise SchemaError(f"{files[0]}: missing required columns {missing}")
+        text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        raw = spark.read.options(header=True, **PANEL_CSV_OPTIONS).schema(text).csv(files)
+        parts.append(raw.select(*[
+            (F.col(f.name) if f.name in header else F.lit(None)).try_cast(f.dataType).alias(f.name)
+            for f in PANEL_SCHEMA.fields
+        ]))
+    if not parts:
+        raise SchemaError(f"{path}: no file with a header")
+    return reduce(DataFrame.unionByName, parts)
