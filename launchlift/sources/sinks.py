@@ -1,18 +1,20 @@
 """Writers: parquet tables, CSV exports and keyed upserts by partition overwrite.
 
 Upserts never append blindly: the rows of the affected partitions are recomputed from
-the table and the new rows, materialised, and written back with dynamic partition
-overwrite, so reruns and restarts converge to the same table.
+the table and the new rows, written to a log beside the table, and then put in place with
+dynamic partition overwrite. An overwrite removes the old rows before the new ones are in;
+if it stops there, the next update finishes it from the log, so no stored row is lost and
+reruns converge to the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from launchlift.session import materialize
-
 CSV_READ_OPTIONS = {"header": "true", "positiveInf": "Infinity", "negativeInf": "-Infinity", "nanValue": "NaN"}
 
 
@@ -36,11 +38,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path as that takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    files, found = _located(spark, path)
+    return files.exists(found)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -48,6 +54,39 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return table_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def _put_in_place(spark: SparkSession, log: str, path: str, partition_by: list[str]) -> None:
+    rows = spark.read.parquet(f"{log}/rows")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    files, done = _located(spark, f"{log}/done")
+    files.create(done).close()
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows of; ``df`` may read ``path`` itself.
+
+    The table must have one writer at a time, which calls :func:`finish_stopped_update` before it
+    reads what it is going to replace.
+    """
+    spark = df.sparkSession
+    log = f"{path.rstrip('/')}_updates/{uuid.uuid4().hex}"
+    df.write.parquet(f"{log}/rows")
+    _put_in_place(spark, log, path, partition_by)
+    files, own = _located(spark, log)
+    files.delete(own, True)
+
+
+def finish_stopped_update(spark: SparkSession, path: str, partition_by: list[str]) -> None:
+    """Put in place what an update of ``path`` had logged in full when it stopped."""
+    logs = f"{path.rstrip('/')}_updates"
+    if not table_exists(spark, logs):
+        return
+    files, folder = _located(spark, logs)
+    for entry in files.listStatus(folder):
+        log = entry.getPath().toString()
+        if is_finished(spark, f"{log}/rows") and not table_exists(spark, f"{log}/done"):
+            _put_in_place(spark, log, path, partition_by)
+
+
 def upsert_latest(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -63,6 +102,7 @@ def upsert_latest(
     upsert changes nothing.
     """
     cols = new_rows.columns
+    finish_stopped_update(spark, path, [partition_col])
     if table_exists(spark, path):
         touched = new_rows.select(partition_col).distinct()
         old = spark.read.parquet(path).join(touched, partition_col, "left_semi").select(*cols)
@@ -71,13 +111,7 @@ def upsert_latest(
         both = new_rows
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     merged = both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-    merged = materialize(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    replace_partitions(merged, path, [partition_col])
 
 
 def replace_partition(df: DataFrame, path: str, partition_col: str, value: str) -> None:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +50,33 @@ def test_upserts_converge_in_any_order(spark, scratch):
         assert [tuple(g) for g in got] == [tuple(w) for w in want]
 
 
+@pytest.mark.parametrize("update", ["stream", "job"])
+def test_an_update_stopped_while_it_overwrites_loses_nothing(spark, scratch, monkeypatch, update):
+    """The old partition is gone and the new one isn't in yet; the rerun has only the new rows."""
+    first, later = _reports()[:1] + _reports()[6:], _reports()[1:3]
+    path = f"{scratch}/totals"
+
+    def apply(rows):
+        new = MB.latest_portfolio_totals(spark.createDataFrame(rows, TOTALS))
+        if update == "stream":
+            upsert_partitions(spark, new, path, ["month"], MB.latest_portfolio_totals).unpersist()
+        else:
+            sinks.upsert_latest(spark, new, path, ["market_id", "month"], ["revision", "reported_at"], "month")
+
+    def stop(*_):
+        shutil.rmtree(f"{path}/month=2024-01-01")
+        raise InterruptedError
+
+    apply(first)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(sinks, "_put_in_place", stop)
+        apply(later)
+    apply(later)
+    found = {(r["market_id"], r["revision"]) for r in read_current_totals(spark, path).collect()}
+    want = MB.latest_portfolio_totals(spark.createDataFrame(first + later, TOTALS))
+    assert found == {(r["market_id"], r["revision"]) for r in want.collect()} and len(found) == 2
+
+
 def test_csv_export_round_trips(spark, scratch):
     rows = [(1, dt.date(2024, 1, 1), float("inf"), float("-inf"), 0.25, True), (2, dt.date(2024, 2, 1), 1.5, None, -3.0, False)]
     schema = T.StructType(
