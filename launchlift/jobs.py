@@ -516,8 +516,7 @@ def monthly_lift_refresh(spark, root, month: dt.date | None = None, table: str |
     there yet, or whose first write was stopped, is written with all months. Without an
     explicit month, M is the latest analysis month with delivered impact draws.
     """
-    cols = ["study_id", "month", "delta_mean", "delta_lower", "delta_upper", "prob_positive",
-            "vcf_mean", "actual_mean", "coherence_err", "all_r2_ok"]
+    cols = IM.WIDE_COLUMNS
     if month is None:
         draws = read_table(spark, root, "sampler_draws").where(F.col("phase") == "impact")
         month = draws.agg(F.max("forecast_month")).first()[0]

@@ -154,8 +154,6 @@ FROM impact i JOIN graded g
   ON g.study_id = i.study_id AND g.phase = 'impact' AND g.window_end = CAST(i.month - INTERVAL 1 MONTH AS DATE)
 """)
 
-MONTHLY_REFRESH_SQL = _impact_sql("""
-SELECT study_id, month, delta_mean, delta_lower, delta_upper, prob_positive, vcf_mean, actual_mean, coherence_err,
-       all_r2_ok
-FROM impact WHERE month = (SELECT max(forecast_month) FROM sampler_draws WHERE phase = 'impact')
-""")
+MONTHLY_REFRESH_SQL = IMPACT_WIDE_SQL + """
+WHERE month = (SELECT max(forecast_month) FROM sampler_draws WHERE phase = 'impact')
+"""

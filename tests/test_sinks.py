@@ -102,6 +102,15 @@ def test_replace_partition_is_idempotent(spark, scratch):
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 1.0, dt.date(2024, 1, 1))]
 
 
+def test_refresh_has_all_columns_of_the_impact_rows(spark, large, scratch):
+    month = dt.date(2024, 6, 1)
+    got = jobs.monthly_lift_refresh(spark, large, month, f"{scratch}/impact")
+    want = jobs.lift_from_draws(spark, large).where(F.col("month") == month)
+    assert got.columns == want.columns and set(spark.read.parquet(f"{scratch}/impact").columns) == set(want.columns)
+    values = [F.round(n, 6) if t == "double" else F.col(n) for n, t in want.dtypes if n != "coherence_err"]
+    assert sorted(map(repr, got.select(values).collect())) == sorted(map(repr, want.select(values).collect())) != []
+
+
 def test_refresh_after_a_stopped_first_write(spark, large, scratch):
     """A folder without the mark of a finished write counts as no table; a later refresh changes one month only."""
     path = f"{scratch}/impact"
