@@ -52,7 +52,7 @@ def line_templates(text: Column) -> Column:
     return F.transform(words, template_keys)
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_documents: int = 2) -> DataFrame:
     """``docs`` with its own columns, less every line whose template recurs across documents.
 
     A template recurs if at least ``min_documents`` documents have it. The document with the
