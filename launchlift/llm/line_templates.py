@@ -17,13 +17,16 @@ from launchlift.session import materialize
 LEADING = 2
 OPEN_PARTS = 3
 VARIABLE = r"\S*[0-9]\S*"
+#: A line of one or two words counts from this many bytes: 12 Latin letters, or 4 Chinese characters.
+SHORT_BYTES = 12
 
 
-def template_keys(words: Column) -> Column:
-    """Hashes of the templates of a line, given as its words.
+def template_keys(words: Column, line: Column) -> Column:
+    """Hashes of the templates of a line, given as its words and as written in lower case.
 
     Lines of under nine words have one template without an open part: too few words would
-    be left to tell them from chance. Lines of under three words have none.
+    be left to tell them from chance. Lines of under three words, as are most in scripts without
+    spaces, have themselves as their template, digits included; very short ones have none.
     """
     n = F.size(words)
     lead, rest = F.slice(words, 1, LEADING), n - LEADING
@@ -35,7 +38,8 @@ def template_keys(words: Column) -> Column:
         after = F.slice(words, end + LEADING + 1, rest - end)
         keys.append(F.xxhash64(n, lead, F.lit(part), before, after))
     return (
-        F.when(n < 3, F.array().cast("array<bigint>"))
+        F.when((n < 3) & (F.octet_length(line) < SHORT_BYTES), F.array().cast("array<bigint>"))
+        .when(n < 3, F.array(F.xxhash64(line)))
         .when(n < 9, F.array(F.xxhash64(n, words)))
         .otherwise(F.array(*keys))
     )
@@ -47,9 +51,10 @@ def lines_of(text: Column) -> Column:
 
 def line_templates(text: Column) -> Column:
     """For every line of a text the hashes of its templates."""
-    masked = F.regexp_replace(F.lower(text), VARIABLE, "0")
+    lower = F.lower(text)
+    masked = F.regexp_replace(lower, VARIABLE, "0")
     words = F.transform(lines_of(masked), lambda line: F.filter(F.split(line, r"\s+"), lambda w: w != ""))
-    return F.transform(words, template_keys)
+    return F.zip_with(words, F.transform(lines_of(lower), lambda line: F.btrim(line, F.lit(" \t\r"))), template_keys)
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 2) -> DataFrame:
