@@ -19,16 +19,14 @@ from launchlift.session import materialize
 PART = 16
 ROUNDS = 10
 ATTEMPTS = 8
-#: Up to here, sentences count as paragraphs, so short texts have enough of them to compare.
-OPENING = 600
-SENTENCE_END = r"\n|(?<=[.!?:;]) +"
+#: Sentences count as paragraphs, so that texts have enough of them to compare; one that is longer
+#: than 600 characters, as in texts without punctuation, is cut after every 600.
+SENTENCE_END = r"\n|(?<=[.!?:;]) +|(?<=\G(?s:.{600}))"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the different paragraphs of a text: sentences in its opening, lines after it."""
-    opening = F.split(F.substr(text, F.lit(1), F.lit(OPENING)), SENTENCE_END, -1)
-    rest = F.split(F.substr(text, F.lit(OPENING + 1)), "\n", -1)
-    return F.array_distinct(F.transform(F.concat(opening, rest), lambda p: F.hash(p)))
+    """Digests of the different paragraphs of a text, which are its sentences."""
+    return F.array_distinct(F.transform(F.split(text, SENTENCE_END, -1), lambda p: F.hash(p)))
 
 
 def place_in(part: int | Column, digest: Column) -> Column:
