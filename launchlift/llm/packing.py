@@ -10,6 +10,8 @@ epoch the best solution of an island joins the next island's population.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import random
 import re
 import zlib
@@ -49,7 +51,9 @@ class WordEncoder:
 
     ``path`` has the ranks of a byte-level BPE, a line per token. No token spans a space that a
     visible character follows, so a text's ids are those of its parts between such spaces. Each
-    different part is encoded once and kept. Names of special tokens in a text are ordinary text.
+    different part is encoded once and kept. The ``.json`` file of the same name lists the added
+    tokens: where a text has the name of one, it gets that token's id, and what is before and after
+    is encoded apart.
     """
 
     kept: dict[str, WordEncoder] = {}
@@ -62,6 +66,10 @@ class WordEncoder:
         self.library = Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.spaced = np.zeros(max(ranks.values()) + 1, bool)
         self.spaced[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+            added = json.load(file)["added_tokens"]
+        self.added = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in added}
+        self.names = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self.words: dict[str, bytes] = {}
 
     @classmethod
@@ -82,6 +90,12 @@ class WordEncoder:
         return self.library.encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes()
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        split = [self.names.split(t) if any(name in t for name in self.added) else [t] for t in texts]
+        between = self.encode_ordinary([part for parts in split for part in parts[::2]])
+        for parts in split:
+            yield b"".join([self.added[part] if k % 2 else next(between) for k, part in enumerate(parts)])
+
+    def encode_ordinary(self, texts: list[str]) -> Iterator[bytes]:
         split = [WORD_SPACE.split(t) if LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
@@ -224,8 +238,8 @@ def pack(
 ) -> DataFrame:
     """Place every document in a sequence of at most ``capacity`` tokens; one row per piece.
 
-    ``tokenizer`` is the path of a file of token ranks that all machines have. A document's tokens end
-    with ``end_id``; only those of more than ``capacity`` tokens are cut. Columns: ``doc_id, piece,
+    ``tokenizer`` is the path of a file of token ranks that all machines have, with the ``.json`` file
+    of its added tokens beside it. A document's tokens end with ``end_id``; only those of more than ``capacity`` tokens are cut. Columns: ``doc_id, piece,
     start`` (the document's tokens before the piece), ``length, ids_crc32, sequence_id, offset``.
     Null and empty texts are a piece of one token. Repeated rows are packed each. An empty table
     gives an empty result; other columns don't matter.
