@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlift.llm import corpus, lattice, line_templates, packing, pieces, quality, secrets, simhash, toxicity, warc
+from launchlift.llm import (
+    corpus, lattice, line_templates, packing, pieces, quality, secrets, simhash, topk, toxicity, warc, whitening,
+)
 from launchlift.session import output_dir
 
 
@@ -92,3 +94,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = output_dir(spark, "archives")
     warc.write_archives(table(spark, folder, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's eight leading principal components, scaled to unit variance."""
+    rows = table(spark, folder, "embeddings")
+    return whitening.whiten(rows.select("vec_id", whitening.fixed_point(F.col("embedding"), 1024, 100_000).alias("vector")))
+
+
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector the ten others with the largest inner product, out of all vectors."""
+    rows = table(spark, folder, "embeddings")
+    rows = rows.select("vec_id", whitening.fixed_point(F.col("embedding"), 1024).alias("vector"))
+    return topk.top_products(rows, F.col("vec_id") % 100 == 0, k=10)
