@@ -36,7 +36,7 @@ def test_fit_is_one_grouped_pandas_stage_over_explicit_buckets(spark, small):
     studies = read_table(spark, small, "studies").withColumn("niter", F.lit(30)).withColumn("burnin", F.lit(10))
     ctx = StudyContext(read_table(spark, small, "monthly_panel"), studies)
     run = BayesianRun(ctx)
-    ok = run._ok_windows().select("study_id", "phase", "window_end", "n_train", "n_forecast", "niter", "burnin", "n_seasons")
+    ok = run._ok_windows().withColumn("n_targets", F.lit(2)).select("n_targets", "study_id", "phase", "window_end", "n_train", "n_forecast", "niter", "burnin", "n_seasons")
     from launchlift.operators import bayes_fit as BF
 
     plan = _plan(BF.fit_windows(run.inputs(), ok, 4))
