@@ -64,6 +64,25 @@ def array_mean(arr: Column) -> Column:
     return F.try_divide(array_sum(arr), F.size(arr).cast("double"))
 
 
+def array_variance(arr: Column) -> Column:
+    """Sample variance (n - 1); NULL for fewer than two values."""
+    squares = F.aggregate(
+        arr, F.struct(array_mean(arr).alias("mean"), F.lit(0.0).alias("sum")),
+        lambda acc, x: F.struct(acc["mean"].alias("mean"), (acc["sum"] + (x - acc["mean"]) ** 2).alias("sum")),
+        lambda acc: acc["sum"],
+    )
+    return F.when(F.size(arr) > 1, squares / (F.size(arr) - 1))
+
+
+def chains_rhat(draws: Column, chains: int) -> Column:
+    """R-hat of draws from several chains of equal length, laid end to end; NaN where they don't vary."""
+    length = F.ceil(F.size(draws) / chains).cast("int")
+    apart = F.transform(F.sequence(F.lit(0), F.lit(chains - 1)), lambda c: F.slice(draws, c * length + 1, length))
+    within = array_mean(F.transform(apart, array_variance))
+    between = array_variance(F.transform(apart, array_mean))
+    return F.when(within > 0, F.sqrt((length - 1) / length + between / within)).otherwise(float("nan"))
+
+
 def array_quantile(sorted_arr: Column, q: Column) -> Column:
     """Quantile of an ascending array by linear interpolation.
 

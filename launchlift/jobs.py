@@ -28,6 +28,7 @@ from launchlift.operators import studies as ST
 from launchlift.operators import windows as W
 from launchlift.plans import forecasters as FM
 from launchlift.plans import from_draws as FD
+from launchlift.plans import many_targets as MT
 from launchlift.plans.bayes import BayesianRun
 from launchlift.plans.context import StudyContext
 from launchlift.session import materialize, output_dir
@@ -213,7 +214,7 @@ def window_inputs_export(spark, root):
 
 def latest_sampler_runs(spark, root):
     """Rows of the run that counts for every window sampled by the external sampler."""
-    return SR.latest_sampler_runs(SR.latest_runs(read_table(spark, root, "sampler_draws")))
+    return SR.latest_sampler_runs(read_table(spark, root, "sampler_draws"))
 
 
 def denormalize_draws(spark, root):
@@ -837,3 +838,46 @@ def resume_study_run(spark, root, out: str | None = None):
     run = BayesianRun(ctx, ("backtest", "impact"), store=store)
     schemas = write_study_outputs(spark, ctx, run, out)
     return spark.read.schema(schemas["impact_table"]).parquet(f"{out}/impact_table").select(*IM.IMPACT_COLUMNS)
+
+
+# ---- any number of targets -----------------------------------------------------------------
+
+PRODUCT_COLUMNS = ["study_id", "month", "sku_pos", "sku", "target", "weight", "delta"]
+
+
+def many_target_lift_from_draws(spark, root):
+    """Monthly lift by new product from delivered draws, for studies with any number of targets."""
+    tables = [read_table(spark, root, f"target_{name}") for name in ("panel", "studies", "draws", "fitted")]
+    return MT.from_delivered_draws(*tables).select(
+        *PRODUCT_COLUMNS, "share", "delta_mean", "delta_lower", "delta_upper", "prob_positive", "r2"
+    )
+
+
+def many_target_lift(spark, root, out: str | None = None, strict: bool = False):
+    """Monthly lift by new product from the Bayesian fit, for studies with any number of targets.
+
+    Publishes a new version under ``out``: the ``lift`` table and, in ``windows``, what became of every
+    window: skipped, failed, or fitted and whether its chains have converged. With ``strict``, a study
+    without any month of lift stops the job, and the earlier version stays current.
+    """
+    studies = read_table(spark, root, "target_studies")
+    found = MT.from_bayesian_fit(read_table(spark, root, "target_panel"), studies)
+    table = found.table.select(
+        *PRODUCT_COLUMNS, "delta_mean", "delta_lower", "delta_upper", "actual_mean", "rhat", "converged"
+    )
+    out = out or output_dir(spark, "many_target_lift")
+    version = sinks.new_version(out)
+    sinks.write_table(table, f"{version}/lift")
+    sinks.write_table(found.windows, f"{version}/windows")
+    lift = spark.read.schema(table.schema).parquet(f"{version}/lift")
+    if strict:
+        stop_without_lift(studies, lift)
+    sinks.publish(spark, out, version)
+    return lift
+
+
+def stop_without_lift(studies: DataFrame, lift: DataFrame) -> None:
+    """Raise an error that names the first studies without any month of lift."""
+    without = studies.join(lift, "study_id", "left_anti").select("study_id").orderBy("study_id").limit(20).collect()
+    if without:
+        raise ValueError(f"studies without any month of lift (the first 20): {[r['study_id'] for r in without]}")

@@ -3,11 +3,12 @@
 Each configured product is paired with one target by position. Weights come from a
 minimum-variance split of the targets' in-sample residuals, with a Ledoit-Wolf shrunk
 covariance; for two targets the shrinkage, eigenvalue check and weights are closed-form
-column expressions, so no Python runs here.
+column expressions. :func:`shrunk_matrix` and :func:`split_weights` are the same for any number.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,6 +122,29 @@ def coherence_check(alloc: DataFrame, lift: DataFrame) -> DataFrame:
     return j.select("study_id", "month", err.alias("coherence_err"), (err < S.COHERENCE_TOL).alias("coherent"))
 
 
+def shrunk_matrix(residuals: np.ndarray) -> np.ndarray:
+    """Ledoit-Wolf shrunk covariance of residuals with a row per month and a column per target."""
+    n, p = residuals.shape
+    x = residuals - residuals.mean(axis=0)
+    cov = x.T @ x / n
+    mean = np.trace(cov) / p
+    away = ((cov - mean * np.eye(p)) ** 2).sum() / p
+    noise = (((x**2).sum(axis=1) ** 2).mean() - (cov**2).sum()) / (n * p)
+    shrinkage = min(noise, away) / away if min(noise, away) > 0 else 0.0
+    return (1 - shrinkage) * cov + shrinkage * mean * np.eye(p)
+
+
+def split_weights(cov: np.ndarray) -> np.ndarray:
+    """Minimum-variance weights, which sum to one; a ridge or the pseudo-inverse if there is no inverse."""
+    if np.linalg.eigvalsh(cov)[0] <= 0:
+        cov = cov + S.RIDGE * np.eye(len(cov))
+    try:
+        raw = np.linalg.solve(cov, np.ones(len(cov)))
+    except np.linalg.LinAlgError:
+        raw = np.linalg.pinv(cov) @ np.ones(len(cov))
+    return raw / raw.sum()
+
+
 _RESIDUAL_CTES = """
 fits AS (
     SELECT study_id, window_end, date,

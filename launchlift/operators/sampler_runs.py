@@ -7,7 +7,7 @@ across targets is never lost, and they are unscaled with array transforms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlift.operators.windows import WINDOW_KEY
@@ -15,32 +15,40 @@ from launchlift.operators.windows import WINDOW_KEY
 RUN_KEY = WINDOW_KEY + ["run_at"]
 
 
-def latest_runs(draws: DataFrame) -> DataFrame:
-    """Rows of the latest run of every window, with ``n_draws``, ``usable`` and run flags.
+def _row_ok() -> Column:
+    finite = ~F.exists("draws", lambda d: F.isnan(d) | d.isNull())
+    return F.coalesce((F.col("status") == "ok") & F.col("draws").isNotNull() & finite, F.lit(False))
 
-    ``usable``: status ok, draws present without NaN, and one draw count shared by all
-    rows of the run. ``run_usable`` is true when every row of the run is usable.
+
+def run_summary(draws: DataFrame) -> DataFrame:
+    """One row per window: its latest run, whether it can be used, and its failure message.
+
+    ``shared`` is true if all rows of the run have the same number of draws, ``run_usable`` if
+    they moreover have status ok and no NaN, ``run_finite`` if no draw is infinite. The draws
+    themselves aren't shuffled for it.
     """
-    latest = draws.groupBy(*WINDOW_KEY).agg(F.max("run_at").alias("run_at"))
-    rows = draws.join(latest, RUN_KEY, "left_semi")
-    n = F.size("draws")
-    rows = rows.withColumn("n_draws", F.when(F.col("draws").isNotNull(), n).cast("int"))
-    run = Window.partitionBy(*RUN_KEY)
-    shared = (
-        (F.min("n_draws").over(run) == F.max("n_draws").over(run))
-        & (F.count("n_draws").over(run) == F.count(F.lit(1)).over(run))
-    )
-    row_ok = (
-        (F.col("status") == "ok")
-        & F.col("draws").isNotNull()
-        & ~F.exists("draws", lambda d: F.isnan(d) | d.isNull())
-    )
-    usable = F.coalesce(row_ok & shared, F.lit(False))
-    rows = rows.withColumn("usable", usable)
+    n = F.when(F.col("draws").isNotNull(), F.size("draws"))
     finite = F.forall("draws", lambda d: d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))))
-    return rows.withColumn("run_usable", F.min(F.col("usable").cast("int")).over(run) == 1).withColumn(
-        "run_finite", F.min(F.coalesce(finite, F.lit(False)).cast("int")).over(run) == 1
+    runs = draws.groupBy(*RUN_KEY).agg(
+        F.coalesce((F.min(n) == F.max(n)) & (F.count(n) == F.count(F.lit(1))), F.lit(False)).alias("shared"),
+        F.bool_and(_row_ok()).alias("rows_ok"),
+        F.bool_and(F.coalesce(finite, F.lit(False))).alias("run_finite"),
+        F.max_by("message", F.when(F.col("message").isNotNull(), F.col("draw_set_id"))).alias("message"),
     )
+    facts = F.struct("run_at", "shared", (F.col("shared") & F.col("rows_ok")).alias("run_usable"), "run_finite", "message")
+    return runs.groupBy(*WINDOW_KEY).agg(F.max_by(facts, "run_at").alias("run")).select(*WINDOW_KEY, "run.*")
+
+
+def latest_runs(draws: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Rows of the latest run of every window, with ``n_draws`` and ``usable``.
+
+    ``usable``: status ok, draws present without NaN, and one draw count shared by all rows of
+    the run. ``runs`` is :func:`run_summary` where it's known already.
+    """
+    runs = (run_summary(draws) if runs is None else runs).select(*RUN_KEY, "shared")
+    n = F.when(F.col("draws").isNotNull(), F.size("draws")).cast("int")
+    rows = draws.join(runs, RUN_KEY)
+    return rows.select(*draws.columns, n.alias("n_draws"), (_row_ok() & F.col("shared")).alias("usable"))
 
 
 def latest_sampler_runs(draws: DataFrame) -> DataFrame:
@@ -50,16 +58,6 @@ def latest_sampler_runs(draws: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(latest: DataFrame) -> DataFrame:
-    """One row per window: its latest run, whether usable, and its failure message."""
-    return latest.groupBy(*WINDOW_KEY).agg(
-        F.max("run_at").alias("run_at"),
-        F.bool_and("usable").alias("run_usable"),
-        F.bool_and("run_finite").alias("run_finite"),
-        F.max_by("message", F.when(F.col("message").isNotNull(), F.col("draw_set_id"))).alias("message"),
-    )
-
-
 def denormalize_draws(latest: DataFrame, stats: DataFrame) -> DataFrame:
     """Usable draws back in hectolitres: ``draw * sigma + mu`` of the row's target."""
     s = stats.select(*WINDOW_KEY, F.col("variable").alias("grp"), "mu", "sigma")

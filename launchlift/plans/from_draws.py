@@ -105,8 +105,8 @@ class SamplerRuns:
 
     def __init__(self, ctx: StudyContext, draws: DataFrame, fitted: DataFrame | None = None):
         self.ctx = ctx
-        self.latest = materialize(SR.latest_runs(draws))
-        self.runs = SR.run_summary(self.latest)
+        self.runs = materialize(SR.run_summary(draws))
+        self.latest = SR.latest_runs(draws, self.runs)
         self.fitted = fitted
 
     @property

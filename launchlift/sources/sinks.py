@@ -5,6 +5,8 @@ the table and the new rows, written to a log beside the table, and then put in p
 dynamic partition overwrite. An overwrite removes the old rows before the new ones are in;
 if it stops there, the next update finishes it from the log, so no stored row is lost and
 reruns converge to the same table.
+
+Outputs that are written anew as a whole go into a version of their own, published last.
 """
 
 from __future__ import annotations
@@ -38,6 +40,35 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
+def new_version(path: str) -> str:
+    """A fresh folder under ``path`` to write one version of an output into; :func:`publish` makes it count."""
+    return f"{path.rstrip('/')}/versions/{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version`` the current one of ``path``, once it is written in full.
+
+    A mark with the next number names it. Creating that empty file is the last step and happens
+    as a whole or not at all, so a stopped write leaves the earlier version current. Versions stay
+    until their owner removes them.
+    """
+    number = max(_marks(spark, path), default=(0, ""))[0] + 1
+    files, mark = _located(spark, f"{path.rstrip('/')}/published/{number:09d}-{version.rsplit('/', 1)[-1]}")
+    files.create(mark, False).close()
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the version of ``path`` published last, if any."""
+    marks = _marks(spark, path)
+    return f"{path.rstrip('/')}/versions/{max(marks)[1]}" if marks else None
+
+
+def _marks(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    files, folder = _located(spark, f"{path.rstrip('/')}/published")
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return [(int(number), version) for number, _, version in (n.partition("-") for n in names)]
+
+
 def _located(spark: SparkSession, path: str):
     """The file system of ``path``, and the path as that takes it."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -124,6 +124,15 @@ SAMPLER_FITTED_SCHEMA = T.StructType(
     ]
 )
 
+TARGET_PANEL_SCHEMA = T.StructType(
+    [
+        T.StructField("series_id", T.LongType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("measure", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "monthly_panel": PANEL_SCHEMA,
     "member_sales": MEMBER_SALES_SCHEMA,
@@ -134,6 +143,10 @@ SCHEMAS = {
     "sampler_draws": SAMPLER_DRAWS_SCHEMA,
     "sampler_chains": SAMPLER_DRAWS_SCHEMA,
     "sampler_fitted": SAMPLER_FITTED_SCHEMA,
+    "target_panel": TARGET_PANEL_SCHEMA,
+    "target_studies": STUDIES_SCHEMA,
+    "target_draws": SAMPLER_DRAWS_SCHEMA,
+    "target_fitted": SAMPLER_FITTED_SCHEMA,
 }
 
 
