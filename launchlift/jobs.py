@@ -91,8 +91,8 @@ def chronological_index(spark, root):
 def ingest_panel(spark, root, out: str | None = None):
     """Validate the delivered panel and write the valid panel and its issues.
 
-    A missing required column fails before anything is written. Output folders are
-    overwritten, so a rerun replaces rather than appends.
+    A missing required column fails before anything is written. A rerun makes a new version
+    current rather than appending.
     """
     return _ingest(spark, read_table(spark, root, "monthly_panel"), out or output_dir(spark, "ingest_panel"))
 
@@ -113,11 +113,12 @@ def _ingest(spark, panel: DataFrame, out: str, strict: bool = False) -> DataFram
         if rejected:
             raise ValueError(f"rejected series (the first 20): {[r['series_id'] for r in rejected]}")
     valid = P.prepare_panel(ctx.parsed, issues)
-    sinks.write_table(issues, f"{out}/issues")
-    sinks.write_table(valid, f"{out}/valid_panel")
     rejected = ctx.parsed.join(P.rejected_series(issues), "series_id", "left_semi")
-    sinks.write_table(rejected, f"{out}/rejected_rows")
-    return spark.read.schema(valid.schema).parquet(f"{out}/valid_panel").select(
+    with sinks.new_version(spark, out) as version:
+        sinks.write_table(issues, f"{version}/issues")
+        sinks.write_table(valid, f"{version}/valid_panel")
+        sinks.write_table(rejected, f"{version}/rejected_rows")
+    return spark.read.schema(valid.schema).parquet(f"{version}/valid_panel").select(
         "series_id", "date", "proxy_A", "proxy_B", "control_market", "total_portfolio"
     )
 
@@ -354,9 +355,9 @@ def report_fold_r2(spark, root):
 def export_backtest_csv(spark, root, out: str | None = None):
     """Backtest rows written as CSV, one folder per study, and read back."""
     table = backtest_table(spark, root)
-    out = out or output_dir(spark, "backtest_csv")
-    sinks.write_csv(table, out, partition_by=["study_id"])
-    back = sinks.read_csv(spark, out, table.schema)
+    with sinks.new_version(spark, out or output_dir(spark, "backtest_csv")) as version:
+        sinks.write_csv(table, version, partition_by=["study_id"])
+    back = sinks.read_csv(spark, version, table.schema)
     return back.select(*BT.BACKTEST_COLUMNS)
 
 
@@ -471,9 +472,9 @@ def lift_from_draws(spark, root, out: str | None = None):
 def export_impact_csv(spark, root, out: str | None = None):
     """Flat impact rows written as CSV per study and read back, month ascending."""
     wide = _impact(spark, root).wide
-    out = out or output_dir(spark, "impact_csv")
-    sinks.write_csv(wide, out, partition_by=["study_id"])
-    back = sinks.read_csv(spark, out, wide.schema)
+    with sinks.new_version(spark, out or output_dir(spark, "impact_csv")) as version:
+        sinks.write_csv(wide, version, partition_by=["study_id"])
+    back = sinks.read_csv(spark, version, wide.schema)
     from launchlift.operators.impact import WIDE_COLUMNS
 
     return back.select(*WIDE_COLUMNS).orderBy("study_id", "month")
@@ -729,18 +730,12 @@ def measure_lift(spark, root):
     return _bayes(spark, root, ("impact",)).impact().table.select(*IM.IMPACT_COLUMNS)
 
 
-STUDY_SUMMARY_COLUMNS = [
-    "study_id", "series_id", "panel_ok", "windows_fitted", "windows_failed", "windows_skipped",
-    "backtest_rows", "impact_months", "mean_delta", "total_delta", "gates_failed",
-]
-
-
 def write_study_outputs(spark, ctx: StudyContext, run, out: str) -> dict:
     """Write everything a study run delivers under ``out``.
 
     Validated panel and issues; the backtest rows (parquet and CSV per study), horizon
     summary and gates; the impact table (parquet) and its flat CSV; and one table per
-    report chart. Every folder is overwritten, so a rerun replaces its output.
+    report chart.
     """
     schemas = {}
 
@@ -777,7 +772,11 @@ def write_study_outputs(spark, ctx: StudyContext, run, out: str) -> dict:
 
 
 def study_summary(spark, ctx: StudyContext, out: str, schemas: dict) -> DataFrame:
-    """One row per study from the written outputs of a study run (read with their schemas)."""
+    """One row per study from the written outputs of a study run (read with their schemas).
+
+    Tells whether its panel was usable, what became of its windows, its months of lift, and how many
+    backtest checks failed (NULL without backtest rows).
+    """
     def rd(name):
         return spark.read.schema(schemas[name]).parquet(f"{out}/{name}")
 
@@ -786,42 +785,33 @@ def study_summary(spark, ctx: StudyContext, out: str, schemas: dict) -> DataFram
         F.count_if(F.col("outcome") == "failed").alias("windows_failed"),
         F.count_if(~F.col("outcome").isin("fitted", "failed")).alias("windows_skipped"),
     )
-    b = rd("backtest").groupBy("study_id").agg(F.count(F.lit(1)).alias("backtest_rows"))
-    i = rd("impact_table").groupBy("study_id").agg(
-        F.count(F.lit(1)).alias("impact_months"), F.avg("delta_mean").alias("mean_delta"),
-        F.sum("delta_mean").alias("total_delta"),
-    )
-    g = rd("backtest_gates").groupBy("study_id").agg(F.count_if(~F.col("passed")).alias("gates_failed"))
+    i = rd("impact_table").groupBy("study_id").agg(F.count(F.lit(1)).alias("months_of_lift"))
+    g = rd("backtest_gates").groupBy("study_id").agg(F.count_if(~F.col("passed")).cast("int").alias("gates_failed"))
     ok = rd("valid_panel").select("series_id").distinct().withColumn("panel_ok", F.lit(True))
     s = ctx.studies.select("study_id", "series_id").join(ok, "series_id", "left")
-    j = s.join(w, "study_id", "left").join(b, "study_id", "left").join(i, "study_id", "left").join(g, "study_id", "left")
-    zero = ["windows_fitted", "windows_failed", "windows_skipped", "backtest_rows", "impact_months"]
+    j = s.join(w, "study_id", "left").join(i, "study_id", "left").join(g, "study_id", "left")
+    counts = ["windows_fitted", "windows_failed", "windows_skipped", "months_of_lift"]
     return j.select(
-        "study_id", "series_id", F.coalesce("panel_ok", F.lit(False)).alias("panel_ok"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in zero],
-        "mean_delta", "total_delta", F.col("gates_failed").cast("long").alias("gates_failed"),
+        "study_id", F.coalesce("panel_ok", F.lit(False)).alias("panel_ok"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in counts], "gates_failed",
     )
 
 
-def study_outcomes(spark, root):
-    """One row per study of a whole run: its panel, windows, months of lift and failed backtest checks."""
-    counts = ["windows_fitted", "windows_failed", "windows_skipped", "impact_months", "gates_failed"]
-    names = {"impact_months": "months_of_lift"}
-    run = run_study(spark, root)
-    return run.select("study_id", "panel_ok", *[F.col(c).cast("int").alias(names.get(c, c)) for c in counts])
-
+def run_study(spark, root, out: str | None = None, strict: bool = False):
+    """Whole study run: validate, backtest, lift, attribution, exports and reports; one row per study.
 
-def run_study(spark, root, out: str | None = None):
-    """Whole study run for every study: validate, backtest, lift, attribution, exports, reports.
-
-    All windows of both phases are fitted in one pass through the fit store under
-    ``out``; the outputs are written there and a per-study summary is returned.
+    All windows of both phases are fitted in one pass through the fit store under ``out``. The
+    outputs become the current version there once all are written. With ``strict``, a study without
+    any month of lift stops the run instead, and the earlier version stays.
     """
     out = out or output_dir(spark, "study_run")
     ctx = _ctx(spark, root)
     run = BayesianRun(ctx, store=f"{out}/fits")
-    schemas = write_study_outputs(spark, ctx, run, out)
-    return study_summary(spark, ctx, out, schemas)
+    with sinks.new_version(spark, out) as version:
+        summary = study_summary(spark, ctx, version, write_study_outputs(spark, ctx, run, version))
+        if strict:
+            stop_without_lift(ctx.studies, summary.where("months_of_lift > 0"))
+    return summary
 
 
 def resume_study_run(spark, root, out: str | None = None):
@@ -836,8 +826,9 @@ def resume_study_run(spark, root, out: str | None = None):
     ctx = _ctx(spark, root)
     BayesianRun(ctx, ("backtest",), store=store).output
     run = BayesianRun(ctx, ("backtest", "impact"), store=store)
-    schemas = write_study_outputs(spark, ctx, run, out)
-    return spark.read.schema(schemas["impact_table"]).parquet(f"{out}/impact_table").select(*IM.IMPACT_COLUMNS)
+    with sinks.new_version(spark, out) as version:
+        schemas = write_study_outputs(spark, ctx, run, version)
+    return spark.read.schema(schemas["impact_table"]).parquet(f"{version}/impact_table").select(*IM.IMPACT_COLUMNS)
 
 
 # ---- any number of targets -----------------------------------------------------------------
@@ -866,13 +857,12 @@ def many_target_lift(spark, root, out: str | None = None, strict: bool = False):
         *PRODUCT_COLUMNS, "delta_mean", "delta_lower", "delta_upper", "actual_mean", "rhat", "converged"
     )
     out = out or output_dir(spark, "many_target_lift")
-    version = sinks.new_version(out)
-    sinks.write_table(table, f"{version}/lift")
-    sinks.write_table(found.windows, f"{version}/windows")
-    lift = spark.read.schema(table.schema).parquet(f"{version}/lift")
-    if strict:
-        stop_without_lift(studies, lift)
-    sinks.publish(spark, out, version)
+    with sinks.new_version(spark, out) as version:
+        sinks.write_table(table, f"{version}/lift")
+        sinks.write_table(found.windows, f"{version}/windows")
+        lift = spark.read.schema(table.schema).parquet(f"{version}/lift")
+        if strict:
+            stop_without_lift(studies, lift)
     return lift
 
 

@@ -12,6 +12,8 @@ Outputs that are written anew as a whole go into a version of their own, publish
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,25 +42,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
-def new_version(path: str) -> str:
-    """A fresh folder under ``path`` to write one version of an output into; :func:`publish` makes it count."""
-    return f"{path.rstrip('/')}/versions/{uuid.uuid4().hex}"
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A fresh folder under ``path`` to write the next version of an output into.
 
-
-def publish(spark: SparkSession, path: str, version: str) -> None:
-    """Make ``version`` the current one of ``path``, once it is written in full.
-
-    A mark with the next number names it. Creating that empty file is the last step and happens
-    as a whole or not at all, so a stopped write leaves the earlier version current. Versions stay
-    until their owner removes them.
+    It becomes the current version when the block ends without an error. A mark with the next number
+    then names it. Creating that empty file happens as a whole or not at all, so a stopped write
+    leaves the earlier version current. Versions stay until their owner removes them.
     """
+    version = uuid.uuid4().hex
+    yield f"{path.rstrip('/')}/versions/{version}"
     number = max(_marks(spark, path), default=(0, ""))[0] + 1
-    files, mark = _located(spark, f"{path.rstrip('/')}/published/{number:09d}-{version.rsplit('/', 1)[-1]}")
+    files, mark = _located(spark, f"{path.rstrip('/')}/published/{number:09d}-{version}")
     files.create(mark, False).close()
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the version of ``path`` published last, if any."""
+    """Folder of the version of ``path`` that was finished last, if any."""
     marks = _marks(spark, path)
     return f"{path.rstrip('/')}/versions/{max(marks)[1]}" if marks else None
 

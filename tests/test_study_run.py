@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from launchlift import jobs
+from launchlift.sources import sinks
 
 OUTPUTS = (
     "issues", "valid_panel", "backtest", "backtest_csv", "horizon_summary", "backtest_gates", "impact_table",
@@ -19,20 +22,21 @@ REPORTS = (
 def test_run_study_writes_outputs_and_summary(spark, small, scratch):
     out = os.path.join(scratch, "run")
     summary = jobs.run_study(spark, small, out).collect()
+    folder = sinks.current_version(spark, out)
     studies = spark.read.parquet(os.path.join(small, "studies.parquet")).count()
     assert len(summary) == studies
     for name in OUTPUTS:
-        assert os.path.isdir(os.path.join(out, name)), name
+        assert os.path.isdir(os.path.join(folder, name)), name
     for name in REPORTS:
-        assert os.path.isdir(os.path.join(out, "reports", name)), name
+        assert os.path.isdir(os.path.join(folder, "reports", name)), name
     for row in summary:
         if not row["panel_ok"]:
-            assert row["windows_fitted"] == 0 and row["impact_months"] == 0
+            assert row["windows_fitted"] == 0 and row["months_of_lift"] == 0
     fitted = sum(r["windows_fitted"] for r in summary)
-    impact = spark.read.parquet(os.path.join(out, "impact_table")).count()
-    assert fitted > 0 and impact == sum(r["impact_months"] for r in summary)
-    csv_studies = {d for d in os.listdir(os.path.join(out, "backtest_csv")) if d.startswith("study_id=")}
-    bt_studies = {f"study_id={r['study_id']}" for r in summary if r["backtest_rows"] > 0}
+    impact = spark.read.parquet(os.path.join(folder, "impact_table")).count()
+    assert fitted > 0 and impact == sum(r["months_of_lift"] for r in summary)
+    csv_studies = {d for d in os.listdir(os.path.join(folder, "backtest_csv")) if d.startswith("study_id=")}
+    bt_studies = {f"study_id={r['study_id']}" for r in summary if r["gates_failed"] is not None}
     assert csv_studies == bt_studies
 
 
@@ -57,4 +61,6 @@ def test_study_run_without_fittable_windows(spark, scratch):
     run = BayesianRun(ctx, store=os.path.join(out, "fits"))
     schemas = jobs.write_study_outputs(spark, ctx, run, out)
     summary = jobs.study_summary(spark, ctx, out, schemas).collect()
-    assert [(r["study_id"], r["panel_ok"], r["windows_fitted"], r["impact_months"]) for r in summary] == [(7, False, 0, 0)]
+    with pytest.raises(ValueError, match="without any month of lift"):
+        jobs.stop_without_lift(ctx.studies, spark.createDataFrame([], "study_id long"))
+    assert [(r["study_id"], r["panel_ok"], r["windows_fitted"], r["months_of_lift"]) for r in summary] == [(7, False, 0, 0)]
