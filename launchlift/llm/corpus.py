@@ -46,6 +46,26 @@ def with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
+def text_digest(text: Column) -> Column:
+    """A 64-bit digest of a text; null counts as empty."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
+
+
+def document_key(doc_id: Column, digest: Column) -> Column:
+    """``doc_id``, or a number from 2^62 on that follows from the text where there is none.
+
+    So documents without an id stay apart, and come after all others.
+    """
+    return F.coalesce(doc_id.cast("long"), digest.bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62)))
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """``row, key, digest``: every row whole, with the key of its document and its text's digest."""
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    digest = text_digest(docs["text"])
+    return docs.select(row, document_key(docs["doc_id"], digest).alias("key"), digest.alias("digest"))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fifth of the documents, chosen by id, whose labels no model may see."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
@@ -67,13 +87,18 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_logistic(features: np.ndarray, target: np.ndarray, ridge: float, steps: int = 25) -> np.ndarray:
-    """Weights that minimise the logistic loss against targets in 0..1, by Newton's method."""
+def fit_logistic(
+    features: np.ndarray, target: np.ndarray, ridge: float, steps: int = 25, counts: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """Weights that minimise the logistic loss against targets in 0..1, by Newton's method.
+
+    ``counts`` says how often each row occurs.
+    """
     weights = np.zeros(features.shape[1])
     for _ in range(steps):
         p = sigmoid(features @ weights)
-        slope = features.T @ (p - target) + ridge * weights
-        curve = (features * (p * (1 - p))[:, None]).T @ features + ridge * np.eye(len(weights))
+        slope = features.T @ (counts * (p - target)) + ridge * weights
+        curve = (features * (counts * p * (1 - p))[:, None]).T @ features + ridge * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
         weights -= step * min(1, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-8:

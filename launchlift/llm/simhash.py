@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from launchlift.llm.components import connected_components, deal_cells, unite, whole_groups
-from launchlift.llm.corpus import map_texts
+from launchlift.llm.corpus import document_key, map_texts, with_key
 from launchlift.session import materialize, ship_package
 
 BITS = 64
@@ -30,7 +30,7 @@ BLOCK_ROWS = 4096
 PAIRS_PER_ROW = 100
 
 FINGERPRINT_SCHEMA = T.StructType(
-    [T.StructField("doc_id", T.LongType()), T.StructField("bits", T.LongType())]
+    [T.StructField(name, T.LongType()) for name in ("doc_id", "bits", "digest")]
 )
 
 
@@ -51,11 +51,12 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits`` (as a signed long) of every row; texts without a word have 0."""
+    """``doc_id``, ``bits`` (as a signed long) and the text's digest of every row; texts without a word have 0 bits."""
 
     def compute(ids, texts):
         made = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)
-        return {"doc_id": ids, "bits": made.view(np.int64)}
+        digests = np.array([xxhash.xxh64_intdigest(t.encode("utf-8", "replace"), 42) for t in texts], dtype=np.uint64)
+        return {"doc_id": ids, "bits": made.view(np.int64), "digest": digests.view(np.int64)}
 
     return map_texts(docs, compute, FINGERPRINT_SCHEMA)
 
@@ -174,39 +175,47 @@ def link_close(distance: int):
     return run
 
 
+def components_of(marked: DataFrame, distance: int) -> DataFrame:
+    """``bits, component`` of every fingerprint of ``marked``; a component is what links reach."""
+    ship_package(marked.sparkSession)
+    distinct = materialize(marked.select("bits").distinct())
+    plan = search_plan(distinct, distance)
+    if not plan:
+        return distinct.withColumn("component", F.col("bits"))
+    dealt = deal_cells(candidate_cells(distinct, plan), BLOCK_ROWS)
+    reached = connected_components(dealt.mapInArrow(link_close(distance), "a long, b long"))
+    named = distinct.join(reached, F.col("bits") == F.col("node"), "left")
+    return named.select("bits", F.coalesce("component", "bits").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked; a component is
-    named by the smallest id that links reach. Equal fingerprints are searched once, whatever
-    the number of their documents. Null, empty and blank texts have fingerprint zero and are
-    linked like any other. Other columns don't matter; an empty table gives an empty result.
+    named by the smallest id that links reach, and null if none of its rows has an id. Equal
+    fingerprints are searched once, whatever the number of their documents. Null, empty and blank
+    texts have fingerprint zero and are linked like any other. Other columns don't matter; an empty
+    table gives an empty result.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
     marked = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    plan = search_plan(distinct, distance)
-    if plan:
-        dealt = deal_cells(candidate_cells(distinct, plan), BLOCK_ROWS)
-        reached = connected_components(dealt.mapInArrow(link_close(distance), "a long, b long"))
-        named = distinct.join(reached, F.col("bits") == F.col("node"), "left").select(
-            "bits", "first", F.coalesce("component", "bits").alias("component")
-        )
-        least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-        distinct = named.join(least, "component").select("bits", "component_id")
-    else:
-        distinct = distinct.select("bits", F.col("first").alias("component_id"))
+    named = marked.groupBy("bits").agg(F.min("doc_id").alias("first")).join(components_of(marked, distance), "bits")
+    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     hexed = F.lower(F.lpad(F.hex("bits"), 16, "0"))
-    return marked.join(distinct, "bits").select("doc_id", hexed.alias("fingerprint"), "component_id")
+    return marked.join(named.join(least, "component"), "bits").select("doc_id", hexed.alias("fingerprint"), "component_id")
 
 
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Rows that repeat an id count as one document, of which one row stays.
+    Rows without an id come after all others. Of rows that share id and text one stays, and of a
+    group's rows that share the smallest id the one with the smallest digest.
     """
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    stays = docs.join(first, docs["doc_id"].eqNullSafe(first["kept"]), "left_semi")
-    return stays.dropDuplicates(["doc_id"])
+    marked = materialize(fingerprints(docs, shingle_words))
+    rows = marked.select("bits", document_key(F.col("doc_id"), F.col("digest")).alias("key"), "digest")
+    named = rows.groupBy("bits").agg(F.min("key").alias("key")).join(components_of(marked, distance), "bits")
+    least = named.groupBy("component").agg(F.min("key").alias("key"))
+    # Rows may share the smallest id and yet differ, even in their fingerprints.
+    own = rows.join(named.drop("key").join(least, "component"), ["bits", "key"])
+    first = own.groupBy("component", "key").agg(F.min("digest").alias("digest"))
+    stays = with_key(docs).join(first, ["key", "digest"], "left_semi")
+    return stays.dropDuplicates(["key", "digest"]).select("row.*")
