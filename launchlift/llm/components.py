@@ -18,11 +18,11 @@ def deal_cells(members: DataFrame, block_rows: int) -> DataFrame:
     A cell of more than ``block_rows`` rows is split into blocks by a hash of ``key``, and
     every two blocks meet in a group of their own, so any two rows of a cell are together
     in some group while no group exceeds about two blocks. ``block`` is the row's own.
-    Cells of one row are left out. The result is partitioned by group and sorted.
+    Cells of one row are left out.
     """
     sizes = members.groupBy("cell").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     blocks = F.ceil(F.col("rows") / block_rows)
-    dealt = (
+    return (
         members.join(sizes, "cell")
         .withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("long"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
@@ -30,6 +30,10 @@ def deal_cells(members: DataFrame, block_rows: int) -> DataFrame:
         .withColumn("high", F.greatest("block", "other"))
         .drop("rows", "other")
     )
+
+
+def by_group(dealt: DataFrame) -> DataFrame:
+    """Dealt rows partitioned by group and sorted, as :func:`whole_groups` takes them."""
     return dealt.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
 
 

@@ -4,19 +4,30 @@ Each table projects the unit vectors at random onto 16 axes and finds, for eithe
 them, the nearest point of the E8 lattice, the densest packing in eight dimensions. The two
 points name a cell. A vector also enters the cells beside it that have the runner-up point
 for one half, so neighbours across a border still meet. Vectors that share a cell are compared.
+
+Smaller cells hold fewer unlike vectors but part more of those that are alike, which takes more tables.
+The size of the cells follows from how full they are: with more vectors they get smaller, so
+that comparisons grow nearly in step with the table.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlift.llm.components import connected_components, deal_cells, unite, whole_groups
+from launchlift.llm.components import by_group, connected_components, deal_cells, unite, whole_groups
 from launchlift.session import materialize, ship_package
 
 BLOCK_ROWS = 2048
+#: Sizes of cells to choose from, and the share of the pairs at the least cosine that all tables together find.
+SPACINGS = (3.0, 2.5, 2.2, 2.0, 1.8, 1.6, 1.4, 1.2)
+RECALL = 0.975
+#: Sending a vector to a cell costs about as much as comparing so many pairs.
+PAIRS_PER_ROW = 200
 
 
 def nearest_even(x: np.ndarray) -> np.ndarray:
@@ -44,12 +55,61 @@ def cells_of(unit: np.ndarray, tables: int, spacing: float) -> np.ndarray:
     cells = []
     for table in range(tables):
         projected = unit @ draw.normal(size=(unit.shape[1], 16)) / spacing
-        (a, a2), (b, b2) = lattice_points(projected[:, :8]), lattice_points(projected[:, 8:])
+        a, a2, b, b2 = halves_of(projected)
         a, a2, b, b2 = ((p * m).sum(axis=1) for p, m in ((a, mix[0]), (a2, mix[0]), (b, mix[1]), (b2, mix[1])))
         cells += [(h * 1_000_003) ^ (table * 7_919 + unit.shape[1]) for h in (a + b, a2 + b, a + b2)]
     return np.stack(cells, axis=1)
 
 
+def tables_needed(least: float, spacing: float, trials: int = 8000) -> int:
+    """Tables that find a pair with a cosine of ``least`` with probability ``RECALL``, from simulated pairs."""
+    draw = np.random.default_rng(0)
+    one, other = draw.normal(size=(2, trials, 16))
+    other = least * one + math.sqrt(max(0.0, 1 - least**2)) * other
+    first, second = (np.stack(halves_of(x / spacing), axis=1) for x in (one, other))
+    # Two vectors meet if their cells agree in both halves, where one half may be a runner-up on either side.
+    same = (first[:, :, None] == second[:, None, :]).all(axis=-1)
+    a, a2, b, b2 = range(4)
+    meets = np.zeros(trials, bool)
+    for left in ((a, b), (a2, b), (a, b2)):
+        for right in ((a, b), (a2, b), (a, b2)):
+            meets |= same[:, left[0], right[0]] & same[:, left[1], right[1]]
+    found = meets.mean()
+    return 1 if found > RECALL else math.ceil(math.log(1 - RECALL) / math.log(1 - found)) if found else 10**6
+
+
+def halves_of(projected: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Nearest point and runner-up of the first eight coordinates, then of the others."""
+    return *lattice_points(projected[:, :8]), *lattice_points(projected[:, 8:])
+
+
+def choose_cells(distinct: DataFrame, least: float) -> tuple[int, float]:
+    """Number of tables and size of their cells with the least work, from how full one table's cells are."""
+    needed = [tables_needed(least, s) for s in SPACINGS]
+
+    def count(batches):
+        for batch in batches:
+            for _, part, unit in by_length(batch):
+                cells = np.concatenate([cells_of(unit, 1, s)[:, 0] for s in SPACINGS])
+                size = np.repeat(np.arange(len(SPACINGS), dtype=np.int32), part.num_rows)
+                yield pa.RecordBatch.from_pydict({"size": size, "cell": cells})
+
+    cells = distinct.select("vector").mapInArrow(count, "size int, cell long").groupBy("size", "cell").count()
+    # Three cells of one vector may each meet three of another.
+    full = cells.groupBy("size").agg(F.sum("count").alias("rows"), F.sum(F.col("count") * (F.col("count") - 1) * 4.5).alias("pairs")).collect()
+    work = {r["size"]: needed[r["size"]] * (3 * PAIRS_PER_ROW * r["rows"] + r["pairs"]) for r in full}
+    best = min(work, key=work.get, default=0)
+    return needed[best], SPACINGS[best]
+
+
+def by_length(batch: pa.RecordBatch):
+    """Length, rows and unit vectors of the parts of a batch that have vectors of one length."""
+    lengths = np.array(batch.column("vector").value_lengths())
+    for length in np.unique(lengths):
+        part = batch.filter(pa.array(lengths == length))
+        yield length, part, unit_rows(part.column("vector"))
+
+
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as unit rows in double precision; the largest component is scaled out first."""
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
@@ -60,12 +120,10 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
 def hash_vectors(tables: int, spacing: float):
     def run(batches):
         for batch in batches:
-            lengths = np.array(batch.column("vector").value_lengths())
-            for length in np.unique(lengths):
-                part = batch.filter(pa.array(lengths == length))
-                cells = cells_of(unit_rows(part.column("vector")), tables, spacing)
+            for _, part, unit in by_length(batch):
+                cells = cells_of(unit, tables, spacing)
                 lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
-                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("vector"), lists], ["key", "vector", "cells"])
+                yield pa.RecordBatch.from_arrays([part.column("key"), lists], ["key", "cells"])
 
     return run
 
@@ -124,34 +182,34 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, least: float = 0.9, tables: int = 8, spacing: float = 2.5
-) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every row.
 
     Vectors are linked from a cosine of ``least``. Cells find almost all groups; within a group
     every pair is compared, so its links are complete. Equal vectors are searched once and linked
-    whatever the cells. ``spacing`` is the size of a cell: for a much larger table take a smaller
-    one and more ``tables``. Vectors without a direction and vectors of different length aren't
-    linked. An empty table gives an empty result; other columns don't matter.
+    whatever the cells. Vectors without a direction and vectors of different length aren't
+    linked. Rows may share an id or have none; each is a vector of its own. A component is named by the
+    smallest id in it, and null if it has none; rows whose id is null are ``kept`` only then. An
+    empty table gives an empty result; other columns don't matter.
     """
-    spark = vectors.sparkSession
-    ship_package(spark)
+    ship_package(vectors.sparkSession)
     rows = vectors.select("vec_id", F.col("embedding").alias("vector"))
     good = rows.where(usable(F.col("vector")))
-    distinct = materialize(good.groupBy("vector").agg(F.min("vec_id").alias("key"), F.count(F.lit(1)).alias("copies")))
-    kind = distinct.schema["vector"].dataType.simpleString()
-    hashed = distinct.select("key", "vector").mapInArrow(hash_vectors(tables, spacing), f"key long, vector {kind}, cells array<long>")
-    members = hashed.select("key", "vector", F.explode(F.array_distinct("cells")).alias("cell"))
-    reached = connected_components(deal_cells(members, BLOCK_ROWS).mapInArrow(link_alike(least), "a long, b long"))
-    grouped = distinct.join(reached, F.col("key") == F.col("node")).select(F.col("component").alias("cell"), "key", "copies", "vector")
-    counted = deal_cells(grouped, BLOCK_ROWS).mapInArrow(count_alike(least), "key long, found long")
+    distinct = good.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    distinct = materialize(distinct.withColumn("key", F.monotonically_increasing_id()))
+    hashed = distinct.select("key", "vector").mapInArrow(hash_vectors(*choose_cells(distinct, least)), "key long, cells array<long>")
+    members = hashed.select("key", F.explode(F.array_distinct("cells")).alias("cell"))
+    # Vectors follow their keys only into cells that others are in too.
+    together = by_group(deal_cells(members, BLOCK_ROWS).join(distinct.select("key", "vector"), "key"))
+    reached = connected_components(together.mapInArrow(link_alike(least), "a long, b long"))
+    placed = distinct.join(reached.withColumnRenamed("node", "key"), "key", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "key")))
+    grouped = placed.select(F.col("component").alias("cell"), "key", "copies", "vector")
+    counted = by_group(deal_cells(grouped, BLOCK_ROWS)).mapInArrow(count_alike(least), "key long, found long")
     others = counted.groupBy("key").agg(F.sum("found").alias("found"))
-    classes = (
-        distinct.join(reached.withColumnRenamed("node", "key"), "key", "left")
-        .join(others, "key", "left")
-        .select("vector", (F.col("copies") - 1 + F.coalesce("found", F.lit(0))).alias("n_links"), F.coalesce("component", "key").alias("component_id"))
-    )
+    named = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    n_links = F.col("copies") - 1 + F.coalesce("found", F.lit(0))
+    classes = placed.join(others, "key", "left").join(named, "component").select("vector", n_links.alias("n_links"), "component_id")
     linked = good.join(classes, "vector").select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable(F.col("vector"))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

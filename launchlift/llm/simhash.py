@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from launchlift.llm.components import connected_components, deal_cells, unite, whole_groups
+from launchlift.llm.components import by_group, connected_components, deal_cells, unite, whole_groups
 from launchlift.llm.corpus import document_key, map_texts, with_key
 from launchlift.session import materialize, ship_package
 
@@ -182,7 +182,7 @@ def components_of(marked: DataFrame, distance: int) -> DataFrame:
     plan = search_plan(distinct, distance)
     if not plan:
         return distinct.withColumn("component", F.col("bits"))
-    dealt = deal_cells(candidate_cells(distinct, plan), BLOCK_ROWS)
+    dealt = by_group(deal_cells(candidate_cells(distinct, plan), BLOCK_ROWS))
     reached = connected_components(dealt.mapInArrow(link_close(distance), "a long, b long"))
     named = distinct.join(reached, F.col("bits") == F.col("node"), "left")
     return named.select("bits", F.coalesce("component", "bits").alias("component"))
