@@ -1,8 +1,8 @@
 """Per-window scaling statistics, the control fallback, z-scores and window status.
 
 Statistics use a window's untrimmed training months only, so values in forecast months
-never leak into the scaling. Every aggregate is keyed by the window; rows of one window
-come from one series and meet after a single exchange.
+never leak into the scaling. A series has few months, so it travels as one row of arrays to its
+windows, each of which takes its statistics from a slice: no window is spread out into rows.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchlift import settings as S
+from launchlift.functions.columns import array_mean, array_variance, months_between_int
 from launchlift.operators.windows import WINDOW_KEY
 
 
@@ -20,7 +21,7 @@ def _fallback():
     return (F.col("proxy_A") + F.col("proxy_B")) / 2
 
 
-def window_facts(windows: DataFrame, rows: DataFrame) -> DataFrame:
+def window_facts(windows: DataFrame, valid: DataFrame) -> DataFrame:
     """One row per window with its training statistics, fallback flag and status.
 
     ``sd_*`` are sample standard deviations (n - 1) over all training months. The
@@ -29,23 +30,20 @@ def window_facts(windows: DataFrame, rows: DataFrame) -> DataFrame:
     windows under 18 raw months), ``constant_target``, ``constant_fallback``,
     ``too_few_trimmed`` (under 18 kept months), ``missing_forecast_rows``, else ``ok``.
     """
-    train = F.col("role") == "train"
-
-    def tr(c):
-        return F.when(train, c)
-
-    stats = rows.groupBy(*WINDOW_KEY).agg(
-        F.avg(tr(F.col("proxy_A"))).alias("mu_A"),
-        F.stddev_samp(tr(F.col("proxy_A"))).alias("sd_A"),
-        F.avg(tr(F.col("proxy_B"))).alias("mu_B"),
-        F.stddev_samp(tr(F.col("proxy_B"))).alias("sd_B"),
-        F.avg(tr(F.col("control_market"))).alias("mu_C"),
-        F.stddev_samp(tr(F.col("control_market"))).alias("sd_C"),
-        F.avg(tr(_fallback())).alias("mu_F"),
-        F.stddev_samp(tr(_fallback())).alias("sd_F"),
-        F.count_if(F.col("role") == "forecast").alias("n_forecast_rows"),
-    )
-    f = windows.join(stats, WINDOW_KEY, "left")
+    months = F.struct("row_index", "proxy_A", "proxy_B", "control_market")
+    series = valid.groupBy("series_id").agg(F.min("date").alias("_first"), F.array_sort(F.collect_list(months)).alias("_months"))
+    before = F.greatest(months_between_int(F.col("train_start"), F.col("_first")), F.lit(0))
+    f = windows.join(series, "series_id").withColumn("_raw", F.slice("_months", before + 1, F.col("n_raw")))
+    values = {
+        "A": lambda m: m["proxy_A"], "B": lambda m: m["proxy_B"], "C": lambda m: m["control_market"],
+        "F": lambda m: (m["proxy_A"] + m["proxy_B"]) / 2,
+    }
+    stats = {}
+    for name, value in values.items():
+        stats |= {f"mu_{name}": array_mean(F.transform("_raw", value)), f"sd_{name}": F.sqrt(array_variance(F.transform("_raw", value)))}
+    last = F.add_months("_first", F.size("_months") - 1)
+    stats["n_forecast_rows"] = F.size(F.filter("forecast_dates", lambda d: d.between(F.col("_first"), last)))
+    f = f.select(*windows.columns, *[c.alias(name) for name, c in stats.items()])
     def low(c):
         return F.col(c).isNull() | (F.col(c) < F.lit(S.MIN_STD))
 

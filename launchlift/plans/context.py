@@ -62,7 +62,7 @@ class StudyContext:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return materialize(SC.window_facts(self.windows, self.rows))
+        return materialize(SC.window_facts(self.windows, self.valid))
 
     @cached_property
     def stats(self) -> DataFrame:

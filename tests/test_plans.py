@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchlift import jobs
+from launchlift.operators import scaling as SC
 from launchlift.plans.bayes import BayesianRun
 from launchlift.plans.context import StudyContext
 from launchlift.sources.tables import read_table
@@ -43,3 +44,9 @@ def test_fit_is_one_grouped_pandas_stage_over_explicit_buckets(spark, small):
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "RoundRobinPartitioning" not in plan
     assert "hashpartitioning(bucket" not in plan
+
+
+def test_window_statistics_join_each_series_once(spark, small):
+    ctx = StudyContext(read_table(spark, small, "monthly_panel"), read_table(spark, small, "studies"))
+    plan = _plan(SC.window_facts(ctx.windows, ctx.valid))
+    assert plan.count("Join") == 1 and "Generate" not in plan
