@@ -24,6 +24,9 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 CHUNK = 256
+#: Values whose running sum is taken at once, and characters whose counts share a number.
+BLOCK = 64
+PACKED = 12
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,22 @@ ALLOWED = (
 )
 
 
+def running_sums(values: Column) -> Column:
+    """For every value the sum of those before it.
+
+    Arrays can only be extended by copying them, so sums run within blocks of 64 values, then over the blocks.
+    """
+
+    def run(numbers: Column, start: Column) -> Column:
+        return F.aggregate(numbers, F.array(start), lambda done, v: F.concat(done, F.array(F.element_at(done, -1) + v)))
+
+    last = F.floor((F.size(values) - 1) / BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(values, b * BLOCK + 1, F.lit(BLOCK)))
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, v: a + v))
+    before = F.slice(run(totals, F.lit(0)), F.lit(1), last + 1)
+    return F.flatten(F.zip_with(blocks, before, lambda block, start: F.slice(run(block, start), F.lit(1), F.size(block))))
+
+
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """``start, end, kind, found`` of the leftmost matches that don't overlap, in code points.
 
@@ -55,32 +74,33 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     order = F.lit(KINDS.index(kind))
     empty = F.array().cast("array<struct<start:int,kind:int,end:int,found:string>>")
+    # An array of one binds the pairs, so that the text is searched once.
+    pairs = F.zip_with(
+        F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(F.char_length(g).alias("gap"), F.char_length(m).alias("size"), m.alias("found"))
+    )
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["found"])
-        span = F.struct(start.alias("start"), order.alias("kind"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(pairs: Column) -> Column:
+        before = running_sums(F.transform(pairs, lambda p: p["gap"] + p["size"]))
+        return F.zip_with(
+            pairs, before, lambda p, at: F.struct(
+                (at + p["gap"]).alias("start"), order.alias("kind"), (at + p["gap"] + p["size"]).alias("end"), p["found"].alias("found")
+            )
+        )
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("found")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(pairs), place), F.lit(0))).otherwise(empty)
 
 
 def plogp(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(F.greatest(count, F.lit(1)).cast("double"))).otherwise(F.lit(0.0))
 
 
-def occurrences(string: Column, character: Column) -> Column:
-    return F.length(string) - F.length(F.replace(string, character, F.lit("")))
-
-
 def highest_entropy(string: Column) -> Column:
-    """Highest Shannon entropy, in bits per character, of any window of the string.
+    """Highest Shannon entropy, in bits per character, of any window of an ASCII string.
 
     With counts c of the characters in a window of w, it is log2(w) minus the sum of c log2(c)
-    over w. A step changes two counts alone, so only their terms of the sum are exchanged.
-    Long strings are read in chunks that overlap by a window less one.
+    over w. A step raises the count of the character that enters and lowers that of the one that
+    leaves, so only their terms of the sum are exchanged. The counts are kept in five bits each,
+    twelve to a number. Long strings are read in chunks that overlap by a window less one.
     """
     stride = CHUNK - WINDOW + 1
     chunks = F.transform(
@@ -88,16 +108,30 @@ def highest_entropy(string: Column) -> Column:
         lambda k: F.substr(string, k * stride + 1, F.lit(CHUNK)),
     )
 
+    def count_of(counts: Column, code: Column) -> Column:
+        packed = F.get(counts, F.floor(code / PACKED).cast("int"))
+        return F.call_function("shiftright", packed, code % PACKED * 5).bitwiseAND(F.lit(31))
+
+    def changed(counts: Column, code: Column, by: Column) -> Column:
+        unit = F.call_function("shiftleft", F.lit(1).cast("long"), code % PACKED * 5) * by
+        return F.transform(counts, lambda packed, i: packed + F.when(i == F.floor(code / PACKED), unit).otherwise(0))
+
     def of_chunk(chunk: Column) -> Column:
         def slide(state: Column, i: Column) -> Column:
-            stay = F.substr(chunk, F.greatest(i - WINDOW + 1, F.lit(1)), F.least(i - 1, F.lit(WINDOW - 1)))
-            into = occurrences(stay, F.substr(chunk, i, F.lit(1)))
-            out = occurrences(stay, F.substr(chunk, F.greatest(i - WINDOW, F.lit(1)), F.lit(1)))
-            leaving = F.when(i > WINDOW, plogp(out + 1) - plogp(out)).otherwise(F.lit(0.0))
-            total = state["total"] + plogp(into + 1) - plogp(into) - leaving
-            return F.struct(total.alias("total"), F.when(i >= WINDOW, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-        start = F.struct(F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
+            full = i > WINDOW
+            enters, leaves = F.ascii(F.substr(chunk, i, F.lit(1))), F.ascii(F.substr(chunk, F.greatest(i - WINDOW, F.lit(1)), F.lit(1)))
+            out = count_of(state["counts"], leaves)
+            left = F.when(full, changed(state["counts"], leaves, F.lit(-1))).otherwise(state["counts"])
+            into = count_of(state["counts"], enters) - (full & (enters == leaves)).cast("int")
+            total = state["total"] - F.when(full, plogp(out) - plogp(out - 1)).otherwise(F.lit(0.0)) + plogp(into + 1) - plogp(into)
+            return F.struct(
+                changed(left, enters, F.lit(1)).alias("counts"),
+                total.alias("total"),
+                F.when(i >= WINDOW, F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
+            )
+
+        none = F.array_repeat(F.lit(0).cast("long"), 128 // PACKED + 1)
+        start = F.struct(none.alias("counts"), F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
         steps = F.sequence(F.lit(1), F.char_length(chunk))
         return F.aggregate(steps, start, slide, lambda s: F.log2(F.lit(float(WINDOW))) - s["least"] / WINDOW)
 

@@ -1,12 +1,13 @@
 """Web archives in WARC format: written once per payload, repeats as revisit records.
 
-Headers alone are shuffled to find, for each payload digest, the record that keeps the
-payload; the others refer to it. Archives are text files of records one after another, gzip
+Headers alone are shuffled by payload digest to find the record that keeps the payload; the others
+refer to it. Payloads follow by page, so a payload that many pages share burdens no task. Archives are text files of records one after another, gzip
 by default, written and read by Spark in any store that it reaches.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from launchlift.session import ship_package
+from launchlift.session import materialize, ship_package
 
 RECORD_ID = "urn:page:"
 BLOCK_START = "\r\n\r\n"
@@ -33,37 +34,35 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), *BASE_32)
 
 
-def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``page_id, url, html`` with digest, size, record type and, for revisits, the page referred to.
+def payloads(pages: DataFrame) -> DataFrame:
+    """``page_id, url, html`` with the payload's digest and size; null urls and payloads are empty ones."""
+    rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
+    return rows.select("*", payload_digest(F.col("html")).alias("payload_digest"), F.octet_length("html").cast("long").alias("payload_bytes"))
+
+
+def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """``id, digest, refers_to`` of every page whose payload another one keeps.
 
-    Of equal payloads of at least ``min_bytes``, the one with the largest page id is the response.
+    Of equal payloads of at least ``min_bytes``, the one with the largest page id is kept. Pages without
+    an id refer to one that has one, if there is any; else each keeps its payload.
     """
-    rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.select("*", payload_digest(F.col("html")).alias("payload_digest"), F.octet_length("html").cast("long").alias("payload_bytes"))
-    repeated = (
-        rows.where(F.col("payload_bytes") >= min_bytes)
-        .groupBy("payload_digest")
-        .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("records"))
-        .where("records > 1")
-        .drop("records")
-    )
-    joined = rows.join(repeated, "payload_digest", "left")
-    revisit = (F.col("payload_bytes") >= min_bytes) & (F.col("page_id") < F.col("original"))
-    kind = F.when(revisit, "revisit").otherwise("response")
-    return joined.select(*rows.columns, kind.alias("record_type"), F.when(revisit, F.col("original")).alias("refers_to"))
+    large = headers.where(F.col("payload_bytes") >= min_bytes).select(F.col("page_id").alias("id"), F.col("payload_digest").alias("digest"))
+    kept = large.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("records")).where("records > 1")
+    others = large.distinct().join(kept.drop("records"), "digest")
+    return others.where(~F.col("id").eqNullSafe(F.col("refers_to"))).select("id", "digest", "refers_to")
 
 
 def record_text(date: str) -> Column:
     """A whole record without the two line ends after it; a revisit has the response's header alone."""
-    revisit = F.col("record_type") == "revisit"
+    revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "payload_bytes", F.lit(BLOCK_START)
     )
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("html")))
     lines = [
         F.lit("WARC/1.1"),
-        F.concat(F.lit("WARC-Type: "), "record_type"),
-        F.concat(F.lit(f"WARC-Record-ID: <{RECORD_ID}"), "page_id", F.lit(">")),
+        F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
+        F.concat(F.lit(f"WARC-Record-ID: <{RECORD_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"\s+", "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "payload_digest"),
@@ -76,14 +75,22 @@ def record_text(date: str) -> Column:
 
 
 def write_archives(
-    pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z", min_bytes: int = 0, records_per_file: int = 20_000
+    pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z", min_bytes: int = 0, archive_bytes: int = 2**27
 ) -> None:
     """Write a record per row of ``pages(page_id, url, html)`` into archives in the new folder ``path``.
 
-    Null urls and payloads are written as empty ones. ``date`` is that of all records.
+    Null urls and payloads are written as empty ones. Rows may share an id; those without one have an
+    empty record name. ``date`` is that of all records. Archives hold about ``archive_bytes`` of
+    payload, before compression, or less.
     """
-    records = resolve_revisits(pages, min_bytes).select(record_text(date).alias("record"))
-    records.write.option("lineSep", BLOCK_START).option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(path)
+    rows = payloads(pages)
+    headers = materialize(rows.select("page_id", "payload_digest", "payload_bytes"))
+    total = headers.agg(F.sum("payload_bytes")).first()[0] or 0
+    archives = max(math.ceil(total / archive_bytes), 2 * pages.sparkSession.sparkContext.defaultParallelism)
+    revisits = resolve_revisits(headers, min_bytes)
+    same = F.col("page_id").eqNullSafe(F.col("id")) & (F.col("payload_digest") == F.col("digest"))
+    records = rows.repartition(archives, "page_id", "payload_digest").join(revisits, same, "left").select(record_text(date).alias("record"))
+    records.write.option("lineSep", BLOCK_START).option("compression", "gzip").text(path)
 
 
 def parse_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -123,7 +130,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records of all archives in a folder, each with its payload; revisits have none of their own."""
     ship_package(spark)
     schema = f"{HEADER_COLUMNS}, html string"
-    page = lambda name: int(name.strip("<>").removeprefix(RECORD_ID)) if name else None
+    page = lambda name: int(number) if (number := name.strip("<>").removeprefix(RECORD_ID)) else None
 
     def read(batches):
         for batch in batches:
@@ -140,7 +147,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                             "record_type": kind,
                             "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:"),
                             "payload_bytes": length if kind == "revisit" else len(payload),
-                            "refers_to": page(headers.get("WARC-Refers-To")),
+                            "refers_to": page(headers.get("WARC-Refers-To", "")),
                             "html": None if kind == "revisit" else payload.decode(),
                         }
                     )
