@@ -8,6 +8,7 @@ whose window exceeds its class's threshold is a secret, unless the allow-list ha
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,18 +51,18 @@ ALLOWED = (
 )
 
 
-def running_sums(values: Column) -> Column:
-    """For every value the sum of those before it.
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every whole number what ``combine`` makes of 0 and those before it.
 
-    Arrays can only be extended by copying them, so sums run within blocks of 64 values, then over the blocks.
+    Arrays can only be extended by copying them, so values run within blocks of 64, then over the blocks.
     """
 
     def run(numbers: Column, start: Column) -> Column:
-        return F.aggregate(numbers, F.array(start), lambda done, v: F.concat(done, F.array(F.element_at(done, -1) + v)))
+        return F.aggregate(numbers, F.array(start), lambda done, v: F.concat(done, F.array(combine(F.element_at(done, -1), v))))
 
     last = F.floor((F.size(values) - 1) / BLOCK).cast("int")
     blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(values, b * BLOCK + 1, F.lit(BLOCK)))
-    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, v: a + v))
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
     before = F.slice(run(totals, F.lit(0)), F.lit(1), last + 1)
     return F.flatten(F.zip_with(blocks, before, lambda block, start: F.slice(run(block, start), F.lit(1), F.size(block))))
 
@@ -80,7 +81,7 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     )
 
     def place(pairs: Column) -> Column:
-        before = running_sums(F.transform(pairs, lambda p: p["gap"] + p["size"]))
+        before = running(F.transform(pairs, lambda p: p["gap"] + p["size"]), lambda a, b: a + b)
         return F.zip_with(
             pairs, before, lambda p, at: F.struct(
                 (at + p["gap"]).alias("start"), order.alias("kind"), (at + p["gap"] + p["size"]).alias("end"), p["found"].alias("found")
@@ -176,19 +177,14 @@ def written(spans: Column) -> Column:
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with ``mark`` in place of every secret; overlapping spans share one mark."""
 
-    def merge(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        own = F.struct(span["start"].alias("start"), span["end"].alias("end"))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        return F.when((F.size(done) > 1) & (span["start"] < last["end"]), F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
-            F.concat(done, F.array(own))
-        )
-
-    begin = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")))
-    cuts = F.aggregate(spans, begin, merge)
-    after = F.concat(F.slice(F.transform(cuts, lambda c: c["start"]), F.lit(2), F.size(cuts)), F.array(F.char_length(text)))
-    pieces = F.zip_with(cuts, after, lambda c, until: F.substr(text, c["end"] + 1, until - c["end"]))
-    return F.when(F.size(spans) > 0, F.array_join(pieces, mark)).otherwise(text)
+    # What lies between a span and the furthest end of those before it stays; none does if they overlap.
+    before = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    kept = F.zip_with(
+        spans, before, lambda s, end: F.when(s["start"] >= end, F.concat(F.substr(text, end + 1, s["start"] - end), F.lit(mark))).otherwise("")
+    )
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+    rest = F.substr(text, last + 1, F.char_length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(kept, ""), rest)).otherwise(text)
 
 
 def redact(docs: DataFrame) -> DataFrame:
