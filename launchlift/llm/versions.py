@@ -132,3 +132,29 @@ def fingerprints(digests: DataFrame, keys: list[str]) -> DataFrame:
         F.array_sort("cells"), lambda c: F.concat(F.hex(c["cell"]), F.lit(":"), F.hex(c["count"]), F.lit(":"), F.right(F.lpad(F.hex(c["digest"]), 8, "0"), F.lit(8)))
     )
     return sketches(added, keys).select(*keys, F.lower(F.array_join(written, ",")).alias("fingerprint"))
+
+
+def compare_versions(docs: DataFrame, text: str, edited: str, next: str) -> DataFrame:
+    """Fingerprints of every text and its edited version, and how alike the text is to that and to the next one.
+
+    The arguments name the columns with the three texts, of which none may be null. Returns
+    ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next`` for every
+    row, whatever ids the rows share or lack.
+    """
+    digests = materialize(
+        docs.select(
+            F.monotonically_increasing_id().alias("key"),
+            "doc_id",
+            F.char_length(text).cast("long").alias("n_chars"),
+            F.sha2(edited, 256).alias("edited_sha256"),
+            *[paragraph_digests(F.col(c)).alias(name) for name, c in (("text", text), ("edited", edited), ("next", next))],
+        )
+    )
+    pairs = F.array(*[F.struct(F.lit(k).alias("kind"), F.col("text").alias("left"), F.col(k).alias("right")) for k in ("edited", "next")])
+    alike = likeness(digests.select("key", F.inline(pairs)), ["key", "kind"])
+    own = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("digests")) for k in ("text", "edited")])
+    prints = fingerprints(digests.select("key", F.inline(own)).repartition("key"), ["key", "kind"])
+    pick = lambda value, kind: F.max(F.when(F.col("kind") == kind, F.col(value)))
+    alike = alike.groupBy("key").agg(pick("likeness", "edited").alias("near_edited"), pick("likeness", "next").alias("near_next"))
+    prints = prints.groupBy("key").agg(pick("fingerprint", "text").alias("fingerprint"), pick("fingerprint", "edited").alias("edited_fingerprint"))
+    return digests.select("key", "doc_id", "n_chars", "edited_sha256").join(prints, "key").join(alike, "key").drop("key")
