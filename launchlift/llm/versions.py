@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlift.session import materialize
+from launchlift.session import materialize, release_shuffles
 
 #: Each digest is in one cell of each of three parts of this many.
 PART = 16
@@ -89,6 +89,7 @@ def difference(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """
     solved, stuck = None, pairs
     for attempt in range(ATTEMPTS):
+        release_shuffles(pairs.sparkSession)
         stuck = stuck.repartition(*keys)  # all groups below are within a pair, so this is the only shuffle
         both = F.concat(
             F.transform("left", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("sign"))),

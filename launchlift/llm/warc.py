@@ -88,8 +88,10 @@ def write_archives(
     total = headers.agg(F.sum("payload_bytes")).first()[0] or 0
     archives = max(math.ceil(total / archive_bytes), 2 * pages.sparkSession.sparkContext.defaultParallelism)
     revisits = resolve_revisits(headers, min_bytes)
-    same = F.col("page_id").eqNullSafe(F.col("id")) & (F.col("payload_digest") == F.col("digest"))
-    records = rows.repartition(archives, "page_id", "payload_digest").join(revisits, same, "left").select(record_text(date).alias("record"))
+    # The hash of id and digest stands for both, so that rows without an id are spread, and shuffled once.
+    revisits = revisits.select(F.xxhash64("id", "digest").alias("page"), "refers_to")
+    spread = rows.withColumn("page", F.xxhash64("page_id", "payload_digest")).repartition(archives, "page")
+    records = spread.join(revisits, "page", "left").select(record_text(date).alias("record"))
     records.write.option("lineSep", BLOCK_START).option("compression", "gzip").text(path)
 
 
