@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import gc
 import os
 import shutil
 import tempfile
@@ -80,3 +81,13 @@ def materialize(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so when the driver collects garbage, which may take long to happen by itself. Worth
+    calling between the steps of a job that shuffles whole texts.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
