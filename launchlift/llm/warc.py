@@ -89,9 +89,11 @@ def write_archives(
     archives = max(math.ceil(total / archive_bytes), 2 * pages.sparkSession.sparkContext.defaultParallelism)
     revisits = resolve_revisits(headers, min_bytes)
     # The hash of id and digest stands for both, so that rows without an id are spread, and shuffled once.
-    revisits = revisits.select(F.xxhash64("id", "digest").alias("page"), "refers_to")
+    revisits = revisits.select(F.xxhash64("id", "digest").alias("page"), "digest", "refers_to")
     spread = rows.withColumn("page", F.xxhash64("page_id", "payload_digest")).repartition(archives, "page")
-    records = spread.join(revisits, "page", "left").select(record_text(date).alias("record"))
+    joined = spread.join(revisits, "page", "left")
+    joined = joined.withColumn("refers_to", F.when(F.col("digest") == F.col("payload_digest"), F.col("refers_to")))
+    records = joined.select(record_text(date).alias("record"))
     records.write.option("lineSep", BLOCK_START).option("compression", "gzip").text(path)
 
 
