@@ -18,6 +18,7 @@ from launchlift.operators import backtest as BT
 from launchlift.operators import forecast as FC
 from launchlift.operators import impact as IM
 from launchlift.operators import lift as LF
+from launchlift.operators import markets as MK
 from launchlift.operators import members as MB
 from launchlift.operators import mixing as MX
 from launchlift.operators import panel as P
@@ -680,6 +681,30 @@ def restated_lift(spark, root, before: dt.datetime = dt.datetime(2025, 7, 1)):
     return both.withColumn("change_hl", F.round(F.col("delta_now") - F.col("delta_then"), 3))
 
 
+def _clean_lines(spark, root) -> DataFrame:
+    current = MB.dedupe_member_sales(read_table(spark, root, "member_sales"))
+    return MB.clean_lines(MB.classify_lines(current, read_table(spark, root, "products"), read_table(spark, root, "markets")))
+
+
+def unit_slips(spark, root, out: str | None = None):
+    """Clean sales lines that were reported 100 times too large, with their typical and corrected volume.
+
+    Writes all clean lines with these corrected, to build member panels from.
+    """
+    marked = materialize(MK.with_typical_volume(_clean_lines(spark, root)))
+    with sinks.new_version(spark, out or output_dir(spark, "unit_slips")) as version:
+        sinks.write_table(MK.corrected_volume(marked).select(*MB.LINE_COLUMNS), f"{version}/clean_lines")
+    return marked.where("is_slip").select(
+        "line_id", "market_id", "month", "item_code", "outlet_code", "volume_hl", "typical_hl",
+        (F.col("volume_hl") / MK.SLIP_FACTOR).alias("corrected_hl"),
+    )
+
+
+def incremental_share(spark, root):
+    """How much of the new products' sales was additional in each market, and how much came from existing products."""
+    return MK.incremental_share(_clean_lines(spark, root), read_table(spark, root, "products"), market_lift_from_members(spark, root))
+
+
 # ---- Bayesian structural time-series fit ---------------------------------------------------
 
 
