@@ -755,6 +755,22 @@ def measure_lift(spark, root):
     return _bayes(spark, root, ("impact",)).impact().table.select(*IM.IMPACT_COLUMNS)
 
 
+def cumulative_lift(spark, root, out: str | None = None):
+    """Total volume each launch has added since it began, against a baseline from before the launch alone.
+
+    Also writes which studies were skipped or failed, and why.
+    """
+    ctx = _ctx(spark, root)
+    found = MT.cumulative_lift(ctx.valid, ctx.studies)
+    set_aside = ctx.studies.select("study_id").join(found.windows, "study_id", "left").fillna("invalid_panel", ["outcome"])
+    with sinks.new_version(spark, out or output_dir(spark, "cumulative_lift")) as version:
+        sinks.write_table(set_aside.where("outcome != 'fitted'"), f"{version}/not_fitted")
+    return found.table.select(
+        "study_id", "month", F.col("actual_mean").alias("cum_actual"), F.col("delta_mean").alias("cum_mean"),
+        F.col("delta_lower").alias("cum_lower"), F.col("delta_upper").alias("cum_upper"), "prob_positive",
+    )
+
+
 def write_study_outputs(spark, ctx: StudyContext, run, out: str) -> dict:
     """Write everything a study run delivers under ``out``.
 

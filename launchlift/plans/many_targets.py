@@ -22,13 +22,12 @@ def impact_windows(panel: DataFrame, studies: DataFrame) -> DataFrame:
 
 
 def lift_draws(windows: DataFrame, draws: DataFrame) -> DataFrame:
-    return LF.lift_draws(TG.counterfactual(windows, draws), windows.select("study_id", "month", "actual"))
+    return LF.lift_draws(TG.counterfactual(windows, draws), TG.actuals(windows))
 
 
 def lift_by_product(windows: DataFrame, studies: DataFrame, draws: DataFrame, fitted: DataFrame) -> DataFrame:
     """One row per study, month and product; ``draws`` and ``fitted`` are standardised."""
-    actuals = windows.select("study_id", "month", "actual")
-    lift = LF.lift_summary(TG.counterfactual(windows, draws), actuals, studies)
+    lift = LF.lift_summary(TG.counterfactual(windows, draws), TG.actuals(windows), studies)
     return TG.product_lift(lift, TG.attribute(windows, fitted), studies)
 
 
@@ -50,18 +49,37 @@ class FittedLift:
     windows: DataFrame
 
 
+def bayesian_fit(windows: DataFrame, seed: int = 0) -> DataFrame:
+    """Joint fit of all targets of every ok window of :func:`launchlift.operators.targets.fit_ready`."""
+    rows = BF.with_seed(TG.model_rows(windows), seed)
+    parallelism = windows.sparkSession.sparkContext.defaultParallelism
+    return materialize(BF.fit_windows(rows, windows.where("status = 'ok'"), parallelism))
+
+
+def outcomes(windows: DataFrame, fit: DataFrame) -> DataFrame:
+    """What became of every window: the reason it was skipped, ``failed`` with its message, or ``fitted``."""
+    status = fit.where("kind = 'status'").select(*WINDOW_KEY, "message")
+    outcome = F.when(F.col("status") != "ok", F.col("status")).when(F.col("message") == "ok", "fitted").otherwise("failed")
+    found = windows.select(*WINDOW_KEY, "month", "status").join(status, WINDOW_KEY, "left")
+    return found.select("study_id", "window_end", "month", outcome.alias("outcome"), F.when(outcome == "failed", F.col("message")).alias("message"))
+
+
 def from_bayesian_fit(panel: DataFrame, studies: DataFrame, seed: int = 0) -> FittedLift:
     """Fit all targets of each window jointly. R-hat compares the chains' draws of the month's lift."""
     windows = impact_windows(panel, studies)
-    ok = windows.where("status = 'ok'")
-    rows = BF.with_seed(TG.model_rows(windows), seed)
-    fit = materialize(BF.fit_windows(rows, ok, panel.sparkSession.sparkContext.defaultParallelism))
+    fit = bayesian_fit(windows, seed)
     draws = fit.where("kind = 'draws'")
     rhat = lift_draws(windows, draws).select("study_id", "window_end", chains_rhat(F.col("lift"), BF.CHAINS).alias("rhat"))
     rhat = materialize(rhat.withColumn("converged", ~F.isnan("rhat") & (F.col("rhat") <= MAX_RHAT)))
     table = lift_by_product(windows, studies, draws, fit.where("kind = 'fitted'")).join(rhat, ["study_id", "window_end"])
-    status = fit.where("kind = 'status'").select(*WINDOW_KEY, "message")
-    outcome = F.when(F.col("status") != "ok", F.col("status")).when(F.col("message") == "ok", "fitted").otherwise("failed")
-    report = windows.select(*WINDOW_KEY, "month", "status").join(status, WINDOW_KEY, "left").join(rhat, ["study_id", "window_end"], "left")
-    report = report.select("study_id", "month", outcome.alias("outcome"), F.when(outcome == "failed", F.col("message")).alias("message"), "rhat", "converged")
+    report = outcomes(windows, fit).join(rhat, ["study_id", "window_end"], "left").drop("window_end")
     return FittedLift(table, report)
+
+
+def cumulative_lift(valid: DataFrame, studies: DataFrame, seed: int = 0) -> FittedLift:
+    """Total added since each launch, by month, against a baseline fitted to the months before it alone."""
+    windows = materialize(TG.launch_windows(TG.wide_series(valid, studies)))
+    fit = bayesian_fit(windows, seed)
+    totals = TG.accumulated(TG.counterfactual(windows, fit.where("kind = 'draws'")))
+    so_far = TG.actuals(windows).select("study_id", "month", F.col("actual_so_far").alias("actual"))
+    return FittedLift(LF.lift_summary(totals, so_far, studies), outcomes(windows, fit).drop("window_end", "month"))

@@ -73,7 +73,7 @@ def _made_up(spark, n_studies=3, targets=("total_wine", "proxy_B", "cider"), mon
     for series in range(n_studies):
         for t in range(months):
             month = dt.date(2019 + t // 12, t % 12 + 1, 1)
-            values = {m: 500 + 3 * t + 80 * np.sin(t / 2 + k) + draw.normal(0, 10) for k, m in enumerate(targets)}
+            values = {m: 500 + 3 * t + 80 * np.sin(np.pi * t / 6 + k) + draw.normal(0, 10) for k, m in enumerate(targets)}
             values[S.CONTROL_COLUMN] = 900 + 2 * t + draw.normal(0, 20)
             values[S.ACTUAL_COLUMN] = sum(values[m] for m in targets) + (50 if t >= 50 else 0)
             rows += [(series, month, m, float(v)) for m, v in values.items()]
@@ -124,3 +124,22 @@ def test_a_stopped_job_leaves_the_earlier_version_current(spark, scratch):
     assert sinks.current_version(spark, out) == version
     jobs.many_target_lift(spark, scratch, out)
     assert sinks.current_version(spark, out) != version
+
+
+def test_lift_since_launch_accumulates(spark):
+    """The made-up total exceeds the targets by 50 a month from the launch in 2023-03 on."""
+    targets = S.PROXY_COLUMNS
+    panel, studies = _made_up(spark, n_studies=3, targets=targets, months=66)
+    wide = panel.groupBy("series_id", F.col("month").alias("date")).pivot("measure", list(S.MEASURES)).agg(F.first("value"))
+    studies = studies.withColumn("launch_date", F.when(F.col("study_id") == 2, F.lit(dt.date(2020, 1, 1))).otherwise(F.col("launch_date")))
+    found = MT.cumulative_lift(wide, studies)
+    assert {r["study_id"]: r["outcome"] for r in found.windows.collect()} == {0: "fitted", 1: "fitted", 2: "too_few_rows"}
+    rows = found.table.toPandas().sort_values(["study_id", "month"])
+    totals = panel.where("measure = 'total_portfolio'").toPandas().set_index(["series_id", "month"])["value"]
+    assert len(rows) == 2 * 16
+    for series, own in rows.groupby("study_id"):
+        since = totals.loc[series].sort_index().loc[dt.date(2023, 3, 1) :].cumsum()
+        np.testing.assert_allclose(own["actual_mean"], since)
+        true = 50 * np.arange(1, 17)
+        assert ((own["delta_lower"] <= true) & (true <= own["delta_upper"])).mean() > 0.5
+        assert (np.diff(own["delta_upper"] - own["delta_lower"]) > 0).mean() > 0.8
