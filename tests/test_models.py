@@ -13,6 +13,7 @@ from launchlift.operators import panel as P
 from launchlift.plans import forecasters as FM
 from launchlift.plans.context import StudyContext
 from launchlift.sources.tables import PANEL_CSV_OPTIONS, SchemaError, read_table
+from launchlift.sources import sinks
 from tests import oracle
 
 
@@ -71,7 +72,7 @@ def test_panel_from_csv_files_with_different_column_orders(spark, small, scratch
     got = jobs.panel_from_csv(spark, f"{scratch}/*", out=f"{scratch}/out")
     want = jobs.prepare_panel(spark, small).select(got.columns)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
-    rejected = P.rejected_series(spark.read.parquet(f"{scratch}/out/issues")).first()
+    rejected = P.rejected_series(spark.read.parquet(f"{sinks.current_version(spark, f'{scratch}/out')}/issues")).first()
     if rejected:
         with pytest.raises(ValueError, match="series"):
             jobs.panel_from_csv(spark, f"{scratch}/[ab]", out=f"{scratch}/strict", strict=True)
