@@ -651,27 +651,44 @@ def default_studies(spark: SparkSession, series: DataFrame, settings: S.StudySet
     )
 
 
-def panel_lift(spark: SparkSession, panel: DataFrame, settings: S.StudySettings, validate: bool = True) -> DataFrame:
-    """Deterministic monthly lift of every series of a panel under one set of settings.
+def panel_context(spark: SparkSession, panel: DataFrame, settings: S.StudySettings, validate: bool = True) -> StudyContext:
+    """One study per series of a panel under one set of settings.
 
     ``panel`` has ``series_id, date`` and the four measures. Unless ``validate`` is off,
     series that fail the panel checks are left out.
     """
     ctx = StudyContext(panel, None, None if validate else materialize(P.with_row_index(panel)))
     ctx.studies = default_studies(spark, ctx.valid.select("series_id").distinct(), settings)
-    return FD.lift_only(ctx, FC.as_draws_hl(FC.deterministic_forecast(ctx.scaled)))
+    return ctx
 
 
-def market_lift_from_members(spark, root, before: dt.datetime | None = None):
-    """Lift of every exposed market from its member-built panel with default settings."""
+def panel_lift(spark: SparkSession, panel: DataFrame, settings: S.StudySettings, validate: bool = True) -> DataFrame:
+    """Deterministic monthly lift of every series of a panel (see :func:`panel_context`)."""
+    ctx = panel_context(spark, panel, settings, validate)
+    return FD.lift_only(ctx, FM.deterministic(ctx))
+
+
+def _exposed_panel(spark, root, before: dt.datetime | None = None) -> DataFrame:
+    """The member-built panel of the markets that carry the launch, each a series."""
     panel = build_member_panel(spark, root, before)
     markets = read_table(spark, root, "markets").where(F.col("kind") == "exposed").select("market_id")
-    panel = panel.join(markets, "market_id", "left_semi").withColumnRenamed("market_id", "series_id")
-    lift = panel_lift(spark, panel, S.StudySettings())
+    return panel.join(markets, "market_id", "left_semi").withColumnRenamed("market_id", "series_id")
+
+
+def market_lift_from_members(spark, root, before: dt.datetime | None = None):
+    """Lift of every exposed market from its member-built panel with default settings."""
+    lift = panel_lift(spark, _exposed_panel(spark, root, before), S.StudySettings())
     return lift.select(F.col("study_id").alias("market_id"), "month", "delta_mean", "delta_lower",
                        "delta_upper", "prob_positive")
 
 
+def lift_by_area(spark, root):
+    """Monthly lift of all exposed markets together, by country and by region."""
+    ctx = panel_context(spark, _exposed_panel(spark, root), S.StudySettings())
+    draws = FD.monthly_lift_draws(ctx, FM.deterministic(ctx))
+    return MK.area_lift(draws.withColumnRenamed("study_id", "market_id"), read_table(spark, root, "markets"))
+
+
 def restated_lift(spark, root, before: dt.datetime = dt.datetime(2025, 7, 1)):
     """Every market's monthly lift as known ``before`` a report and as known now, and the change."""
     def lift(name, until=None):

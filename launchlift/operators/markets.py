@@ -1,10 +1,12 @@
-"""What member sales say about a market's lift: lines in a wrong unit, and where new products' volume came from."""
+"""What member sales say about a market's lift: lines in a wrong unit, where new products' volume came
+from, and the lift of whole areas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchlift.functions.columns import array_mean, array_quantile, share_above
 from launchlift.operators.forecast import MARKET_LIFT_SQL
 from launchlift.operators.members import CLEAN_MEMBER_LINES_SQL, exact_sum, normalise_code
 
@@ -44,6 +46,38 @@ def incremental_share(clean: DataFrame, products: DataFrame, lift: DataFrame) ->
     )
 
 
+def area_lift(lift: DataFrame, markets: DataFrame, ci_level: float = 0.8) -> DataFrame:
+    """Monthly lift of all markets, by country and by region, with intervals that keep what markets have in common.
+
+    ``lift`` has ``market_id, month, lift``: a draw for each training month, the last one at the end. An
+    area's draws are the sums of its markets' draws of the same training month, as far back as all have
+    one, so what moved all markets in a month isn't averaged away. Markets without a region form an
+    area of their country.
+    """
+    none = F.lit(None).cast("string")
+    areas = F.array(
+        F.struct(F.lit("all").alias("level"), none.alias("country_code"), none.alias("region")),
+        F.struct(F.lit("country").alias("level"), F.col("country_code"), none.alias("region")),
+        F.struct(F.lit("region").alias("level"), F.col("country_code"), F.col("region")),
+    )
+    own = lift.join(markets.select("market_id", "country_code", "region"), "market_id")
+    own = own.select("month", F.explode(areas).alias("area"), array_mean(F.col("lift")).alias("mean"), F.reverse("lift").alias("lift"))
+    area = ["level", "country_code", "region", "month"]
+    draws = own.select("area.*", "month", "mean", F.posexplode("lift").alias("back", "draw"))
+    sums = draws.groupBy(*area, "back").agg(F.count(F.lit(1)).alias("n"), F.sum("draw").alias("draw"), F.sum("mean").alias("mean"))
+    # Every market has the latest draw, so that one counts them.
+    latest = lambda c: F.max(F.when(F.col("back") == 0, F.col(c)))
+    found = sums.groupBy(*area).agg(latest("n").alias("n_markets"), latest("mean").alias("delta_mean"), F.collect_list(F.struct("n", "draw")).alias("draws"))
+    shared = F.filter("draws", lambda d: d["n"] == F.col("n_markets"))
+    found = found.withColumn("draws", F.array_sort(F.transform(shared, lambda d: d["draw"])))
+    return found.select(
+        *area, F.col("n_markets").cast("int").alias("n_markets"), "delta_mean",
+        array_quantile(F.col("draws"), F.lit((1 - ci_level) / 2)).alias("delta_lower"),
+        array_quantile(F.col("draws"), F.lit((1 + ci_level) / 2)).alias("delta_upper"),
+        share_above(F.col("draws")).alias("prob_positive"),
+    )
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) of both; the test suite compares the results with it.
 UNIT_SLIPS_SQL = f"""
 WITH clean AS ({CLEAN_MEMBER_LINES_SQL})

@@ -65,6 +65,12 @@ class BacktestResults:
         return BT.backtest_gates(self.horizon, self.fold_r2)
 
 
+def monthly_lift_draws(ctx: StudyContext, draws_hl: DataFrame) -> DataFrame:
+    """``study_id, window_end, month, lift`` of ok impact windows: the lift of each draw, in their order."""
+    d = draws_hl.join(ctx.ok_windows("impact"), WINDOW_KEY, "left_semi")
+    return LF.lift_draws(LF.counterfactual_total(d), LF.portfolio_actuals(ctx.windows, ctx.valid))
+
+
 def lift_only(ctx: StudyContext, draws_hl: DataFrame) -> DataFrame:
     """Monthly lift of ok impact windows from draws (no attribution or diagnostics)."""
     d = draws_hl.join(ctx.ok_windows("impact"), WINDOW_KEY, "left_semi")
