@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from launchlift import settings as S
 from launchlift.operators import attribution as AT
 from launchlift.operators import backtest as BT
+from launchlift.operators import controls as CT
 from launchlift.operators import forecast as FC
 from launchlift.operators import impact as IM
 from launchlift.operators import lift as LF
@@ -717,6 +718,12 @@ def unit_slips(spark, root, out: str | None = None):
     )
 
 
+def match_controls(spark, root, launch: dt.date = S.StudySettings.launch_date):
+    """The control market whose sales moved most like each exposed market's before the launch."""
+    volumes = materialize(CT.volumes_before(_clean_lines(spark, root), read_table(spark, root, "products"), launch))
+    return CT.match_controls(volumes, read_table(spark, root, "markets"))
+
+
 def incremental_share(spark, root):
     """How much of the new products' sales was additional in each market, and how much came from existing products."""
     return MK.incremental_share(_clean_lines(spark, root), read_table(spark, root, "products"), market_lift_from_members(spark, root))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from launchlift import jobs
+from launchlift.operators import controls as CT
 from launchlift.operators import markets as MK
 from launchlift.sources.tables import MARKETS_SCHEMA
 
@@ -44,3 +46,26 @@ def test_areas_of_one_market_have_its_values(spark, medium):
     single = areas[(areas["level"] == "region") & (areas["n_markets"] == 1)]
     for column in ("delta_lower", "delta_upper", "prob_positive"):
         assert set(single[column].round(6)) <= set(markets[column].round(6))
+
+
+def test_controls_match_by_rank_correlation(spark, monkeypatch):
+    """Against pandas' own correlation of ranks, with blocks of a few markets."""
+    monkeypatch.setattr(CT, "BLOCK_MARKETS", 3)
+    draw = np.random.default_rng(2)
+    season = 20 * np.sin(np.arange(36) / 2)
+    volumes = {m: np.round(100 + draw.uniform(0, 2) * season + draw.normal(0, 9, 36)) for m in range(20)}
+    volumes[3], volumes[11], volumes[15], volumes[6] = np.full(36, 5.0), volumes[10] * 3, volumes[10], np.full(36, 7.0)
+    month = dt.date(2020, 1, 1)
+    assigned = {0: 12, 1: 99, 2: None, 3: 12, 4: 6}
+    markets = [(m, "x", "DE", None, "exposed" if m < 6 else "control", assigned.get(m, 10), month) for m in range(20)]
+    rows = spark.createDataFrame([(m, v.tolist()) for m, v in volumes.items()], "market_id long, volumes array<double>")
+    found = {r["market_id"]: r for r in CT.match_controls(rows, spark.createDataFrame(markets, MARKETS_SCHEMA)).collect()}
+    assert found.keys() == set(range(6))
+    r = pd.DataFrame(volumes).rank().corr().round(6)
+    for m, row in found.items():
+        own = r.loc[m, 6:].dropna()
+        best = own.idxmax() if len(own) else None
+        present = r.loc[m].get(assigned.get(m, 10), np.nan)
+        assert row["best_control_id"] == best and row["r_best"] == (None if best is None else pytest.approx(own[best], abs=1e-9))
+        assert row["r_assigned"] == (None if np.isnan(present) else pytest.approx(present, abs=1e-9))
+        assert row["n_better"] == (None if np.isnan(present) else (own > present).sum())
