@@ -1,7 +1,9 @@
 """Pipeline from raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
-the tables, and returns the documents that it keeps (the last: the packed pieces).
+the tables, and returns the documents that it keeps (the last: the packed pieces). Documents may share
+an id or have none, and texts may be null or empty: each row is judged by its own text, and of
+rows that share id and text one stays.
 """
 
 from __future__ import annotations

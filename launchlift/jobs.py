@@ -603,7 +603,7 @@ def latest_portfolio_totals(spark, root, table: str | None = None):
     totals = read_table(spark, root, "portfolio_totals")
     table = table or output_dir(spark, "current_totals")
     sinks.upsert_latest(spark, MB.latest_portfolio_totals(totals), table,
-                        key=["market_id", "month"], order=["revision", "reported_at"], partition_col="month")
+                        key=["market_id", "month"], order=["revision", "reported_at", "total_hl"], partition_col="month")
     from launchlift.sources.tables import PORTFOLIO_TOTALS_SCHEMA
 
     return spark.read.schema(PORTFOLIO_TOTALS_SCHEMA).parquet(table).select(*PORTFOLIO_TOTALS_SCHEMA.names)
