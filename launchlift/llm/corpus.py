@@ -71,15 +71,19 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def training_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label`` of all labelled documents that aren't held out."""
+    usable = F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id"))
+    return labels.where(usable).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Training rows ``doc_id, text, label``: at most ``max_rows`` labelled documents that aren't held out.
 
     The sample is the rows with the smallest hash of their id, so it's the same in every
     run. It's small enough to broadcast; the texts are then found in one scan.
     """
-    usable = F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id"))
-    known = labels.where(usable).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    chosen = training_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return materialize(keyed_texts(docs).join(F.broadcast(chosen), "doc_id"))
 
 
