@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,14 @@ def test_refresh_after_a_stopped_first_write(spark, large, scratch):
         assert sorted(map(repr, spark.read.parquet(stopped).select("study_id", "month").collect())) == whole
     want = spark.read.parquet(path).where(F.col("month") == month).select("study_id", F.round("delta_mean", 6))
     assert sorted(got.select("study_id", F.round("delta_mean", 6)).collect()) == sorted(want.collect()) != []
+
+
+def test_a_folder_of_an_export_has_one_file(spark, scratch):
+    """Not one from each task that held some of its rows."""
+    rows = spark.range(400).select((F.col("id") % 5).alias("study_id"), "id").repartition(8)
+    sinks.write_csv(rows, f"{scratch}/csv", partition_by=["study_id"])
+    sinks.write_table(rows, f"{scratch}/parquet", partition_by=["study_id"])
+    for kind in ("csv", "parquet"):
+        assert [len(list(d.glob("part-*"))) for d in Path(scratch, kind).glob("study_id=*")] == [1] * 5
+    assert spark.read.parquet(f"{scratch}/parquet").exceptAll(rows.select("id", F.col("study_id").cast("int"))).isEmpty()
+    assert sinks.read_csv(spark, f"{scratch}/csv", rows.schema).select(rows.columns).exceptAll(rows).isEmpty()
