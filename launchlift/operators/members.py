@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchlift.functions.columns import array_median, is_month_start, month_span, trim_space
+from launchlift.session import materialize
 
 LINE_COLUMNS = ["line_id", "market_id", "month", "item_code", "outlet_code", "channel", "volume_hl", "loaded_at"]
 PANEL_COLUMNS = ["market_id", "date", "proxy_A", "proxy_B", "control_market", "total_portfolio"]
@@ -153,9 +154,10 @@ def build_member_panel(current: DataFrame, products: DataFrame, markets: DataFra
     Proxies are medians over the group's products the market sold in any month, a
     product missing in a month counting as 0; the control is the paired control
     market's total member volume (0 when it sold nothing, NULL without a control); the
-    total is the latest reported portfolio total.
+    total is the latest reported portfolio total. The volumes are computed once, as several
+    columns are derived from them.
     """
-    return panel_from_volumes(member_volumes(current, products), markets, totals)
+    return panel_from_volumes(materialize(member_volumes(current, products)), markets, totals)
 
 
 def panel_from_volumes(mv: DataFrame, markets: DataFrame, totals: DataFrame) -> DataFrame:
@@ -200,7 +202,7 @@ def approx_member_panel(
     The approximate median is always one of the member volumes (zeros of missing
     products included), with a rank error of at most ``n / accuracy``.
     """
-    mv = member_volumes(current, products)
+    mv = materialize(member_volumes(current, products))
     frame, members = _panel_frame(mv, markets, totals)
     per = members.groupBy("market_id", "month", "proxy_group").agg(
         F.count(F.lit(1)).alias("n_present"), F.max("n_items").alias("n_items")
