@@ -7,8 +7,10 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from launchlift import jobs
+from launchlift import settings as S
 from launchlift.operators import controls as CT
 from launchlift.operators import markets as MK
 from launchlift.sources.tables import MARKETS_SCHEMA
@@ -69,3 +71,13 @@ def test_controls_match_by_rank_correlation(spark, monkeypatch):
         assert row["best_control_id"] == best and row["r_best"] == (None if best is None else pytest.approx(own[best], abs=1e-9))
         assert row["r_assigned"] == (None if np.isnan(present) else pytest.approx(present, abs=1e-9))
         assert row["n_better"] == (None if np.isnan(present) else (own > present).sum())
+
+
+def test_the_checks_of_a_panel_do_not_compute_it_again(spark, capsys):
+    month = F.expr("add_months(date'2020-01-01', cast(id AS int))")
+    rows = spark.range(40).select(F.lit(1).cast("long").alias("series_id"), month.alias("date"), (F.col("id") * 7 % 11).cast("double").alias("v"))
+    panel = rows.groupBy("series_id", "date").agg(*[F.max("v").alias(c) for c in S.MEASURES])
+    ctx = jobs.panel_context(spark, panel, S.StudySettings())
+    ctx.parsed.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert ctx.valid.count() == 40
